@@ -1,4 +1,5 @@
 SELECT id, count(*) AS versions, min(received_at) AS first_received, max(received_at) AS last_received,
-       arg_min(preco_unid, received_at) AS first_price, arg_max(preco_unid, received_at) AS last_price
+       min({'t': received_at, 'p': preco_unid}).p AS first_price,
+       max({'t': received_at, 'p': preco_unid}).p AS last_price
 FROM (SELECT DISTINCT * FROM launch_records)
 GROUP BY id HAVING count(*) >= 2
