@@ -1,80 +1,42 @@
 """Streaming jobs over the launch feed: current versions, monthly totals and per-location totals.
 
-The feed is read with ``readStream`` and a declared schema. One stateful operator keyed by launch id
-(``applyInPandasWithState``) keeps, per id, its latest delivery time, the fingerprints of the distinct
-rows delivered at that time, and the few fields its current version contributes to totals. For every
-id whose current version changes in a micro-batch it emits a change record: the old contribution and
-the new row. An id delivered in two different rows at its latest time has no current version until a
-later delivery settles it. No watermark drops anything: a correction arriving years late still
-replaces the older version.
-
-``foreachBatch`` sinks turn change records into table updates:
-
-* the current-launch table and the per-location rows are Parquet tables partitioned by a hash bucket;
-  a batch rewrites only the buckets it touches (dynamic partition overwrite), with a marker row per
-  touched bucket so a bucket emptied by deletions is rewritten too;
+The feed is read with ``readStream`` and a declared schema. A streaming aggregation keyed by launch id
+keeps, in the state store, the greatest and the least row among the rows delivered at the id's latest
+delivery time (``max``/``min`` over structs led by the delivery time). In update mode every micro-batch
+emits those two rows for the ids it touched: when they are equal the id's current version is that row;
+when they differ two different rows share the latest delivery time and the id is quarantined until a
+later delivery settles it. Exact repeats change nothing. No watermark drops anything: a correction
+arriving years late still replaces the older version.
+
+``foreachBatch`` sinks turn those versions into table updates:
+
+* tables keyed by id or by location are Parquet tables partitioned by a hash bucket; a batch rewrites
+  only the buckets it touches (dynamic partition overwrite), with a marker row per touched bucket so a
+  bucket emptied by deletions is rewritten too;
 * the month table is small, so each batch writes a full snapshot named by its batch id.
 
-Every sink is idempotent per batch id, and the stream's checkpoint records offsets and state, so a
-stopped job resumes without loss or double counting and re-reading the same rows changes nothing.
+A sink that needs an id's previous version reads it from its own id table before updating it, and
+updates that table last, so replaying a batch after a failure recomputes the same result. With the
+stream checkpoint holding offsets and state, a stopped job resumes without loss or double counting,
+and re-reading the same rows changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..config import ensure_checkpoint_dir
 from ..functions.nulls import nan_to_null, strict_sum
 from ..sources.readers import check_schema, table_path
 from ..sources.schemas import LAUNCH_RECORDS
 
-# The per-id state function runs in Python workers; pickling this module's functions by value lets it
-# run there even when the package is only importable on the driver.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RESIDENTIAL = "RESIDENCIAL"
 DEFAULT_BUCKETS = 64
-PAYLOAD_COLUMNS = [f.name for f in LAUNCH_RECORDS.fields if f.name not in ("id", "received_at")]
-PAYLOAD_SCHEMA = T.StructType([f for f in LAUNCH_RECORDS.fields if f.name in PAYLOAD_COLUMNS])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("t", T.LongType()),
-    T.StructField("fps", T.StringType()),
-    T.StructField("fp", T.LongType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("resid", T.BooleanType()),
-    T.StructField("units", T.LongType()),
-    T.StructField("x", T.DoubleType()),
-    T.StructField("y", T.DoubleType()),
-])
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("t", T.LongType()),
-    T.StructField("conflict", T.BooleanType()),
-    T.StructField("old_fp", T.LongType()),
-    T.StructField("old_month", T.IntegerType()),
-    T.StructField("old_resid", T.BooleanType()),
-    T.StructField("old_units", T.LongType()),
-    T.StructField("old_x", T.DoubleType()),
-    T.StructField("old_y", T.DoubleType()),
-    T.StructField("new_fp", T.LongType()),
-    T.StructField("new_month", T.IntegerType()),
-    T.StructField("new_resid", T.BooleanType()),
-    T.StructField("new_units", T.LongType()),
-    T.StructField("new_x", T.DoubleType()),
-    T.StructField("new_y", T.DoubleType()),
-    T.StructField("payload", T.StringType()),
-])
+ROW_COLUMNS = [c for c in LAUNCH_RECORDS.names if c not in ("id", "received_at")]
 
 
 def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -83,94 +45,46 @@ def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/launchlens-stream-{name}-{digest}"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def feed_stream(spark: SparkSession, source: str) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The launch feed as a stream, read with its declared schema (checked against the files).
 
     ``source`` is a folder of feed files, or a single file, which is streamed from its folder with a
     file-name filter.
     """
     check_schema(spark.read.parquet(source).schema, LAUNCH_RECORDS, "launch_records")
-    reader = spark.readStream.schema(LAUNCH_RECORDS).option("maxFilesPerTrigger", 1)
-    if _is_dir(spark, source):
+    reader = spark.readStream.schema(LAUNCH_RECORDS).option("maxFilesPerTrigger", files_per_batch)
+    jpath, fs = _fs(spark, source)
+    if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(source)
     folder, name = source.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _keyed(stream: DataFrame) -> DataFrame:
-    """Rows with a fingerprint, delivery time in microseconds, the fields totals need and a payload."""
-    cols = [F.col(c) for c in LAUNCH_RECORDS.names]
-    return stream.select(
-        "id",
-        F.unix_micros("received_at").alias("t"),
-        F.xxhash64(*cols).alias("fp"),
-        F.datediff(F.trunc("data_lanca", "month"), F.lit("1970-01-01").cast("date")).alias("month"),
-        F.coalesce(F.col("origem") == RESIDENTIAL, F.lit(False)).alias("resid"),
-        F.col("num_total_").alias("units"),
-        F.col("geometry.x").alias("x"),
-        F.col("geometry.y").alias("y"),
-        F.to_json(F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])).alias("payload"),
-    )
-
-
-def _clean(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def _track_versions(key, batches, state):
-    """Per id: fold a micro-batch of deliveries into the state and emit a change record if the
-    current version changed."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    old = state.get if state.exists else None
-    t_old = old[0] if old else None
-    fps_old = set(int(v) for v in old[1].split(",")) if old and old[1] else set()
-    t_new = int(rows["t"].max())
-    if t_old is not None and t_new < t_old:
-        return
-    latest = rows[rows["t"] == t_new]
-    fps = set(int(v) for v in latest["fp"]) | (fps_old if t_old == t_new else set())
-    conflict = len(fps) > 1
-    new_fp = None if conflict else next(iter(fps))
-    old_fp = old[2] if old else None
-    if old is not None and old_fp == new_fp and t_old == t_new and len(fps) == len(fps_old):
-        return
-    if new_fp is not None:
-        row = latest[latest["fp"] == new_fp].iloc[0]
-        new = (int(new_fp), _clean(row["month"]), bool(row["resid"]), _clean(row["units"]),
-               _clean(row["x"]), _clean(row["y"]), row["payload"])
-    else:
-        new = (None, None, None, None, None, None, None)
-    old_fields = tuple(old[2:8]) if old else (None,) * 6
-    state.update((t_new, ",".join(str(v) for v in sorted(fps)), *new[:6]))
-    record = (int(key[0]), t_new, conflict, *old_fields, *new)
-    out = pd.DataFrame([record], columns=CHANGE_SCHEMA.names)
-    yield out.astype({"old_fp": "Int64", "old_month": "Int64", "old_units": "Int64",
-                      "new_fp": "Int64", "new_month": "Int64", "new_units": "Int64"})
-
-
-def version_changes(stream: DataFrame) -> DataFrame:
-    """Change records of current versions per launch id (see the module docstring)."""
-    return _keyed(stream).groupBy("id").applyInPandasWithState(
-        _track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def latest_per_id(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate per id: greatest and least row delivered at the latest delivery time."""
+    row = F.struct(*[F.col(c) for c in ROW_COLUMNS])
+    return stream.groupBy("id").agg(
+        F.max(F.struct(F.col("received_at").alias("t"), row.alias("r"))).alias("hi"),
+        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), row.alias("r"))).alias("lo"))
+
+
+def versions(batch: DataFrame) -> DataFrame:
+    """Touched ids with ``conflict`` and, when it is false, their current row."""
+    conflict = ~F.col("hi.r").eqNullSafe(F.col("lo.r"))
+    return batch.select("id", conflict.alias("conflict"), F.col("hi.t").alias("received_at"),
+                        *[F.col("hi.r")[c].alias(c) for c in ROW_COLUMNS])
 
 
 def _run(spark: SparkSession, base_dir: str, name: str, sink) -> str:
     root = stream_root(spark, base_dir, name)
-    changes = version_changes(feed_stream(spark, table_path(base_dir, "launch_records")))
-    query = (changes.writeStream.queryName(f"{name}_{hashlib.sha1(root.encode()).hexdigest()[:8]}")
+    agg = latest_per_id(feed_stream(spark, table_path(base_dir, "launch_records")))
+    query = (agg.writeStream.queryName(f"{name}_{hashlib.sha1(root.encode()).hexdigest()[:8]}")
              .option("checkpointLocation", f"{root}/checkpoint")
              .outputMode("update")
              .foreachBatch(lambda df, batch_id: sink(df, batch_id, root))
@@ -184,12 +98,6 @@ def _run(spark: SparkSession, base_dir: str, name: str, sink) -> str:
 
 # ---- bucketed merge --------------------------------------------------------------------------------
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -197,6 +105,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def bucket(*cols: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
 def merge_buckets(spark: SparkSession, table: str, upserts: DataFrame, deleted_keys: DataFrame | None,
                   key: str | None, touched: DataFrame, batch_id: int) -> None:
     """Rewrite the touched ``bucket`` partitions of ``table``: rows whose ``key`` is in ``deleted_keys``
@@ -204,96 +116,92 @@ def merge_buckets(spark: SparkSession, table: str, upserts: DataFrame, deleted_k
     row per touched bucket keeps a bucket emptied by deletions from going stale."""
     existing = _read_or_none(spark, table)
     touched = F.broadcast(touched.select("bucket").distinct())
-    markers = touched.withColumn("_marker", F.lit(True))
-    parts = [upserts.withColumn("_marker", F.lit(False))]
+    merged = upserts.withColumn("_marker", F.lit(False))
     if existing is not None and deleted_keys is not None:
         kept = (existing.filter(~F.col("_marker")).join(touched, "bucket", "left_semi")
                 .join(deleted_keys.select(key).distinct(), key, "left_anti"))
-        parts.append(kept)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    merged = merged.unionByName(markers, allowMissingColumns=True)
-    staging = f"{table}__staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-    _delete_path(spark, f"{table}__staging")
-
-
-def _bucket(*cols, buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+        merged = merged.unionByName(kept)
+    merged = merged.unionByName(touched.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+    staging = f"{table}__staging"
+    merged.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+    (spark.read.parquet(f"{staging}/batch={batch_id}").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    jpath, fs = _fs(spark, staging)
+    fs.delete(jpath, True)
 
 
-def _new_rows(changes: DataFrame) -> DataFrame:
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA, {"allowNonNumericNumbers": "true"})
-    return (changes.filter(F.col("new_fp").isNotNull())
-            .select("id", parsed.alias("p"), F.timestamp_micros("t").alias("received_at"))
-            .select("id", *[F.col(f"p.{c}").alias(c) for c in PAYLOAD_COLUMNS], "received_at"))
+def _live(df: DataFrame) -> DataFrame:
+    return df.filter(~F.col("_marker")).drop("_marker")
 
 
 # ---- current launches ------------------------------------------------------------------------------
 
 def _current_sink(df: DataFrame, batch_id: int, root: str) -> None:
     spark = df.sparkSession
-    changes = df.persist()
-    touched = changes.select(_bucket(F.col("id")).alias("bucket"))
-    upserts = _new_rows(changes).withColumn("bucket", _bucket(F.col("id")))
-    merge_buckets(spark, f"{root}/current", upserts, changes.select("id"), "id", touched, batch_id)
-    conflicts = changes.select("id", "conflict", _bucket(F.col("id")).alias("bucket"))
-    merge_buckets(spark, f"{root}/quarantine", conflicts.filter("conflict"), changes.select("id"), "id",
-                  touched, batch_id)
-    changes.unpersist()
+    v = versions(df).withColumn("bucket", bucket(F.col("id"))).persist()
+    touched = v.select("bucket")
+    upserts = v.filter(~F.col("conflict")).select(*LAUNCH_RECORDS.names, "bucket")
+    merge_buckets(spark, f"{root}/current", upserts, v.select("id"), "id", touched, batch_id)
+    merge_buckets(spark, f"{root}/quarantine", v.filter("conflict").select("id", "received_at", "bucket"),
+                  v.select("id"), "id", touched, batch_id)
+    v.unpersist()
 
 
 def ingest_launch_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed into a current-launch table (one row per id) and return that table."""
     root = _run(spark, base_dir, "current", _current_sink)
-    table = spark.read.parquet(f"{root}/current").filter(~F.col("_marker"))
-    return table.select(*LAUNCH_RECORDS.names)
+    return _live(spark.read.parquet(f"{root}/current")).select(*LAUNCH_RECORDS.names)
 
 
 def launch_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ids left out of the current table because two different rows share their latest delivery."""
+    """Ids held out of the current table because two different rows share their latest delivery."""
     root = _run(spark, base_dir, "current", _current_sink)
-    return spark.read.parquet(f"{root}/quarantine").filter(~F.col("_marker")).select("id")
+    return _live(spark.read.parquet(f"{root}/quarantine")).select("id", "received_at")
 
 
 # ---- monthly units ---------------------------------------------------------------------------------
 
-def _counts(fp, resid, month):
-    """A version contributes to monthly totals when it exists, is residential and has a launch month."""
-    return fp.isNotNull() & resid & month.isNotNull()
+MONTH_SCHEMA = "month date, launches long, n_unidades long, n_unknown_units long"
+
+
+def _contribution(df: DataFrame, sign: int) -> DataFrame:
+    """Monthly deltas of residential versions with a launch month."""
+    counted = df.filter(F.col("resid") & F.col("month").isNotNull())
+    return counted.select("month", F.lit(sign).cast("long").alias("d_launches"),
+                          (F.lit(sign) * F.coalesce(F.col("units"), F.lit(0))).alias("d_units"),
+                          (F.lit(sign) * F.col("units").isNull().cast("long")).alias("d_unknown"))
 
 
 def _month_sink(df: DataFrame, batch_id: int, root: str) -> None:
     spark = df.sparkSession
-    table = f"{root}/months"
-    snapshots = _read_or_none(spark, table)
-    if snapshots is not None and snapshots.filter(F.col("v") == batch_id).limit(1).count() > 0:
-        return
-    old = df.filter(_counts(F.col("old_fp"), F.col("old_resid"), F.col("old_month"))).select(
-        F.col("old_month").alias("m"), F.lit(-1).alias("d_launches"),
-        (-F.coalesce(F.col("old_units"), F.lit(0))).alias("d_units"),
-        (-F.col("old_units").isNull().cast("long")).alias("d_unknown"))
-    new = df.filter(_counts(F.col("new_fp"), F.col("new_resid"), F.col("new_month"))).select(
-        F.col("new_month").alias("m"), F.lit(1).alias("d_launches"),
-        F.coalesce(F.col("new_units"), F.lit(0)).alias("d_units"),
-        F.col("new_units").isNull().cast("long").alias("d_unknown"))
-    deltas = old.unionByName(new).select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("m")).alias("month"), "d_launches", "d_units", "d_unknown")
-    if snapshots is not None and snapshots.filter(F.col("v") < batch_id).limit(1).count() > 0:
-        last = snapshots.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-        base = snapshots.filter(F.col("v") == last).select("month", "launches", "n_unidades", "n_unknown_units")
-    else:
-        base = spark.createDataFrame([], "month date, launches long, n_unidades long, n_unknown_units long")
-    combined = base.select("month", F.col("launches").alias("d_launches"), F.col("n_unidades").alias("d_units"),
-                           F.col("n_unknown_units").alias("d_unknown")).unionByName(deltas)
-    result = combined.groupBy("month").agg(F.sum("d_launches").cast("long").alias("launches"),
-                                           F.sum("d_units").cast("long").alias("n_unidades"),
-                                           F.sum("d_unknown").cast("long").alias("n_unknown_units"))
-    result = result.filter(F.col("launches") > 0).withColumn("v", F.lit(batch_id).cast("long"))
-    result.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(table)
+    ids_table = f"{root}/ids"
+    months = f"{root}/months"
+    v = versions(df).withColumn("bucket", bucket(F.col("id"))).persist()
+    new = v.filter(~F.col("conflict")).select(
+        "id", "bucket", F.trunc("data_lanca", "month").alias("month"),
+        F.coalesce(F.col("origem") == RESIDENTIAL, F.lit(False)).alias("resid"), F.col("num_total_").alias("units"))
+    snapshots = _read_or_none(spark, months)
+    if snapshots is None or snapshots.filter(F.col("v") == batch_id).limit(1).count() == 0:
+        previous = _read_or_none(spark, ids_table)
+        deltas = _contribution(new, 1)
+        if previous is not None:
+            old = _live(previous).join(F.broadcast(v.select("bucket").distinct()), "bucket", "left_semi").join(
+                v.select("id"), "id", "left_semi")
+            deltas = deltas.unionByName(_contribution(old, -1))
+        base = spark.createDataFrame([], MONTH_SCHEMA)
+        if snapshots is not None and snapshots.filter(F.col("v") < batch_id).limit(1).count() > 0:
+            last = snapshots.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
+            base = snapshots.filter(F.col("v") == last).select("month", "launches", "n_unidades", "n_unknown_units")
+        combined = base.select("month", F.col("launches").alias("d_launches"), F.col("n_unidades").alias("d_units"),
+                               F.col("n_unknown_units").alias("d_unknown")).unionByName(deltas)
+        result = combined.groupBy("month").agg(F.sum("d_launches").cast("long").alias("launches"),
+                                               F.sum("d_units").cast("long").alias("n_unidades"),
+                                               F.sum("d_unknown").cast("long").alias("n_unknown_units"))
+        result = result.filter(F.col("launches") > 0).withColumn("v", F.lit(batch_id).cast("long"))
+        (result.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("v").parquet(months))
+    merge_buckets(spark, ids_table, new, v.select("id"), "id", v.select("bucket"), batch_id)
+    v.unpersist()
 
 
 def stream_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,7 +209,7 @@ def stream_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _run(spark, base_dir, "months", _month_sink)
     snapshots = _read_or_none(spark, f"{root}/months")
     if snapshots is None:
-        return spark.createDataFrame([], "month date, launches long, n_unidades long, n_unknown_units long")
+        return spark.createDataFrame([], MONTH_SCHEMA)
     last = snapshots.agg(F.max("v")).first()[0]
     return snapshots.filter(F.col("v") == last).select("month", "launches", "n_unidades", "n_unknown_units")
 
@@ -310,31 +218,40 @@ def stream_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _location_sink(df: DataFrame, batch_id: int, root: str) -> None:
     spark = df.sparkSession
-    changes = df.persist()
+    ids_table = f"{root}/ids"
     rows_table = f"{root}/location_rows"
     totals_table = f"{root}/location_totals"
-    old_loc = changes.filter(F.col("old_resid") & F.col("old_x").isNotNull() & F.col("old_y").isNotNull()).select(
-        _bucket(F.col("old_x"), F.col("old_y")).alias("bucket"))
-    new_rows = (_new_rows(changes)
-                .filter((F.col("origem") == RESIDENTIAL) & F.col("geometry.x").isNotNull() & F.col("geometry.y").isNotNull())
+    v = versions(df).withColumn("bucket", bucket(F.col("id"))).persist()
+    located = (F.col("origem") == RESIDENTIAL) & F.col("geometry.x").isNotNull() & F.col("geometry.y").isNotNull()
+    new_ids = v.filter(~F.col("conflict")).select(
+        "id", "bucket", F.coalesce(located, F.lit(False)).alias("counted"),
+        F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"))
+    new_rows = (v.filter(~F.col("conflict") & located)
                 .select("id", F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"),
                         F.col("num_total_").alias("w"), nan_to_null(F.col("vagas")).alias("vagas"), "received_at")
-                .withColumn("bucket", _bucket(F.col("x"), F.col("y"))))
-    touched = old_loc.unionByName(new_rows.select("bucket"))
-    merge_buckets(spark, rows_table, new_rows, changes.select("id"), "id", touched, batch_id)
-    rows = spark.read.parquet(rows_table).filter(~F.col("_marker")).join(
-        F.broadcast(touched.distinct()), "bucket", "left_semi")
+                .withColumn("bucket", bucket(F.col("x"), F.col("y"))))
+    touched = new_rows.select("bucket")
+    previous = _read_or_none(spark, ids_table)
+    if previous is not None:
+        old = (_live(previous).join(F.broadcast(v.select("bucket").distinct()), "bucket", "left_semi")
+               .join(v.select("id"), "id", "left_semi").filter(F.col("counted")))
+        touched = touched.unionByName(old.select(bucket(F.col("x"), F.col("y")).alias("bucket")))
+    touched = touched.distinct().persist()
+    merge_buckets(spark, rows_table, new_rows, v.select("id"), "id", touched, batch_id)
+    rows = _live(spark.read.parquet(rows_table)).join(F.broadcast(touched), "bucket", "left_semi")
     totals = rows.groupBy("bucket", "x", "y").agg(
         F.count(F.lit(1)).alias("n_rows"),
         strict_sum(F.col("w")).alias("n_unidades"),
         strict_sum(F.col("vagas") * F.col("w")).alias("vagas"),
         F.max("received_at").alias("last_received"))
     merge_buckets(spark, totals_table, totals, None, None, touched, batch_id)
-    changes.unpersist()
+    merge_buckets(spark, ids_table, new_ids, v.select("id"), "id", v.select("bucket"), batch_id)
+    touched.unpersist()
+    v.unpersist()
 
 
 def upsert_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-location residential totals, merged in place as new and corrected rows stream in."""
     root = _run(spark, base_dir, "locations", _location_sink)
-    table = spark.read.parquet(f"{root}/location_totals").filter(~F.col("_marker"))
+    table = _live(spark.read.parquet(f"{root}/location_totals"))
     return table.select("x", "y", "n_rows", "n_unidades", "vagas", "last_received")
