@@ -15,7 +15,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _LOCK = threading.Lock()
-_MEMO: dict[tuple, DataFrame] = {}
+_MEMO: dict[tuple, object] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "launchlens",
@@ -99,6 +99,18 @@ def memoised(spark: SparkSession, key: tuple, build) -> DataFrame:
     return df
 
 
+def remembered(spark: SparkSession, key: tuple, build):
+    """Build an object once per session and key; for objects that materialise their own DataFrames."""
+    full_key = (spark.sparkContext.applicationId, "object", *key)
+    with _LOCK:
+        hit = _MEMO.get(full_key)
+    if hit is None:
+        hit = build()
+        with _LOCK:
+            _MEMO[full_key] = hit
+    return hit
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -1,9 +1,9 @@
 """Planar geometry as Spark column expressions.
 
 Polygons arrive as ``array<array<array<struct<x, y>>>>`` (parts, rings, points). For the spatial joins
-each polygon is turned once into an array of parts, each part an array of edges ``struct<x1, y1, x2, y2>``
-with the two end points in a canonical order, so two polygons sharing an edge measure exactly the same
-distance to it. All tests below are higher-order functions over that array, evaluated in the JVM.
+each polygon is turned once into edges ``struct<x1, y1, x2, y2>`` with the two end points in a canonical
+order, so two polygons sharing an edge measure exactly the same distance to it. The per-edge tests below
+are plain column expressions, so once edges are exploded into rows they run in generated code.
 
 Point-in-polygon counts crossings of a ray towards +x with the half-open rule; rings of one part are
 counted together, so a point in a hole is outside. A point exactly on an edge or vertex is detected
@@ -45,20 +45,20 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     return (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
 
 
-def _crosses_ray(e: Column, px: Column, py: Column) -> Column:
+def crosses_ray(e: Column, px: Column, py: Column) -> Column:
     c = _cross(e, px, py)
     up = (e["y1"] <= py) & (py < e["y2"])
     down = (e["y2"] <= py) & (py < e["y1"])
     return (up & (c > 0)) | (down & (c < 0))
 
 
-def _on_edge(e: Column, px: Column, py: Column) -> Column:
+def on_edge(e: Column, px: Column, py: Column) -> Column:
     return ((_cross(e, px, py) == 0)
             & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
             & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
 
 
-def _edge_distance(e: Column, px: Column, py: Column) -> Column:
+def edge_distance(e: Column, px: Column, py: Column) -> Column:
     dx = e["x2"] - e["x1"]
     dy = e["y2"] - e["y1"]
     l2 = dx * dx + dy * dy
@@ -70,35 +70,6 @@ def _edge_distance(e: Column, px: Column, py: Column) -> Column:
             .otherwise(F.abs(s) * F.sqrt(l2)))
 
 
-def inside(parts: Column, px: Column, py: Column) -> Column:
-    """Crossing parity says inside some part (boundary points may go either way)."""
-    return F.exists(parts, lambda p: F.aggregate(
-        p, F.lit(0), lambda acc, e: acc + F.when(_crosses_ray(e, px, py), 1).otherwise(0)) % 2 == 1)
-
-
-def on_boundary(parts: Column, px: Column, py: Column) -> Column:
-    return F.exists(parts, lambda p: F.exists(p, lambda e: _on_edge(e, px, py)))
-
-
-def intersects(parts: Column, px: Column, py: Column) -> Column:
-    """Inside or on the boundary."""
-    return on_boundary(parts, px, py) | inside(parts, px, py)
-
-
-def interior(parts: Column, px: Column, py: Column) -> Column:
-    """Strictly inside: boundary, vertices and holes excluded."""
-    return ~on_boundary(parts, px, py) & inside(parts, px, py)
-
-
-def boundary_distance(parts: Column, px: Column, py: Column) -> Column:
-    return F.array_min(F.flatten(F.transform(parts, lambda p: F.transform(p, lambda e: _edge_distance(e, px, py)))))
-
-
-def distance(parts: Column, px: Column, py: Column) -> Column:
-    """Planar distance from the point to the polygon: 0 inside or on an edge, else to the nearest edge."""
-    return F.when(intersects(parts, px, py), F.lit(0.0)).otherwise(boundary_distance(parts, px, py))
-
-
 def bbox(geometry: Column) -> Column:
     """struct<minx, miny, maxx, maxy> over every point of every ring."""
     pts = F.flatten(F.flatten(geometry))

@@ -2,16 +2,21 @@
 
 Each polygon is listed once per grid cell its bounding box touches; each point maps to exactly one
 cell (or, when searching for the nearest polygon, to the 3x3 block around it). An equi-join on the
-cell replaces a spatial index, and the exact geometric test then runs as a column expression on the
-candidate pairs. Layers are small and fixed, so their cell table is broadcast after a size check; the
-point side is never broadcast and may grow without bound.
-
-The points passed in should already be distinct locations: many launches share one location, and
-testing it once keeps a crowded location from becoming a hot key.
+cell replaces a spatial index and yields candidate (point, polygon) pairs. The exact test then joins
+each pair to the polygon's edges, one row per edge, and aggregates per pair: crossing parity per part
+for containment, an exact on-edge test for the boundary, and the least edge distance for proximity.
+All of it is plain column arithmetic in generated code, aggregated partially before any shuffle.
+
+Layers are small and fixed, so their cell and edge tables are broadcast after a size check; the point
+side is never broadcast and may grow without bound. The points passed in should already be distinct
+locations: many launches share one location, and testing it once keeps a crowded location from
+becoming a hot key.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,18 +26,35 @@ from ..functions import geometry as G
 DEFAULT_CELL = 500.0
 
 
-def polygon_table(layer: DataFrame, id_col: str = "feature_id", geometry: str = "geometry") -> DataFrame:
-    """``feature_id``, edge arrays per part and bounding box of every polygon, materialised."""
-    out = layer.select(F.col(id_col).alias("feature_id"),
-                       G.polygon_edges(F.col(geometry)).alias("parts"),
-                       G.bbox(F.col(geometry)).alias("box"))
-    return checkpoint(out.filter(F.col("box.minx").isNotNull()))
+def _edge():
+    return F.struct("x1", "y1", "x2", "y2")
+
+
+@dataclass(frozen=True)
+class PolygonIndex:
+    """A polygon layer prepared for joins: bounding boxes and canonical edges, both materialised."""
+
+    boxes: DataFrame
+    edges: DataFrame
 
+    def is_empty(self) -> bool:
+        return self.boxes.limit(1).count() == 0
 
-def polygon_cells(polys: DataFrame, cell_size: float) -> DataFrame:
+
+def polygon_table(layer: DataFrame, id_col: str = "feature_id", geometry: str = "geometry") -> PolygonIndex:
+    """Bounding boxes and exploded edges (feature_id, part, x1, y1, x2, y2) of every polygon."""
+    base = layer.select(F.col(id_col).alias("feature_id"), F.col(geometry).alias("g"))
+    boxes = checkpoint(base.select("feature_id", G.bbox(F.col("g")).alias("box")).filter(F.col("box.minx").isNotNull()))
+    parts = base.select("feature_id", F.posexplode(G.polygon_edges(F.col("g"))).alias("part", "es"))
+    edges = parts.select("feature_id", "part", F.explode("es").alias("e")).select(
+        "feature_id", "part", "e.x1", "e.y1", "e.x2", "e.y2")
+    return PolygonIndex(boxes, broadcast_if_small(checkpoint(edges)))
+
+
+def polygon_cells(index: PolygonIndex, cell_size: float) -> DataFrame:
     """One row per (cell, polygon) for every cell the polygon's bounding box touches."""
-    cells = polys.select("feature_id", "parts", F.explode(G.bbox_cells(F.col("box"), cell_size)).alias("c"))
-    return broadcast_if_small(checkpoint(cells.select("c.cx", "c.cy", "feature_id", "parts")))
+    cells = index.boxes.select("feature_id", F.explode(G.bbox_cells(F.col("box"), cell_size)).alias("c"))
+    return broadcast_if_small(checkpoint(cells.select("c.cx", "c.cy", "feature_id")))
 
 
 def _with_cell(points: DataFrame, cell_size: float) -> DataFrame:
@@ -40,23 +62,43 @@ def _with_cell(points: DataFrame, cell_size: float) -> DataFrame:
                          G.cell_index(F.col("y"), cell_size).alias("cy"))
 
 
-def matches(points: DataFrame, polys: DataFrame, predicate: str = "intersects",
+def relate(pairs: DataFrame, index: PolygonIndex) -> DataFrame:
+    """(x, y, feature_id, inside, on_boundary) for candidate pairs (x, y, feature_id).
+
+    Pairs are hash-partitioned by point once; the per-part and per-pair aggregations (and a later
+    per-point one) all reuse that partitioning, so the edge rows themselves are never shuffled.
+    """
+    px, py = F.col("x"), F.col("y")
+    per_edge = pairs.repartition("x", "y").join(index.edges, "feature_id").select(
+        "x", "y", "feature_id", "part",
+        F.when(G.crosses_ray(_edge(), px, py), 1).otherwise(0).alias("c"),
+        G.on_edge(_edge(), px, py).cast("int").alias("b"))
+    per_part = per_edge.groupBy("x", "y", "feature_id", "part").agg(
+        (F.sum("c") % 2).alias("odd"), F.max("b").alias("b"))
+    return per_part.groupBy("x", "y", "feature_id").agg(
+        (F.max("odd") == 1).alias("inside"), (F.max("b") == 1).alias("on_boundary"))
+
+
+def matches(points: DataFrame, index: PolygonIndex, predicate: str = "intersects",
             cell_size: float = DEFAULT_CELL) -> DataFrame:
-    """(x, y, feature_id) for every polygon that ``intersects`` (boundary included) or has the point in
-    its ``interior`` (boundary excluded)."""
-    test = {"intersects": G.intersects, "interior": G.interior}[predicate]
-    cand = _with_cell(points, cell_size).join(polygon_cells(polys, cell_size), ["cx", "cy"])
-    return cand.filter(test(F.col("parts"), F.col("x"), F.col("y"))).select("x", "y", "feature_id")
+    """(x, y, feature_id) for every polygon that ``intersects`` the point (boundary included) or has
+    it in its ``interior`` (boundary, vertices and holes excluded)."""
+    pairs = _with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"]).select(
+        "x", "y", "feature_id")
+    rel = relate(pairs, index)
+    keep = {"intersects": F.col("inside") | F.col("on_boundary"),
+            "interior": F.col("inside") & ~F.col("on_boundary")}[predicate]
+    return rel.filter(keep).select("x", "y", "feature_id")
 
 
-def first_match(points: DataFrame, polys: DataFrame, predicate: str = "interior",
+def first_match(points: DataFrame, index: PolygonIndex, predicate: str = "interior",
                 cell_size: float = DEFAULT_CELL) -> DataFrame:
     """(x, y, feature_id, n_matches): the lowest matching feature_id and how many polygons match."""
-    m = matches(points, polys, predicate, cell_size)
+    m = matches(points, index, predicate, cell_size)
     return m.groupBy("x", "y").agg(F.min("feature_id").alias("feature_id"), F.count(F.lit(1)).alias("n_matches"))
 
 
-def nearest(points: DataFrame, polys: DataFrame, cell_size: float = DEFAULT_CELL,
+def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL,
             max_levels: int = 48) -> DataFrame:
     """(x, y, feature_id, distance) of the nearest polygon, ties to the lowest feature_id, no distance limit.
 
@@ -66,10 +108,10 @@ def nearest(points: DataFrame, polys: DataFrame, cell_size: float = DEFAULT_CELL
     checkpointed, and only unsettled points go on.
     """
     pts = points.select("x", "y")
-    if polys.limit(1).count() == 0:
+    if index.is_empty():
         return pts.select("x", "y", F.lit(None).cast("long").alias("feature_id"),
                           F.lit(None).cast("double").alias("distance"))
-    inside = checkpoint(matches(pts, polys, "intersects", cell_size)
+    inside = checkpoint(matches(pts, index, "intersects", cell_size)
                         .groupBy("x", "y").agg(F.min("feature_id").alias("feature_id"))
                         .withColumn("distance", F.lit(0.0)))
     found = [inside]
@@ -78,10 +120,12 @@ def nearest(points: DataFrame, polys: DataFrame, cell_size: float = DEFAULT_CELL
     while level < max_levels and not pending.isEmpty():
         size = cell_size * (2 ** level)
         block = pending.select("x", "y", F.explode(G.neighbour_cells(F.col("x"), F.col("y"), size)).alias("c"))
-        cand = block.select("x", "y", "c.cx", "c.cy").join(polygon_cells(polys, size), ["cx", "cy"])
-        best = (cand.select("x", "y", F.struct(G.boundary_distance(F.col("parts"), F.col("x"), F.col("y")).alias("d"),
-                                               F.col("feature_id").alias("f")).alias("b"))
-                .groupBy("x", "y").agg(F.min("b").alias("b")))
+        pairs = (block.select("x", "y", "c.cx", "c.cy").join(polygon_cells(index, size), ["cx", "cy"])
+                 .select("x", "y", "feature_id").repartition("x", "y").distinct())
+        dist = pairs.join(index.edges, "feature_id").select(
+            "x", "y", F.struct(G.edge_distance(_edge(), F.col("x"), F.col("y")).alias("d"),
+                               F.col("feature_id").alias("f")).alias("b"))
+        best = dist.groupBy("x", "y").agg(F.min("b").alias("b"))
         hit = checkpoint(best.filter(F.col("b.d") <= size)
                          .select("x", "y", F.col("b.f").alias("feature_id"), F.col("b.d").alias("distance")))
         found.append(hit)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import memoised, work_path
+from ..config import memoised, remembered, work_path
 from ..functions import bands
 from ..functions.nulls import nan_to_null, ratio, strict_avg, strict_max, strict_min, strict_sum
 from ..operators import spatial
@@ -144,9 +144,9 @@ def rename_corridor_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return corridor_layer(spark, base_dir).select("feature_id", "id_Eixo", "NomeTransp", "TipoTransp")
 
 
-def _layer_polys(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return memoised(spark, ("polys", name, signature(base_dir, name)),
-                    lambda: spatial.polygon_table(table(spark, base_dir, name)))
+def _layer_polys(spark: SparkSession, base_dir: str, name: str) -> spatial.PolygonIndex:
+    return remembered(spark, ("polys", name, signature(base_dir, name)),
+                      lambda: spatial.polygon_table(table(spark, base_dir, name)))
 
 
 def corridor_hits(spark: SparkSession, base_dir: str) -> DataFrame:
