@@ -360,3 +360,36 @@ def land_band_order(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = global_row_number(out.withColumn("_k", key), ["_k"], "level")
     return ranked.select("fx_area_terreno", "median_area", F.col("level").cast("int"))
 
+
+
+def scenarios_by_zone_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parking limits under the three rules by zone group and year since 2019, each development once.
+
+    Shows where the proposed rules bind beyond the transit-corridor group; a development's group is
+    that of its nearest valid zoning polygon, NULL its own group.
+    """
+    dev = scenario_columns(_since(developments_once(spark, base_dir), SCENARIO_YEAR))
+    out = dev.groupBy("zoneamento_grupo", "ano").agg(
+        F.count(F.lit(1)).alias("n_empreendimentos"),
+        strict_sum(F.col("cenario_1")).alias("cenario_1"),
+        strict_sum(F.col("cenario_2")).alias("cenario_2"),
+        strict_sum(F.col("cenario_3")).alias("cenario_3"))
+    return _ano(out).select("zoneamento_grupo", "ano", "n_empreendimentos", "cenario_1", "cenario_2", "cenario_3")
+
+
+UNIT_AREA_CLASS = 5.0
+
+
+def unit_area_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Residential launch rows and units per 5 m² class of usable unit area and launch year since 2009.
+
+    The distribution behind the 35 m² threshold of both proposed rules: ``area_class`` is the lower end
+    of the class; rows with unknown area or units are counted in ``rows`` but add no units.
+    """
+    rows = launch_table(spark, base_dir).filter((F.col("origem") == "RESIDENCIAL") & (F.col("ano") >= FIRST_YEAR))
+    area = nan_to_null(F.col("area_util"))
+    rows = rows.filter(area.isNotNull() & (area >= 0)).withColumn(
+        "area_class", F.floor(area / F.lit(UNIT_AREA_CLASS)) * F.lit(UNIT_AREA_CLASS))
+    out = rows.groupBy("ano", "area_class").agg(F.count(F.lit(1)).alias("rows"),
+                                                F.coalesce(F.sum("num_total_"), F.lit(0)).alias("n_unidades"))
+    return _ano(out).select("ano", F.col("area_class").cast("double"), "rows", F.col("n_unidades").cast("long"))

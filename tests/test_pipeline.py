@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from launchlens.plans import prepare, reports
+from launchlens.plans import developments, launches, prepare, reports
 from launchlens.sources.exports import short_names
 from launchlens.sources.readers import SchemaMismatch, read_table
 
@@ -41,7 +41,9 @@ def test_declared_schema_is_enforced(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [reports.report_scenarios_by_year, reports.report_city_units_by_band,
-                                 reports.report_corridor_area_boxplot, reports.scenario_sensitivity])
+                                 reports.report_corridor_area_boxplot, reports.scenario_sensitivity,
+                                 launches.deflate_prices, launches.deflation_gaps, reports.corridor_axis_summary,
+                                 reports.land_band_order, developments.corridor_matches])
 def test_plans_have_no_cartesian_products_or_python(spark, data_root, job):
     df = job(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
