@@ -78,10 +78,11 @@ def deflate(rows: DataFrame, price_index: DataFrame, price: str = "preco_unid",
     The index is a monthly series, a few hundred rows for decades, so it is broadcast. A missing month
     gives NULL rather than a guess.
     """
-    series = index_series(price_index, index_name).withColumn("_index", F.lit(index_name))
+    series = (price_index.filter(F.col("index_name") == index_name)
+              .groupBy("index_name", "month").agg(F.min("value").alias("value")))
     base = series.filter(F.col("month") == F.lit(base_month).cast("date")).select(
-        "_index", F.col("value").alias("_base"))
-    months = F.broadcast(series.join(base, "_index", "left").select(
+        "index_name", F.col("value").alias("_base"))
+    months = F.broadcast(series.join(base, "index_name", "left").select(
         F.col("month").alias("index_month"), F.col("value").alias("_v"), "_base"))
     withm = rows.withColumn("index_month", index_month(F.col(date), lag_months))
     joined = withm.join(months, "index_month", "left")
