@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -81,19 +82,21 @@ def input_signature(path: str) -> str:
 
 
 def memoised(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """Materialise ``build()`` once per session and key as a checkpointed DataFrame.
+    """Materialise ``build()`` once per session and key as a Parquet table in the shared folder.
 
-    Prepared stages (current launches, locations, nearest zones, developments) feed many reports;
-    checkpointing them writes the rows to the shared folder once and cuts the lineage, so a lost
-    executor re-reads the files instead of recomputing the spatial joins.
+    Prepared stages (current launches, locations, nearest zones, developments) feed many reports.
+    Writing them once cuts the lineage, so a lost executor re-reads files instead of recomputing the
+    spatial joins, and reading them back as Parquet lets each report prune columns and push filters.
     """
     full_key = (spark.sparkContext.applicationId, *key)
     with _LOCK:
         hit = _MEMO.get(full_key)
     if hit is not None:
         return hit
-    df = build()
-    df = checkpoint(df)
+    digest = hashlib.sha1(repr(full_key).encode()).hexdigest()[:16]
+    path = work_path(spark, "stages", f"{key[0]}-{digest}")
+    build().write.mode("overwrite").parquet(path)
+    df = spark.read.parquet(path)
     with _LOCK:
         _MEMO[full_key] = df
     return df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import memoised, remembered, work_path
+from ..config import checkpoint, memoised, remembered, work_path
 from ..functions import bands
 from ..functions.nulls import nan_to_null, ratio, strict_avg, strict_max, strict_min, strict_sum
 from ..operators import spatial
@@ -89,7 +89,7 @@ def weighted_spread(rows: DataFrame, sums: DataFrame) -> DataFrame:
     pairs = rows.filter(F.col("area").isNotNull() & F.col("w").isNotNull()).select("id", "x", "y", "w", "area")
     joined = salted_join(pairs, means, ["x", "y"], hot, "id")
     ss = joined.groupBy("x", "y").agg(F.sum(F.col("w") * (F.col("area") - F.col("_m")) ** 2).alias("_ss"),
-                                      F.first("_sw").alias("_sw"))
+                                      F.max("_sw").alias("_sw"))
     return ss.select("x", "y", F.sqrt(F.col("_ss") / (F.col("_sw") - 1)).alias("area_util_dp"))
 
 
@@ -97,7 +97,8 @@ def development_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every per-development column except the map layers, keyed by id_empreendimento and (x, y)."""
     def build():
         rows = residential_rows(spark, base_dir)
-        sums = rollup(rows)
+        # Read three times (hot-key scan, spread, final columns), so computed once.
+        sums = checkpoint(rollup(rows))
         spread = weighted_spread(rows, sums)
         ids = locations(spark, base_dir).select("x", "y", "id_empreendimento")
         dev = sums.join(ids, ["x", "y"]).join(spread, ["x", "y"], "left")
