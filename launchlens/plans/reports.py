@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..config import broadcast_if_small, checkpoint
 from ..functions.nulls import larger_of, nan_to_null, ratio, strict_avg, strict_sum
 from ..functions.text import brl_label
-from ..operators.numbering import exact_quantiles, global_row_number
+from ..operators.categories import collapse_levels, reorder_by_median, sort_groups
+from ..operators.numbering import exact_quantiles
 from .developments import (DISCOUNT, development_measures, development_rows, corridor_hits, interior_layer)
 from .launches import launch_table, nearest_zones
 
@@ -65,7 +66,7 @@ def spaces_per_unit(df: DataFrame, keys: list[str], distinct_devs: bool = True)
     out = df.groupBy(*keys).agg(count.alias("n_empreendimentos"),
                                 strict_sum(F.col("n_unidades")).alias("n_unidades"),
                                 strict_sum(F.col("vagas")).alias("vagas"))
-    return _ano(out.withColumn("vagas_por_unidade", ratio(F.col("vagas"), F.col("n_unidades"))))
+    return sort_groups(_ano(out.withColumn("vagas_por_unidade", ratio(F.col("vagas"), F.col("n_unidades")))), *keys)
 
 
 # ---- development-row reports ----------------------------------------------------------------------
@@ -92,7 +93,7 @@ def report_corridor_spaces_per_unit(spark: SparkSession, base_dir: str) -> DataF
 
 def _corridor_yearly(spark: SparkSession, base_dir: str, **aggs: Column) -> DataFrame:
     rows = _corridor(_since(dev_rows(spark, base_dir), FIRST_YEAR))
-    return _ano(rows.groupBy("ano").agg(*[c.alias(n) for n, c in aggs.items()]))
+    return sort_groups(_ano(rows.groupBy("ano").agg(*[c.alias(n) for n, c in aggs.items()])), "ano")
 
 
 def report_corridor_mean_units(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,14 +129,13 @@ def price_series(rows: DataFrame, t0: int, by: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_unidades"),
         strict_avg(F.col("preco_m2")).alias("preco_m2"),
         strict_avg(F.col("preco_m2_deflacionado")).alias("preco_m2_deflacionado"))
-    return _ano(out)
+    return sort_groups(_ano(out), "ano", by)
 
 
 def report_price_per_m2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly mean price per m², nominal and real, corridor zones against all others since 2009."""
-    g = F.col("zoneamento_grupo")
     rows = dev_rows(spark, base_dir).withColumn(
-        "grupo", F.when(g.isNull(), F.lit(None).cast("string")).when(g == CORRIDOR_GROUP, g).otherwise(F.lit("Outro")))
+        "grupo", collapse_levels(F.col("zoneamento_grupo"), "Outro", keep=[CORRIDOR_GROUP]))
     return price_series(rows, FIRST_YEAR, "grupo").select(
         "ano", "grupo", "n_empreendimentos", "n_unidades", "preco_m2", "preco_m2_deflacionado")
 
@@ -178,7 +178,8 @@ def report_corridor_area_boxplot(spark: SparkSession, base_dir: str) -> DataFram
     vals = rows.select("ano", ratio(F.col("area_util"), F.col("n_unidades")).alias("v"))
     vals = vals.filter(F.col("v").between(low, high))
     out = boxplot_stats(vals, "ano", "v")
-    return _ano(out).select("ano", "n", "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers")
+    return sort_groups(_ano(out).select("ano", "n", "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers"),
+                       "ano")
 
 
 # ---- parking scenarios ----------------------------------------------------------------------------
@@ -209,7 +210,7 @@ def _scenario_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _unpivot_scenarios(sums: DataFrame, key: str) -> DataFrame:
-    return sums.unpivot([key], SCENARIO_NAMES, "name", "n")
+    return sort_groups(sums.unpivot([key], SCENARIO_NAMES, "name", "n"), key, "name")
 
 
 def _scenario_sums(rows: DataFrame, keys: list[Column], second: str = "cenario_2") -> DataFrame:
@@ -269,7 +270,8 @@ def units_by_band(rows: DataFrame) -> DataFrame:
         strict_sum(w).alias("n_unidades"),
         strict_sum(nan_to_null(F.col("vagas")) * w).alias("vagas"))
     out = out.withColumn("vagas_por_unidade", ratio(F.col("vagas"), F.col("n_unidades")))
-    return _ano(out).select("fx_area_util", "ano", "n_empreendimentos", "n_unidades", "vagas", "vagas_por_unidade")
+    return sort_groups(_ano(out).select("fx_area_util", "ano", "n_empreendimentos", "n_unidades", "vagas",
+                                        "vagas_por_unidade"), "fx_area_util", "ano")
 
 
 def report_corridor_units_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,14 +354,8 @@ def development_points_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_band_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land-area bands ranked by the median land area of their developments."""
     dev = development_measures(spark, base_dir).select("fx_area_terreno", "area_terreno")
-    bands = dev.select("fx_area_terreno").distinct()
-    med = exact_quantiles(dev, ["fx_area_terreno"], "area_terreno", {"median_area": 0.5}).drop("n")
-    out = bands.join(med, "fx_area_terreno", "left")
-    key = F.struct(F.col("median_area").isNull().alias("nulls_last"), F.col("median_area").alias("m"),
-                   F.col("fx_area_terreno").alias("band"))
-    ranked = global_row_number(out.withColumn("_k", key), ["_k"], "level")
-    return ranked.select("fx_area_terreno", "median_area", F.col("level").cast("int"))
-
+    ranked = reorder_by_median(dev, "fx_area_terreno", "area_terreno")
+    return ranked.select("fx_area_terreno", F.col("median_area_terreno").alias("median_area"), "level")
 
 
 def scenarios_by_zone_group(spark: SparkSession, base_dir: str) -> DataFrame:

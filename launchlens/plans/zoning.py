@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import memoised, work_path
 from ..functions.text import number_text
 from ..operators import spatial
-from ..operators.numbering import global_row_number
+from ..operators.categories import collapse_levels, fixed_order_key, level_numbers
 from .inputs import signature, table
 
 # Zone groups in report order; any other group follows in text order, NULL last.
@@ -40,7 +40,7 @@ def classify_zones(zoning: DataFrame, zone_classes: DataFrame) -> DataFrame:
     return (zoning.join(F.broadcast(lookup), "Zone", "left")
             .select("feature_id",
                     F.col("Zone").alias("zoneamento_ajust"),
-                    F.when(group.isin(OTHER_ZONE_GROUPS), F.lit("Outros")).otherwise(group).alias("zoneamento_grupo"),
+                    collapse_levels(group, "Outros", drop=OTHER_ZONE_GROUPS).alias("zoneamento_grupo"),
                     land_use.alias("solo_uso"),
                     number_text(F.col("FARmax")).alias("ca_maximo"),
                     "geometry"))
@@ -73,11 +73,8 @@ def prepare_zoning(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def zone_group_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zone groups present among kept polygons, in report order, with polygon counts."""
-    counts = zoning_kept(spark, base_dir).groupBy("zoneamento_grupo").agg(F.count(F.lit(1)).alias("polygons"))
-    fixed = F.array_position(F.array(*[F.lit(g) for g in ZONE_GROUP_ORDER]), F.col("zoneamento_grupo"))
-    sort_key = F.struct(
-        F.when(F.col("zoneamento_grupo").isNull(), 2).when(fixed > 0, 0).otherwise(1).alias("tier"),
-        F.when(fixed > 0, fixed).alias("pos"),
-        F.col("zoneamento_grupo").alias("name"))
-    ranked = global_row_number(counts.withColumn("_k", sort_key), ["_k"], "level")
-    return ranked.select("zoneamento_grupo", F.col("level").cast("int"), "polygons")
+    kept = zoning_kept(spark, base_dir)
+    counts = kept.groupBy("zoneamento_grupo").agg(F.count(F.lit(1)).alias("polygons"))
+    levels = level_numbers(kept, "zoneamento_grupo", fixed_order_key(F.col("zoneamento_grupo"), ZONE_GROUP_ORDER))
+    joined = counts.join(levels, counts["zoneamento_grupo"].eqNullSafe(levels["zoneamento_grupo"]))
+    return joined.select(counts["zoneamento_grupo"], "level", "polygons")

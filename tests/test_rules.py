@@ -82,3 +82,20 @@ def test_latest_version_per_id(spark):
     assert got[1] == 10.0 and got[2] == 2.0 and math.isnan(got[4])
     conflicts = latest_versions(df, with_conflicts=True).filter("conflict").collect()
     assert [r["id"] for r in conflicts] == [3]
+
+
+def test_level_helpers(spark):
+    from launchlens.operators.categories import (collapse_levels, first_appearance_levels, fixed_order_key,
+                                                 level_numbers, reorder_by_median)
+    df = spark.createDataFrame([(1, "ZCOR", 5.0), (2, "EETU", 1.0), (3, None, 2.0), (4, "Novo", 3.0),
+                                (5, "EETU", None), (6, "ZCs&ZMs", 9.0)], "i int, g string, v double")
+    folded = [r[0] for r in df.orderBy("i").select(collapse_levels(F.col("g"), "Outros", drop=["ZCOR"])).collect()]
+    assert folded == ["Outros", "EETU", None, "Novo", "EETU", "ZCs&ZMs"]
+    kept = [r[0] for r in df.orderBy("i").select(collapse_levels(F.col("g"), "Outro", keep=["EETU"])).collect()]
+    assert kept == ["Outro", "EETU", None, "Outro", "EETU", "Outro"]
+    order = {r.g: r.level for r in level_numbers(df, "g", fixed_order_key(F.col("g"), ["ZCs&ZMs", "EETU"])).collect()}
+    assert order == {"ZCs&ZMs": 1, "EETU": 2, "Novo": 3, "ZCOR": 4, None: 5}
+    first = {r.g: r.level for r in first_appearance_levels(df, "g", "i").collect()}
+    assert first == {"ZCOR": 1, "EETU": 2, None: 3, "Novo": 4, "ZCs&ZMs": 5}
+    by_median = {r.g: (r.level, r.median_v) for r in reorder_by_median(df, "g", "v").collect()}
+    assert by_median["EETU"] == (1, 1.0) and by_median["ZCs&ZMs"] == (5, 9.0)
