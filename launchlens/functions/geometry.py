@@ -90,6 +90,35 @@ def bbox_cells(box: Column, cell_size: float) -> Column:
     return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
+def segment_cells(e: Column, cell_size: float) -> Column:
+    """The grid cells a segment passes through (its supercover), plus neighbours where it runs within
+    a hair of a cell border, so two touching segments always share a cell.
+
+    Per column of cells the segment's y-range inside that column gives the rows, so the cell count
+    grows with the segment's length, not with the area of its bounding box.
+    """
+    s = float(cell_size)
+    eps = F.lit(s * 1e-9)
+    minx, maxx = F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])
+    dx = e["x2"] - e["x1"]
+    dy = e["y2"] - e["y1"]
+
+    def y_at(x: Column) -> Column:
+        return F.when(dx == 0, e["y1"]).otherwise(e["y1"] + (x - e["x1"]) * dy / F.when(dx == 0, 1.0).otherwise(dx))
+
+    def column_cells(cx: Column) -> Column:
+        lo = F.greatest(minx, cx * F.lit(s))
+        hi = F.least(maxx, (cx + 1) * F.lit(s))
+        ya, yb = y_at(lo), y_at(hi)
+        ylo = F.when(dx == 0, F.least(e["y1"], e["y2"])).otherwise(F.least(ya, yb)) - eps
+        yhi = F.when(dx == 0, F.greatest(e["y1"], e["y2"])).otherwise(F.greatest(ya, yb)) + eps
+        return F.transform(F.sequence(cell_index(ylo, s), cell_index(yhi, s)),
+                           lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))
+
+    xs = F.sequence(cell_index(minx - eps, s), cell_index(maxx + eps, s))
+    return F.flatten(F.transform(xs, column_cells))
+
+
 def neighbour_cells(px: Column, py: Column, cell_size: float) -> Column:
     """The 3x3 block of cells around the point's cell."""
     cx = cell_index(px, cell_size)

@@ -142,7 +142,7 @@ def ring_checks(layer: DataFrame, id_col: str = "feature_id", geometry: str = "g
     """Validity of every polygon: (feature_id, not_closed, too_few_points, self_crossing).
 
     A ring is closed when its last point equals its first, and needs at least 4 points. Crossings are
-    found by listing each ring edge in the grid cells its bounding box touches and joining edges of one
+    found by listing each ring edge in the grid cells it passes through and joining edges of one
     polygon part that share a cell: two non-adjacent edges of a ring, or edges of two different rings,
     must not touch. Points are compared exactly.
     """
@@ -171,9 +171,7 @@ def ring_checks(layer: DataFrame, id_col: str = "feature_id", geometry: str = "g
                                                     F.col("pts")[i + 1]["x"].alias("x2"),
                                                     F.col("pts")[i + 1]["y"].alias("y2")))).alias("i", "e"),
     ).filter(F.col("m") >= 1)
-    box = F.struct(F.least("e.x1", "e.x2").alias("minx"), F.least("e.y1", "e.y2").alias("miny"),
-                   F.greatest("e.x1", "e.x2").alias("maxx"), F.greatest("e.y1", "e.y2").alias("maxy"))
-    celled = checkpoint(edges.select("*", F.explode(G.bbox_cells(box, cell_size)).alias("c"))
+    celled = checkpoint(edges.select("*", F.explode(G.segment_cells(F.col("e"), cell_size)).alias("c"))
                         .select("feature_id", "part", "ring", "m", "i", "e", "c.cx", "c.cy"))
     a = celled.alias("a")
     b = celled.alias("b")

@@ -137,3 +137,44 @@ def test_ring_checks(spark):
     assert got == {1: (False, "self_crossing", False), 2: (False, "not_closed", False),
                    3: (False, "too_few_points", False), 4: (False, "self_crossing", False),
                    5: (True, None, True)}
+
+
+def _orient(ax, ay, bx, by, cx, cy):
+    v = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+    return (v > 0) - (v < 0)
+
+
+def _touch(a, b):
+    (ax1, ay1), (ax2, ay2) = a
+    (bx1, by1), (bx2, by2) = b
+
+    def within(p, q, r):
+        return min(p[0], q[0]) <= r[0] <= max(p[0], q[0]) and min(p[1], q[1]) <= r[1] <= max(p[1], q[1])
+    o1, o2 = _orient(ax1, ay1, ax2, ay2, bx1, by1), _orient(ax1, ay1, ax2, ay2, bx2, by2)
+    o3, o4 = _orient(bx1, by1, bx2, by2, ax1, ay1), _orient(bx1, by1, bx2, by2, ax2, ay2)
+    if o1 * o2 < 0 and o3 * o4 < 0:
+        return True
+    return ((o1 == 0 and within(a[0], a[1], b[0])) or (o2 == 0 and within(a[0], a[1], b[1]))
+            or (o3 == 0 and within(b[0], b[1], a[0])) or (o4 == 0 and within(b[0], b[1], a[1])))
+
+
+@pytest.mark.parametrize("cell", [0.5, 3.0, 50.0])
+def test_self_crossing_equals_brute_force(spark, cell):
+    rng = random.Random(int(cell * 10))
+    polys, expected_cross = [], {}
+    for fid in range(1, 40):
+        k = rng.randint(3, 7)
+        ring = [(float(rng.randint(0, 20)), float(rng.randint(0, 20))) for _ in range(k)]
+        ring = [p for i, p in enumerate(ring) if i == 0 or p != ring[i - 1]]
+        if len(ring) < 3 or ring[-1] == ring[0]:
+            continue
+        closed = ring + [ring[0]]
+        edges = list(zip(closed[:-1], closed[1:]))
+        m = len(edges)
+        crossing = any(_touch(edges[i], edges[j]) for i in range(m) for j in range(i + 2, m)
+                       if not (i == 0 and j == m - 1))
+        polys.append((fid, [[closed]]))
+        expected_cross[fid] = crossing
+    checks = spatial.ring_checks(layer(spark, polys), cell_size=cell).collect()
+    got = {r.feature_id: r.self_crossing for r in checks}
+    assert got == expected_cross
