@@ -79,13 +79,18 @@ def relate(pairs: DataFrame, index: PolygonIndex) -> DataFrame:
         (F.max("odd") == 1).alias("inside"), (F.max("b") == 1).alias("on_boundary"))
 
 
+def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL) -> DataFrame:
+    """(x, y, feature_id, inside, on_boundary) for every polygon sharing the point's grid cell."""
+    pairs = _with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"]).select(
+        "x", "y", "feature_id")
+    return relate(pairs, index)
+
+
 def matches(points: DataFrame, index: PolygonIndex, predicate: str = "intersects",
             cell_size: float = DEFAULT_CELL) -> DataFrame:
     """(x, y, feature_id) for every polygon that ``intersects`` the point (boundary included) or has
     it in its ``interior`` (boundary, vertices and holes excluded)."""
-    pairs = _with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"]).select(
-        "x", "y", "feature_id")
-    rel = relate(pairs, index)
+    rel = relations(points, index, cell_size)
     keep = {"intersects": F.col("inside") | F.col("on_boundary"),
             "interior": F.col("inside") & ~F.col("on_boundary")}[predicate]
     return rel.filter(keep).select("x", "y", "feature_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import checkpoint, memoised, remembered, work_path
+from ..config import checkpoint, memoised, work_path
 from ..functions import bands
 from ..functions.nulls import nan_to_null, ratio, strict_avg, strict_max, strict_min, strict_sum
 from ..operators import spatial
@@ -145,33 +145,50 @@ def rename_corridor_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return corridor_layer(spark, base_dir).select("feature_id", "id_Eixo", "NomeTransp", "TipoTransp")
 
 
-def _layer_polys(spark: SparkSession, base_dir: str, name: str) -> spatial.PolygonIndex:
-    return remembered(spark, ("polys", name, signature(base_dir, name)),
-                      lambda: spatial.polygon_table(table(spark, base_dir, name)))
+# Map layers tested together against every location, and the layer names used in the combined key.
+AREA_LAYERS = {"transit_corridors": "corridor", "district_areas": "district",
+               "subprefecture_areas": "subprefecture", "macro_areas": "macroarea"}
+
+
+def layer_relations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(x, y, layer, feature_id, inside, on_boundary) for every location and every polygon of the
+    corridor, district, subprefecture and macro-area layers whose grid cell it shares.
+
+    The four layers are indexed together under a (layer, feature_id) key, so one candidate join and
+    one pass over the edge rows serve all of them.
+    """
+    def build():
+        parts = [table(spark, base_dir, name).select(
+                     F.struct(F.lit(short).alias("layer"), F.col("feature_id")).alias("key"), "geometry")
+                 for name, short in AREA_LAYERS.items()]
+        layers = parts[0]
+        for p in parts[1:]:
+            layers = layers.unionByName(p)
+        index = spatial.polygon_table(layers, id_col="key")
+        rel = spatial.relations(location_points(spark, base_dir), index)
+        return rel.select("x", "y", F.col("feature_id.layer").alias("layer"),
+                          F.col("feature_id.feature_id").alias("feature_id"), "inside", "on_boundary")
+    key = ("layer_relations", signature(base_dir, "launch_records", *AREA_LAYERS))
+    return memoised(spark, key, build)
 
 
 def corridor_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """(x, y, feature_id, id_Eixo, NomeTransp, TipoTransp) for every corridor polygon containing or
     touching each location."""
-    def build():
-        polys = _layer_polys(spark, base_dir, "transit_corridors")
-        hits = spatial.matches(location_points(spark, base_dir), polys, "intersects")
-        attrs = F.broadcast(rename_corridor_columns(spark, base_dir))
-        return hits.join(attrs, "feature_id")
-    key = ("corridor_hits", signature(base_dir, "launch_records", "transit_corridors", "corridor_labels"))
-    return memoised(spark, key, build)
+    rel = layer_relations(spark, base_dir)
+    hits = rel.filter((F.col("layer") == "corridor") & (F.col("inside") | F.col("on_boundary")))
+    attrs = F.broadcast(rename_corridor_columns(spark, base_dir))
+    return hits.select("x", "y", "feature_id").join(attrs, "feature_id")
 
 
 def interior_layer(spark: SparkSession, base_dir: str, name: str, attrs: list[str]) -> DataFrame:
     """Per location: the lowest-id polygon of ``name`` holding it strictly inside, its attributes and
     the number of such polygons; locations in none are absent."""
-    def build():
-        polys = _layer_polys(spark, base_dir, name)
-        first = spatial.first_match(location_points(spark, base_dir), polys, "interior")
-        layer = F.broadcast(table(spark, base_dir, name).select("feature_id", *attrs))
-        return first.join(layer, "feature_id", "left")
-    key = ("interior", name, signature(base_dir, "launch_records", name))
-    return memoised(spark, key, build)
+    rel = layer_relations(spark, base_dir)
+    inner = rel.filter((F.col("layer") == AREA_LAYERS[name]) & F.col("inside") & ~F.col("on_boundary"))
+    first = inner.groupBy("x", "y").agg(F.min("feature_id").alias("feature_id"), F.count(F.lit(1)).alias("n_matches"))
+    layer = F.broadcast(table(spark, base_dir, name).select("feature_id", *attrs))
+    return first.join(layer, "feature_id", "left")
 
 
 def corridor_matches(spark: SparkSession, base_dir: str) -> DataFrame:
