@@ -114,14 +114,19 @@ def merge_buckets(spark: SparkSession, table: str, upserts: DataFrame, deleted_k
     """Rewrite the touched ``bucket`` partitions of ``table``: rows whose ``key`` is in ``deleted_keys``
     go (every old row of a touched bucket when ``deleted_keys`` is None), ``upserts`` come in. A marker
     row per touched bucket keeps a bucket emptied by deletions from going stale."""
+    # At most one entry per bucket, so the list is bounded by the bucket count, not by the data; as a
+    # literal filter on the partition column it prunes the scan to the touched buckets.
+    buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect() if r["bucket"] is not None)
+    if not buckets:
+        return
     existing = _read_or_none(spark, table)
-    touched = F.broadcast(touched.select("bucket").distinct())
     merged = upserts.withColumn("_marker", F.lit(False))
     if existing is not None and deleted_keys is not None:
-        kept = (existing.filter(~F.col("_marker")).join(touched, "bucket", "left_semi")
+        kept = (existing.filter(F.col("bucket").isin(buckets) & ~F.col("_marker"))
                 .join(deleted_keys.select(key).distinct(), key, "left_anti"))
         merged = merged.unionByName(kept)
-    merged = merged.unionByName(touched.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int").withColumn("_marker", F.lit(True))
+    merged = merged.unionByName(markers, allowMissingColumns=True)
     staging = f"{table}__staging"
     merged.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
     (spark.read.parquet(f"{staging}/batch={batch_id}").write.mode("overwrite")
@@ -185,8 +190,8 @@ def _month_sink(df: DataFrame, batch_id: int, root: str) -> None:
         previous = _read_or_none(spark, ids_table)
         deltas = _contribution(new, 1)
         if previous is not None:
-            old = _live(previous).join(F.broadcast(v.select("bucket").distinct()), "bucket", "left_semi").join(
-                v.select("id"), "id", "left_semi")
+            id_buckets = sorted(r["bucket"] for r in v.select("bucket").distinct().collect())
+            old = _live(previous).filter(F.col("bucket").isin(id_buckets)).join(v.select("id"), "id", "left_semi")
             deltas = deltas.unionByName(_contribution(old, -1))
         base = spark.createDataFrame([], MONTH_SCHEMA)
         if snapshots is not None and snapshots.filter(F.col("v") < batch_id).limit(1).count() > 0:
@@ -233,12 +238,14 @@ def _location_sink(df: DataFrame, batch_id: int, root: str) -> None:
     touched = new_rows.select("bucket")
     previous = _read_or_none(spark, ids_table)
     if previous is not None:
-        old = (_live(previous).join(F.broadcast(v.select("bucket").distinct()), "bucket", "left_semi")
+        id_buckets = sorted(r["bucket"] for r in v.select("bucket").distinct().collect())
+        old = (_live(previous).filter(F.col("bucket").isin(id_buckets))
                .join(v.select("id"), "id", "left_semi").filter(F.col("counted")))
         touched = touched.unionByName(old.select(bucket(F.col("x"), F.col("y")).alias("bucket")))
     touched = touched.distinct().persist()
     merge_buckets(spark, rows_table, new_rows, v.select("id"), "id", touched, batch_id)
-    rows = _live(spark.read.parquet(rows_table)).join(F.broadcast(touched), "bucket", "left_semi")
+    touched_ids = sorted(r["bucket"] for r in touched.collect() if r["bucket"] is not None)
+    rows = _live(spark.read.parquet(rows_table)).filter(F.col("bucket").isin(touched_ids))
     totals = rows.groupBy("bucket", "x", "y").agg(
         F.count(F.lit(1)).alias("n_rows"),
         strict_sum(F.col("w")).alias("n_unidades"),
