@@ -54,3 +54,9 @@ def sort_groups(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Report output in key order, NULL keys last (the order summaries are read in)."""
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     return df.orderBy(*[c.asc_nulls_last() for c in cols])
+
+
+def reverse_levels(levels: DataFrame, level_col: str = "level") -> DataFrame:
+    """The same levels numbered from the other end (k of n becomes n + 1 - k)."""
+    n = levels.agg(F.max(level_col)).first()[0] or 0
+    return levels.withColumn(level_col, (F.lit(n + 1) - F.col(level_col)).cast("int"))

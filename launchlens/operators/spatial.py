@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..config import broadcast_if_small, checkpoint
 from ..functions import geometry as G
+from ..functions.crs import CrsMismatch, crs_of
 
 DEFAULT_CELL = 500.0
 
@@ -32,10 +33,12 @@ def _edge():
 
 @dataclass(frozen=True)
 class PolygonIndex:
-    """A polygon layer prepared for joins: bounding boxes and canonical edges, both materialised."""
+    """A polygon layer prepared for joins: bounding boxes and canonical edges, both materialised, and
+    the coordinate system the layer declares (None when it declares none)."""
 
     boxes: DataFrame
     edges: DataFrame
+    crs: str | None = None
 
     def is_empty(self) -> bool:
         return self.boxes.limit(1).count() == 0
@@ -48,7 +51,7 @@ def polygon_table(layer: DataFrame, id_col: str = "feature_id", geometry: str =
     parts = base.select("feature_id", F.posexplode(G.polygon_edges(F.col("g"))).alias("part", "es"))
     edges = parts.select("feature_id", "part", F.explode("es").alias("e")).select(
         "feature_id", "part", "e.x1", "e.y1", "e.x2", "e.y2")
-    return PolygonIndex(boxes, broadcast_if_small(checkpoint(edges)))
+    return PolygonIndex(boxes, broadcast_if_small(checkpoint(edges)), crs_of(layer, geometry))
 
 
 def polygon_cells(index: PolygonIndex, cell_size: float) -> DataFrame:
@@ -79,6 +82,12 @@ def relate(pairs: DataFrame, index: PolygonIndex) -> DataFrame:
         (F.max("odd") == 1).alias("inside"), (F.max("b") == 1).alias("on_boundary"))
 
 
+def check_crs(points: DataFrame, index: PolygonIndex, crs: str | None) -> None:
+    """Fail when the points' declared coordinate system ``crs`` differs from the layer's."""
+    if crs is not None and index.crs is not None and crs != index.crs:
+        raise CrsMismatch(f"points are in {crs} but the polygon layer is in {index.crs}")
+
+
 def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL) -> DataFrame:
     """(x, y, feature_id, inside, on_boundary) for every polygon sharing the point's grid cell."""
     pairs = _with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"]).select(

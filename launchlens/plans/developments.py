@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import checkpoint, memoised, work_path
 from ..functions import bands
+from ..functions.crs import crs_of
 from ..functions.nulls import nan_to_null, ratio, strict_avg, strict_max, strict_min, strict_sum
 from ..operators import spatial
 from ..operators.skew import hot_keys, salted_join
@@ -165,6 +166,7 @@ def layer_relations(spark: SparkSession, base_dir: str) -> DataFrame:
         for p in parts[1:]:
             layers = layers.unionByName(p)
         index = spatial.polygon_table(layers, id_col="key")
+        spatial.check_crs(index.boxes, index, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
         rel = spatial.relations(location_points(spark, base_dir), index)
         return rel.select("x", "y", F.col("feature_id.layer").alias("layer"),
                           F.col("feature_id.feature_id").alias("feature_id"), "inside", "on_boundary")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import memoised, work_path
 from ..functions.bands import unit_area_band
+from ..functions.crs import crs_of
 from ..functions.projection import utm_to_lonlat
 from ..operators import spatial
 from ..operators.numbering import dense_ids
@@ -110,6 +111,7 @@ def nearest_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     def build():
         zoning = zoning_kept(spark, base_dir)
         polys = spatial.polygon_table(zoning)
+        spatial.check_crs(polys.boxes, polys, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
         near = spatial.nearest(location_points(spark, base_dir), polys)
         attrs = F.broadcast(zoning.select("feature_id", *ZONE_COLUMNS))
         return near.join(attrs, "feature_id", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..functions.crs import UTM_23S, with_crs
 from .schemas import SCHEMAS
 
 
@@ -44,9 +45,14 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``base_dir/name.parquet`` with its declared schema, failing on a mismatch."""
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None,
+               crs: str = UTM_23S) -> DataFrame:
+    """Read ``base_dir/name.parquet`` with its declared schema, failing on a mismatch; a geometry
+    column is declared to be in ``crs``."""
     declared = schema or SCHEMAS[name]
     path = table_path(base_dir, name)
     check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.schema(declared).parquet(path)
+    if "geometry" in df.columns:
+        df = with_crs(df, "geometry", crs)
+    return df

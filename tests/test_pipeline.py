@@ -49,3 +49,16 @@ def test_plans_have_no_cartesian_products_or_python(spark, data_root, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_coordinate_systems_are_declared_and_checked(spark, data_root):
+    from launchlens.functions.crs import UTM_23S, CrsMismatch, crs_of, with_crs
+    from launchlens.operators import spatial
+    zoning = read_table(spark, os.path.join(data_root, "sf0.001"), "zoning_areas")
+    assert crs_of(zoning, "geometry") == UTM_23S
+    index = spatial.polygon_table(zoning.limit(5))
+    assert index.crs == UTM_23S
+    spatial.check_crs(index.boxes, index, UTM_23S)
+    with pytest.raises(CrsMismatch):
+        spatial.check_crs(index.boxes, index, "EPSG:4674")
+    assert crs_of(with_crs(zoning, "geometry", "EPSG:4674"), "geometry") == "EPSG:4674"

@@ -86,7 +86,7 @@ def test_latest_version_per_id(spark):
 
 def test_level_helpers(spark):
     from launchlens.operators.categories import (collapse_levels, first_appearance_levels, fixed_order_key,
-                                                 level_numbers, reorder_by_median)
+                                                 level_numbers, reorder_by_median, reverse_levels)
     df = spark.createDataFrame([(1, "ZCOR", 5.0), (2, "EETU", 1.0), (3, None, 2.0), (4, "Novo", 3.0),
                                 (5, "EETU", None), (6, "ZCs&ZMs", 9.0)], "i int, g string, v double")
     folded = [r[0] for r in df.orderBy("i").select(collapse_levels(F.col("g"), "Outros", drop=["ZCOR"])).collect()]
@@ -97,5 +97,7 @@ def test_level_helpers(spark):
     assert order == {"ZCs&ZMs": 1, "EETU": 2, "Novo": 3, "ZCOR": 4, None: 5}
     first = {r.g: r.level for r in first_appearance_levels(df, "g", "i").collect()}
     assert first == {"ZCOR": 1, "EETU": 2, None: 3, "Novo": 4, "ZCs&ZMs": 5}
+    backwards = {r.g: r.level for r in reverse_levels(first_appearance_levels(df, "g", "i")).collect()}
+    assert backwards == {"ZCOR": 5, "EETU": 4, None: 3, "Novo": 2, "ZCs&ZMs": 1}
     by_median = {r.g: (r.level, r.median_v) for r in reorder_by_median(df, "g", "v").collect()}
     assert by_median["EETU"] == (1, 1.0) and by_median["ZCs&ZMs"] == (5, 9.0)
