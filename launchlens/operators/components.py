@@ -1,9 +1,12 @@
 """Connected groups of points that lie within a distance of each other.
 
 Candidate pairs come from a grid whose cell is the tolerance, so only points in neighbouring cells are
-compared. Groups are then found by min-label propagation over the pair list: every point takes the least
-label among itself and its neighbours until nothing changes. Each round is checkpointed, so the loop's
-lineage stays one step long; only points that have a neighbour take part.
+compared. Groups are then found by min-label propagation with pointer jumping over the pair list: every
+point takes the least label among its neighbours, then the label of that label. Jumping halves the
+remaining distance to the group's least point, so a long chain needs a number of rounds that grows with
+the logarithm of its length rather than the length itself. The loop runs until no label changes, with no
+round limit, so the groups are exact. Each round is checkpointed, so the loop's lineage stays one step
+long; only points that have a neighbour take part.
 """
 
 from __future__ import annotations
@@ -30,18 +33,28 @@ def near_pairs(points: DataFrame, tolerance: float) -> DataFrame:
     return close.select(F.struct("x", "y").alias("a"), F.struct(F.col("bx").alias("x"), F.col("by").alias("y")).alias("b"))
 
 
-def components(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(v, label): the least vertex of each connected component, for vertices with an edge."""
-    labels = checkpoint(pairs.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("_m")).select(
+def components(pairs: DataFrame) -> DataFrame:
+    """(v, label): the least vertex of each connected component, for vertices with an edge.
+
+    ``pairs`` lists every edge in both directions. Labels only ever decrease and always name a vertex
+    of the same component, so the loop ends, and it ends only when neighbours agree, which makes the
+    label of every vertex the least vertex of its component.
+    """
+    edges = checkpoint(pairs.select("a", "b"))
+    labels = checkpoint(edges.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("_m")).select(
         "v", F.least(F.col("v"), F.col("_m")).alias("label")))
-    for _ in range(max_rounds):
-        spread = pairs.join(labels, pairs["a"] == labels["v"]).select(F.col("b").alias("v"), F.col("label"))
-        new = checkpoint(spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").filter(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
+    while True:
+        # Least label among the neighbours, then the label of that label (read from the previous round).
+        hop = (edges.join(labels, edges["a"] == labels["v"])
+               .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("_n")))
+        step = labels.join(hop, "v", "left").select(
+            "v", F.col("label").alias("_old"), F.least(F.col("label"), F.coalesce(F.col("_n"), F.col("label"))).alias("_p"))
+        parents = labels.select(F.col("v").alias("_p"), F.col("label").alias("_pl"))
+        new = checkpoint(step.join(parents, "_p", "left").select(
+            "v", "_old", F.least(F.col("_p"), F.coalesce(F.col("_pl"), F.col("_p"))).alias("label")))
+        labels = new.select("v", "label")
+        if new.filter(F.col("label") != F.col("_old")).isEmpty():
+            return labels
 
 
 def near_point_groups(points: DataFrame, tolerance: float) -> DataFrame:

@@ -55,3 +55,38 @@ def test_near_point_groups_chain_transitively(spark):
         assert got[p] == (0.0, 0.0, 4)
     assert got[(5.0, 5.0)] == (5.0, 5.0, 1) and got[(5.0, 5.02)] == (5.0, 5.02, 1)
     assert got[(9.0, 9.01)] == (9.0, 9.0, 2)
+
+
+def _brute_groups(pts, tol):
+    """Union-find over every pair: the exact groups, for comparison."""
+    parent = list(range(len(pts)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i in range(len(pts)):
+        for j in range(i + 1, len(pts)):
+            if ((pts[i][0] - pts[j][0]) ** 2 + (pts[i][1] - pts[j][1]) ** 2) ** 0.5 <= tol:
+                parent[find(i)] = find(j)
+    members = {}
+    for i, p in enumerate(pts):
+        members.setdefault(find(i), []).append(p)
+    return {p: (min(m), len(m)) for m in members.values() for p in m}
+
+
+def test_near_point_groups_match_brute_force(spark):
+    rng = random.Random(11)
+    # A long zig-zag chain, so plain label propagation would need hundreds of rounds.
+    pts = [(i * 0.007, (i % 2) * 0.003) for i in range(400)]
+    # Random clusters and loose points, with repeated points.
+    for _ in range(300):
+        cx, cy = rng.uniform(100, 101), rng.uniform(100, 101)
+        pts += [(cx + rng.uniform(0, 0.02), cy + rng.uniform(0, 0.02)) for _ in range(rng.randint(1, 4))]
+    pts += pts[:5]
+    got = {(r.x, r.y): ((r.group_x, r.group_y), r.group_size)
+           for r in near_point_groups(spark.createDataFrame(pts, "x double, y double"), 0.01).collect()}
+    distinct = sorted(set(pts))
+    assert got == _brute_groups(distinct, 0.01)
