@@ -55,9 +55,14 @@ def polygon_table(layer: DataFrame, id_col: str = "feature_id", geometry: str =
 
 
 def polygon_cells(index: PolygonIndex, cell_size: float) -> DataFrame:
-    """One row per (cell, polygon) for every cell the polygon's bounding box touches."""
-    cells = index.boxes.select("feature_id", F.explode(G.bbox_cells(F.col("box"), cell_size)).alias("c"))
-    return broadcast_if_small(checkpoint(cells.select("c.cx", "c.cy", "feature_id")))
+    """One row per (cell, polygon) for every cell the polygon's bounding box touches, with the box."""
+    cells = index.boxes.select("feature_id", "box", F.explode(G.bbox_cells(F.col("box"), cell_size)).alias("c"))
+    return broadcast_if_small(checkpoint(cells.select("c.cx", "c.cy", "feature_id", "box.minx", "box.miny",
+                                                      "box.maxx", "box.maxy")))
+
+
+def _in_box(px, py) -> F.Column:
+    return ((px >= F.col("minx")) & (px <= F.col("maxx")) & (py >= F.col("miny")) & (py <= F.col("maxy")))
 
 
 def _with_cell(points: DataFrame, cell_size: float) -> DataFrame:
@@ -89,9 +94,10 @@ def check_crs(points: DataFrame, index: PolygonIndex, crs: str | None) -> None:
 
 
 def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL) -> DataFrame:
-    """(x, y, feature_id, inside, on_boundary) for every polygon sharing the point's grid cell."""
-    pairs = _with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"]).select(
-        "x", "y", "feature_id")
+    """(x, y, feature_id, inside, on_boundary) for every polygon sharing the point's grid cell whose
+    bounding box holds the point (a polygon whose box does not hold it can neither contain nor touch it)."""
+    pairs = (_with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"])
+             .filter(_in_box(F.col("x"), F.col("y"))).select("x", "y", "feature_id"))
     return relate(pairs, index)
 
 
@@ -118,33 +124,40 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
 
     Points inside or on a polygon are settled first with distance 0. The rest search the 3x3 block of
     cells around them; a best distance of at most one cell width is final, because any closer polygon
-    would have to touch the block. Unsettled points retry with cells twice as wide. Each round is
-    checkpointed, and only unsettled points go on.
+    would have to touch the block. Unsettled points retry with cells twice as wide. Each round writes
+    one checkpoint holding every point it searched, settled or not, and only unsettled points go on.
+    After ``max_levels`` doublings the block spans any real extent; a point still unsettled then (a
+    non-finite coordinate) is returned with NULL polygon and distance rather than left out.
     """
     pts = points.select("x", "y")
     if index.is_empty():
         return pts.select("x", "y", F.lit(None).cast("long").alias("feature_id"),
                           F.lit(None).cast("double").alias("distance"))
-    inside = checkpoint(matches(pts, index, "intersects", cell_size)
-                        .groupBy("x", "y").agg(F.min("feature_id").alias("feature_id"))
-                        .withColumn("distance", F.lit(0.0)))
-    found = [inside]
-    pending = checkpoint(pts.join(inside.select("x", "y"), ["x", "y"], "left_anti"))
+    inside = (matches(pts, index, "intersects", cell_size)
+              .groupBy("x", "y").agg(F.min("feature_id").alias("feature_id")))
+    first = checkpoint(pts.join(inside, ["x", "y"], "left"))
+    found = [first.filter(F.col("feature_id").isNotNull()).withColumn("distance", F.lit(0.0))]
+    pending = first.filter(F.col("feature_id").isNull()).select("x", "y")
     level = 0
     while level < max_levels and not pending.isEmpty():
         size = cell_size * (2 ** level)
         block = pending.select("x", "y", F.explode(G.neighbour_cells(F.col("x"), F.col("y"), size)).alias("c"))
         pairs = (block.select("x", "y", "c.cx", "c.cy").join(polygon_cells(index, size), ["cx", "cy"])
-                 .select("x", "y", "feature_id").repartition("x", "y").distinct())
-        dist = pairs.join(index.edges, "feature_id").select(
-            "x", "y", F.struct(G.edge_distance(_edge(), F.col("x"), F.col("y")).alias("d"),
-                               F.col("feature_id").alias("f")).alias("b"))
+                 .select("x", "y", "feature_id").distinct())
+        # Least edge distance per (point, polygon) in a hash aggregation first, so the struct minimum
+        # that breaks ties by feature_id only sees one row per pair, not one per edge.
+        per_pair = pairs.join(index.edges, "feature_id").groupBy("x", "y", "feature_id").agg(
+            F.min(G.edge_distance(_edge(), F.col("x"), F.col("y"))).alias("d"))
+        dist = per_pair.select("x", "y", F.struct(F.col("d"), F.col("feature_id").alias("f")).alias("b"))
         best = dist.groupBy("x", "y").agg(F.min("b").alias("b"))
-        hit = checkpoint(best.filter(F.col("b.d") <= size)
-                         .select("x", "y", F.col("b.f").alias("feature_id"), F.col("b.d").alias("distance")))
-        found.append(hit)
-        pending = checkpoint(pending.join(hit.select("x", "y"), ["x", "y"], "left_anti"))
+        searched = checkpoint(pending.join(best, ["x", "y"], "left").select(
+            "x", "y", F.col("b.f").alias("feature_id"), F.col("b.d").alias("distance"),
+            F.coalesce(F.col("b.d") <= size, F.lit(False)).alias("_settled")))
+        found.append(searched.filter(F.col("_settled")).drop("_settled"))
+        pending = searched.filter(~F.col("_settled")).select("x", "y")
         level += 1
+    found.append(pending.select("x", "y", F.lit(None).cast("long").alias("feature_id"),
+                                F.lit(None).cast("double").alias("distance")))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
