@@ -81,12 +81,14 @@ def input_signature(path: str) -> str:
         return path
 
 
-def memoised(spark: SparkSession, key: tuple, build) -> DataFrame:
+def memoised(spark: SparkSession, key: tuple, build, partition_by: list[str] | None = None) -> DataFrame:
     """Materialise ``build()`` once per session and key as a Parquet table in the shared folder.
 
     Prepared stages (current launches, locations, nearest zones, developments) feed many reports.
     Writing them once cuts the lineage, so a lost executor re-reads files instead of recomputing the
     spatial joins, and reading them back as Parquet lets each report prune columns and push filters.
+    With ``partition_by`` the table is written in one folder per value, so filters on those columns
+    skip whole folders.
     """
     full_key = (spark.sparkContext.applicationId, *key)
     with _LOCK:
@@ -95,7 +97,10 @@ def memoised(spark: SparkSession, key: tuple, build) -> DataFrame:
         return hit
     digest = hashlib.sha1(repr(full_key).encode()).hexdigest()[:16]
     path = work_path(spark, "stages", f"{key[0]}-{digest}")
-    build().write.mode("overwrite").parquet(path)
+    writer = build().write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     df = spark.read.parquet(path)
     with _LOCK:
         _MEMO[full_key] = df

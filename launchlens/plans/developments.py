@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import checkpoint, memoised, work_path
+from ..config import checkpoint, memoised
 from ..functions import bands
 from ..functions.crs import crs_of
 from ..functions.nulls import nan_to_null, ratio, strict_avg, strict_max, strict_min, strict_sum
@@ -243,11 +243,16 @@ def development_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def development_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Development measures with their layer attributes: the rows the yearly reports sum over."""
+    """Development measures with their layer attributes and point: the rows the yearly reports sum over.
+
+    Written once per session partitioned by year, so the reports' year filters skip whole folders;
+    this is also the written development table.
+    """
     def build():
         layers = development_layers(spark, base_dir).drop("x", "y")
-        return development_measures(spark, base_dir).join(layers, "id_empreendimento")
-    return memoised(spark, ("development_rows", signature(base_dir, *ALL_INPUTS)), build)
+        rows = development_measures(spark, base_dir).join(layers, "id_empreendimento")
+        return rows.withColumns({"geometry": F.struct("x", "y"), "ano": F.col("ano").cast("int")})
+    return memoised(spark, ("development_rows", signature(base_dir, *ALL_INPUTS)), build, partition_by=["ano"])
 
 
 # ---- per-development jobs ---------------------------------------------------------------------------
@@ -309,17 +314,20 @@ DEVELOPMENT_COLUMNS = [
 def development_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 40-column development table, one row per development and distinct corridor match."""
     rows = development_rows(spark, base_dir)
-    return rows.withColumn("geometry", F.struct("x", "y")).withColumn("ano", F.col("ano").cast("int")).select(
-        *DEVELOPMENT_COLUMNS)
+    return rows.select(*[F.col(c).cast("int") if c == "ano" else F.col(c) for c in DEVELOPMENT_COLUMNS])
 
 
-def write_developments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
-    out = out_dir or work_path(spark, "tables", "developments")
-    development_table(spark, base_dir).write.mode("overwrite").partitionBy("ano").parquet(out)
-    return out
+def write_developments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The development table as written, partitioned by year with its point.
+
+    Without ``out_dir`` it is the session's development stage in the shared folder, written once.
+    """
+    if out_dir is None:
+        return development_table(spark, base_dir)
+    development_table(spark, base_dir).write.mode("overwrite").partitionBy("ano").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*DEVELOPMENT_COLUMNS)
 
 
 def build_developments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the development table partitioned by year (with its point) and return it as written."""
-    out = write_developments(spark, base_dir, out_dir)
-    return spark.read.parquet(out).select(*DEVELOPMENT_COLUMNS)
+    return write_developments(spark, base_dir, out_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import memoised, work_path
+from ..config import memoised
 from ..functions.bands import unit_area_band
 from ..functions.crs import crs_of
 from ..functions.projection import utm_to_lonlat
@@ -152,7 +152,7 @@ def launch_table(spark: SparkSession, base_dir: str) -> DataFrame:
         joined = salted_join(rows, small, ["x", "y"], hot, "id", how="left")
         return joined.withColumn("endereco", F.upper(F.col("endereco_raw"))).drop("endereco_raw")
     key = ("launches", signature(base_dir, "launch_records", "price_index", "zoning_areas", "zone_classes"))
-    return memoised(spark, key, build)
+    return memoised(spark, key, build, partition_by=["ano"])
 
 
 LAUNCH_COLUMNS = ["id", "id_empreendimento", "endereco", "endereco_duplicado", "preco_deflacionado", "ano",
@@ -160,10 +160,16 @@ LAUNCH_COLUMNS = ["id", "id_empreendimento", "endereco", "endereco_duplicado", "
 
 
 def build_launches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the launch table with its point, partitioned by launch year, and return its key columns."""
-    out = out_dir or work_path(spark, "tables", "launches")
-    launch_table(spark, base_dir).drop("x", "y").write.mode("overwrite").partitionBy("ano").parquet(out)
-    written = spark.read.parquet(out)
+    """Write the launch table with its point, partitioned by launch year, and return its key columns.
+
+    Without ``out_dir`` the table is the session's shared launch stage, which is itself written
+    partitioned by year in the shared folder, so it is not written a second time.
+    """
+    if out_dir is None:
+        written = launch_table(spark, base_dir)
+    else:
+        launch_table(spark, base_dir).drop("x", "y").write.mode("overwrite").partitionBy("ano").parquet(out_dir)
+        written = spark.read.parquet(out_dir)
     return written.select(*[F.col(c).cast("int") if c == "ano" else F.col(c) for c in LAUNCH_COLUMNS])
 
 
