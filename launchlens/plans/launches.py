@@ -10,7 +10,7 @@ from ..functions.bands import unit_area_band
 from ..functions.crs import crs_of
 from ..functions.projection import utm_to_lonlat
 from ..operators import spatial
-from ..operators.numbering import dense_ids
+from ..operators.numbering import global_row_number
 from ..operators.skew import hot_keys, salted_join
 from .inputs import current, signature, table
 from .zoning import ZONE_COLUMNS, zoning_kept
@@ -41,10 +41,10 @@ def build_locations(rows: DataFrame) -> DataFrame:
     stats = pts.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(F.upper(F.col("endereco")))).alias("n_addresses"))
-    ids = dense_ids(stats, ["x", "y"], "id_empreendimento")
-    return (ids.join(stats, ["x", "y"])
-            .select("id_empreendimento", "x", "y", "n_rows", "n_addresses",
-                    (F.col("n_addresses") >= 2).alias("endereco_duplicado")))
+    # One row per (x, y) already, so the row number in (x, y) order is the dense rank.
+    ids = global_row_number(stats, ["x", "y"], "id_empreendimento")
+    return ids.select("id_empreendimento", "x", "y", "n_rows", "n_addresses",
+                      (F.col("n_addresses") >= 2).alias("endereco_duplicado"))
 
 
 def locations(spark: SparkSession, base_dir: str) -> DataFrame:
