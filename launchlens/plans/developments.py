@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import checkpoint, memoised
+from ..config import broadcast_if_small, checkpoint, memoised
 from ..functions import bands
 from ..functions.crs import crs_of
 from ..functions.nulls import nan_to_null, ratio, strict_avg, strict_max, strict_min, strict_sum
@@ -179,7 +179,7 @@ def corridor_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     touching each location."""
     rel = layer_relations(spark, base_dir)
     hits = rel.filter((F.col("layer") == "corridor") & (F.col("inside") | F.col("on_boundary")))
-    attrs = F.broadcast(rename_corridor_columns(spark, base_dir))
+    attrs = broadcast_if_small(rename_corridor_columns(spark, base_dir))
     return hits.select("x", "y", "feature_id").join(attrs, "feature_id")
 
 
@@ -189,7 +189,7 @@ def interior_layer(spark: SparkSession, base_dir: str, name: str, attrs: list[st
     rel = layer_relations(spark, base_dir)
     inner = rel.filter((F.col("layer") == AREA_LAYERS[name]) & F.col("inside") & ~F.col("on_boundary"))
     first = inner.groupBy("x", "y").agg(F.min("feature_id").alias("feature_id"), F.count(F.lit(1)).alias("n_matches"))
-    layer = F.broadcast(table(spark, base_dir, name).select("feature_id", *attrs))
+    layer = broadcast_if_small(table(spark, base_dir, name).select("feature_id", *attrs))
     return first.join(layer, "feature_id", "left")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import memoised
+from ..config import broadcast_if_small, memoised
 from ..functions.bands import unit_area_band
 from ..functions.crs import crs_of
 from ..functions.projection import utm_to_lonlat
@@ -113,7 +113,7 @@ def nearest_zones(spark: SparkSession, base_dir: str) -> DataFrame:
         polys = spatial.polygon_table(zoning)
         spatial.check_crs(polys.boxes, polys, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
         near = spatial.nearest(location_points(spark, base_dir), polys)
-        attrs = F.broadcast(zoning.select("feature_id", *ZONE_COLUMNS))
+        attrs = broadcast_if_small(zoning.select("feature_id", *ZONE_COLUMNS))
         return near.join(attrs, "feature_id", "left")
     key = ("nearest_zone", signature(base_dir, "launch_records", "zoning_areas", "zone_classes"))
     return memoised(spark, key, build)

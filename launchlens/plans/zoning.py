@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import memoised, work_path
+from ..config import broadcast_if_small, memoised, work_path
 from ..functions.text import number_text
 from ..operators import spatial
 from ..operators.categories import collapse_levels, fixed_order_key, level_numbers
@@ -37,7 +37,7 @@ def classify_zones(zoning: DataFrame, zone_classes: DataFrame) -> DataFrame:
     land_use = None
     for source, label in LAND_USE.items():
         land_use = F.when(use == source, label) if land_use is None else land_use.when(use == source, label)
-    return (zoning.join(F.broadcast(lookup), "Zone", "left")
+    return (zoning.join(broadcast_if_small(lookup), "Zone", "left")
             .select("feature_id",
                     F.col("Zone").alias("zoneamento_ajust"),
                     collapse_levels(group, "Outros", drop=OTHER_ZONE_GROUPS).alias("zoneamento_grupo"),
