@@ -198,6 +198,28 @@ def corridor_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return corridor_hits(spark, base_dir).select("x", "y", "feature_id", "id_Eixo")
 
 
+def corridor_distance_of_developments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each residential development's planar distance to the nearest transit-corridor polygon.
+
+    The distance is 0 inside or on a corridor's edge, else the least distance to any of its ring edges
+    (a hole counts as outside); ties go to the lowest feature_id and there is no distance limit. It
+    supports buffer-based variants of the corridor reports, such as developments within 300 m of an
+    axis. The search runs once per distinct development point, never per launch row.
+    """
+    def build():
+        corridors = table(spark, base_dir, "transit_corridors")
+        index = spatial.polygon_table(corridors)
+        spatial.check_crs(index.boxes, index, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
+        dev = development_measures(spark, base_dir).select("id_empreendimento", "x", "y")
+        near = spatial.nearest(dev.select("x", "y"), index)
+        attrs = broadcast_if_small(rename_corridor_columns(spark, base_dir))
+        return (dev.join(near, ["x", "y"], "left").join(attrs, "feature_id", "left")
+                .select("id_empreendimento", "feature_id", "id_Eixo", "NomeTransp", "distance"))
+    key = ("corridor_distance", signature(base_dir, "launch_records", "price_index", "transit_corridors",
+                                          "corridor_labels"))
+    return memoised(spark, key, build)
+
+
 def district_of_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each location with the district strictly containing it (NULLs on borders and outside)."""
     d = interior_layer(spark, base_dir, "district_areas", ["ds_codigo", "ds_nome"])
