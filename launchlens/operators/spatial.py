@@ -119,15 +119,16 @@ def first_match(points: DataFrame, index: PolygonIndex, predicate: str = "interi
 
 
 def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL,
-            max_levels: int = 48) -> DataFrame:
+            max_levels: int = 24, growth: int = 4) -> DataFrame:
     """(x, y, feature_id, distance) of the nearest polygon, ties to the lowest feature_id, no distance limit.
 
     Points inside or on a polygon are settled first with distance 0. The rest search the 3x3 block of
     cells around them; a best distance of at most one cell width is final, because any closer polygon
-    would have to touch the block. Unsettled points retry with cells twice as wide. Each round writes
-    one checkpoint holding every point it searched, settled or not, and only unsettled points go on.
-    After ``max_levels`` doublings the block spans any real extent; a point still unsettled then (a
-    non-finite coordinate) is returned with NULL polygon and distance rather than left out.
+    would have to touch the block. Unsettled points retry with cells ``growth`` times as wide; they are
+    few (farther than a cell from every polygon), so a fast growth saves rounds at little cost. Each
+    round writes one checkpoint holding every point it searched, settled or not, and only unsettled
+    points go on. After ``max_levels`` rounds the block spans any real extent; a point still unsettled
+    then (a non-finite coordinate) is returned with NULL polygon and distance rather than left out.
     """
     pts = points.select("x", "y")
     if index.is_empty():
@@ -140,7 +141,7 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
     pending = first.filter(F.col("feature_id").isNull()).select("x", "y")
     level = 0
     while level < max_levels and not pending.isEmpty():
-        size = cell_size * (2 ** level)
+        size = cell_size * (growth ** level)
         block = pending.select("x", "y", F.explode(G.neighbour_cells(F.col("x"), F.col("y"), size)).alias("c"))
         pairs = (block.select("x", "y", "c.cx", "c.cy").join(polygon_cells(index, size), ["cx", "cy"])
                  .select("x", "y", "feature_id").distinct())
