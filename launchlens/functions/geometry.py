@@ -79,6 +79,16 @@ def bbox(geometry: Column) -> Column:
                     F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"))
 
 
+# Coordinates beyond this magnitude (a million kilometres) are not positions on a map; such points, and
+# NaN or infinite ones, take part in no spatial join, so grid cell numbers always fit in a long.
+MAX_COORDINATE = 1e12
+
+
+def finite_point(px: Column, py: Column) -> Column:
+    """True for a point whose coordinates are real numbers of map-like magnitude."""
+    return ((F.abs(px) <= F.lit(MAX_COORDINATE)) & (F.abs(py) <= F.lit(MAX_COORDINATE)))
+
+
 def cell_index(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(float(cell_size))).cast("long")
 

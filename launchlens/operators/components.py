@@ -20,7 +20,7 @@ from ..functions import geometry as G
 
 def near_pairs(points: DataFrame, tolerance: float) -> DataFrame:
     """Ordered pairs (a, b) of distinct points at planar distance <= tolerance, both directions."""
-    pts = points.select("x", "y").distinct()
+    pts = points.select("x", "y").distinct().filter(G.finite_point(F.col("x"), F.col("y")))
     cells = pts.select("x", "y", G.cell_index(F.col("x"), tolerance).alias("cx"),
                        G.cell_index(F.col("y"), tolerance).alias("cy"))
     around = pts.select(F.col("x").alias("bx"), F.col("y").alias("by"),

@@ -66,8 +66,9 @@ def _in_box(px, py) -> F.Column:
 
 
 def _with_cell(points: DataFrame, cell_size: float) -> DataFrame:
-    return points.select("x", "y", G.cell_index(F.col("x"), cell_size).alias("cx"),
-                         G.cell_index(F.col("y"), cell_size).alias("cy"))
+    """Points with their grid cell; points without a usable position match nothing and are left out."""
+    return points.filter(G.finite_point(F.col("x"), F.col("y"))).select(
+        "x", "y", G.cell_index(F.col("x"), cell_size).alias("cx"), G.cell_index(F.col("y"), cell_size).alias("cy"))
 
 
 def relate(pairs: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -128,7 +129,8 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
     few (farther than a cell from every polygon), so a fast growth saves rounds at little cost. Each
     round writes one checkpoint holding every point it searched, settled or not, and only unsettled
     points go on. After ``max_levels`` rounds the block spans any real extent; a point still unsettled
-    then (a non-finite coordinate) is returned with NULL polygon and distance rather than left out.
+    then, and a point without a usable position (NaN, infinite or absurdly large coordinates), is
+    returned with NULL polygon and distance rather than left out.
     """
     pts = points.select("x", "y")
     if index.is_empty():
@@ -136,9 +138,13 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
                           F.lit(None).cast("double").alias("distance"))
     inside = (matches(pts, index, "intersects", cell_size)
               .groupBy("x", "y").agg(F.min("feature_id").alias("feature_id")))
-    first = checkpoint(pts.join(inside, ["x", "y"], "left"))
-    found = [first.filter(F.col("feature_id").isNotNull()).withColumn("distance", F.lit(0.0))]
-    pending = first.filter(F.col("feature_id").isNull()).select("x", "y")
+    first = checkpoint(pts.join(inside, ["x", "y"], "left")
+                       .withColumn("_usable", G.finite_point(F.col("x"), F.col("y"))))
+    found = [first.filter(F.col("feature_id").isNotNull()).select("x", "y", "feature_id")
+             .withColumn("distance", F.lit(0.0)),
+             first.filter(~F.col("_usable")).select("x", "y", "feature_id",
+                                                    F.lit(None).cast("double").alias("distance"))]
+    pending = first.filter(F.col("feature_id").isNull() & F.col("_usable")).select("x", "y")
     level = 0
     while level < max_levels and not pending.isEmpty():
         size = cell_size * (growth ** level)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlens.operators import spatial
+from launchlens.operators.components import near_point_groups
 from launchlens.plans.zoning import zoning_validity
 
 SQUARE_WITH_HOLE = [[[(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)],
@@ -178,3 +179,17 @@ def test_self_crossing_equals_brute_force(spark, cell):
     checks = spatial.ring_checks(layer(spark, polys), cell_size=cell).collect()
     got = {r.feature_id: r.self_crossing for r in checks}
     assert got == expected_cross
+
+
+def test_points_without_usable_position_are_kept_with_nulls(spark):
+    square = [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]]]
+    index = spatial.polygon_table(layer(spark, [(5, square)]))
+    # Made-up broken coordinates: infinite, NaN and far beyond any map.
+    odd = [(float("inf"), 0.5), (float("nan"), 1.0), (1e300, 0.5)]
+    df = points(spark, [(2.0, 0.5), *odd])
+    near = {(r.x, r.y): (r.feature_id, r.distance) for r in spatial.nearest(df, index, 0.5).collect()}
+    assert len(near) == 4 and near[(2.0, 0.5)] == (5, 1.0)
+    assert [near[p] for p in [(float("inf"), 0.5), (1e300, 0.5)]] == [(None, None), (None, None)]
+    assert spatial.matches(df, index, "intersects", 0.5).count() == 0
+    groups = near_point_groups(df, 0.01).collect()
+    assert len(groups) == 4 and all(r.group_size == 1 for r in groups)
