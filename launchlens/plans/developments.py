@@ -193,6 +193,31 @@ def interior_layer(spark: SparkSession, base_dir: str, name: str, attrs: list[st
     return first.join(layer, "feature_id", "left")
 
 
+def interior_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: district, subprefecture and macro-area attributes from the lowest-id polygon of
+    each layer holding it strictly inside; locations in none of them are absent.
+
+    One aggregation over the combined layer relations serves all three layers, and the attribute
+    tables (map layers, size-checked) are broadcast, so only one shuffle keyed by location is needed.
+    """
+    rel = layer_relations(spark, base_dir)
+    strict = F.col("inside") & ~F.col("on_boundary")
+    short = {name: AREA_LAYERS[name] for name in ("district_areas", "subprefecture_areas", "macro_areas")}
+    ids = rel.filter(strict & F.col("layer").isin(*short.values())).groupBy("x", "y").agg(
+        *[F.min(F.when(F.col("layer") == s, F.col("feature_id"))).alias(f"_{s}") for s in short.values()])
+    district = broadcast_if_small(table(spark, base_dir, "district_areas").select(
+        F.col("feature_id").alias("_district"), F.col("ds_codigo").alias("id_distrito"),
+        F.col("ds_nome").alias("distrito")))
+    sub = broadcast_if_small(table(spark, base_dir, "subprefecture_areas").select(
+        F.col("feature_id").alias("_subprefecture"), F.col("sp_id").alias("id_regional"),
+        F.col("sp_nome").alias("regional")))
+    macro = broadcast_if_small(table(spark, base_dir, "macro_areas").select(
+        F.col("feature_id").alias("_macroarea"), F.col("mc_sigla").alias("macroarea")))
+    out = (ids.join(district, "_district", "left").join(sub, "_subprefecture", "left")
+           .join(macro, "_macroarea", "left"))
+    return out.select("x", "y", "id_distrito", "distrito", "id_regional", "regional", "macroarea")
+
+
 def corridor_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (location, corridor polygon) pair where the polygon contains or touches the location."""
     return corridor_hits(spark, base_dir).select("x", "y", "feature_id", "id_Eixo")
@@ -251,14 +276,9 @@ def development_layers(spark: SparkSession, base_dir: str) -> DataFrame:
         dev = development_measures(spark, base_dir).select("id_empreendimento", "x", "y")
         corridors = corridor_hits(spark, base_dir).select("x", "y", "id_Eixo", "NomeTransp", "TipoTransp").distinct()
         zones = nearest_zones(spark, base_dir).select("x", "y", *ZONE_COLUMNS)
-        district = interior_layer(spark, base_dir, "district_areas", ["ds_codigo", "ds_nome"]).select(
-            "x", "y", F.col("ds_codigo").alias("id_distrito"), F.col("ds_nome").alias("distrito"))
-        sub = interior_layer(spark, base_dir, "subprefecture_areas", ["sp_id", "sp_nome"]).select(
-            "x", "y", F.col("sp_id").alias("id_regional"), F.col("sp_nome").alias("regional"))
-        macro = interior_layer(spark, base_dir, "macro_areas", ["mc_sigla"]).select(
-            "x", "y", F.col("mc_sigla").alias("macroarea"))
+        areas = interior_layers(spark, base_dir)
         out = dev
-        for part in (corridors, zones, district, sub, macro):
+        for part in (corridors, zones, areas):
             out = out.join(part, ["x", "y"], "left")
         return out.select("id_empreendimento", "x", "y", *LAYER_COLUMNS)
     return memoised(spark, ("development_layers", signature(base_dir, *ALL_INPUTS)), build)
