@@ -17,7 +17,8 @@ from ..functions.nulls import larger_of, nan_to_null, ratio, strict_avg, strict_
 from ..functions.text import brl_label
 from ..operators.categories import collapse_levels, reorder_by_median, sort_groups
 from ..operators.numbering import exact_quantiles
-from .developments import (DISCOUNT, development_measures, development_rows, corridor_hits, interior_layer)
+from .developments import (DISCOUNT, corridor_distance_of_developments, development_measures, development_rows,
+                           corridor_hits, interior_layer)
 from .launches import launch_table, nearest_zones
 
 CORRIDOR_GROUP = "EETU"
@@ -317,6 +318,37 @@ def spaces_per_unit_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("regional", "ano", "n_empreendimentos", "n_unidades", "vagas", "vagas_por_unidade")
 
 
+# Bands of distance to the nearest transit-corridor polygon: inside or on it, then upper bounds in
+# metres (inclusive) with their labels, then everything farther.
+CORRIDOR_INSIDE_LABEL = "Dentro do eixo"
+CORRIDOR_DISTANCE_BANDS = [(300.0, "Até 300 m"), (600.0, "300 a 600 m")]
+CORRIDOR_BEYOND_LABEL = "Mais que 600 m"
+NO_INFORMATION = "Sem informação"
+
+
+def corridor_distance_band(distance: Column) -> Column:
+    d = nan_to_null(distance)
+    band = F.when(d.isNull(), F.lit(NO_INFORMATION)).when(d == 0, F.lit(CORRIDOR_INSIDE_LABEL))
+    for upper, label in CORRIDOR_DISTANCE_BANDS:
+        band = band.when(d <= upper, F.lit(label))
+    return band.otherwise(F.lit(CORRIDOR_BEYOND_LABEL))
+
+
+def spaces_per_unit_by_corridor_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly developments, units and spaces per unit since 2009 by distance band to the nearest
+    transit-corridor polygon, each development once.
+
+    A buffer view of the corridor reports: it shows whether parking ratios change just outside the
+    corridor polygons, where the proposed rules would not apply.
+    """
+    dev = _since(development_measures(spark, base_dir), FIRST_YEAR).select("id_empreendimento", "ano", "n_unidades",
+                                                                          "vagas")
+    dist = corridor_distance_of_developments(spark, base_dir).select(
+        "id_empreendimento", corridor_distance_band(F.col("distance")).alias("faixa_distancia"))
+    out = spaces_per_unit(dev.join(dist, "id_empreendimento", "left"), ["faixa_distancia", "ano"], distinct_devs=False)
+    return out.select("faixa_distancia", "ano", "n_empreendimentos", "n_unidades", "vagas", "vagas_por_unidade")
+
+
 def corridor_axis_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per transit axis and year since 2009: developments in its corridor polygons, units and spaces."""
     dev = _since(development_measures(spark, base_dir), FIRST_YEAR)
