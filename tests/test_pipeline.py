@@ -43,7 +43,9 @@ def test_declared_schema_is_enforced(spark, tmp_path):
 @pytest.mark.parametrize("job", [reports.report_scenarios_by_year, reports.report_city_units_by_band,
                                  reports.report_corridor_area_boxplot, reports.scenario_sensitivity,
                                  launches.deflate_prices, launches.deflation_gaps, reports.corridor_axis_summary,
-                                 reports.land_band_order, developments.corridor_matches])
+                                 reports.land_band_order, developments.corridor_matches,
+                                 developments.corridor_distance_of_developments,
+                                 reports.spaces_per_unit_by_corridor_distance])
 def test_plans_have_no_cartesian_products_or_python(spark, data_root, job):
     df = job(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()

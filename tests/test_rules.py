@@ -9,6 +9,7 @@ from launchlens.functions import bands
 from launchlens.functions.nulls import larger_of, nan_to_null, ratio, strict_avg, strict_sum
 from launchlens.functions.text import brl_label, number_text
 from launchlens.operators.dedup import latest_versions
+from launchlens.plans.reports import corridor_distance_band
 
 
 def test_strict_sum_is_null_when_any_input_is_null(spark):
@@ -101,3 +102,11 @@ def test_level_helpers(spark):
     assert backwards == {"ZCOR": 5, "EETU": 4, None: 3, "Novo": 2, "ZCs&ZMs": 1}
     by_median = {r.g: (r.level, r.median_v) for r in reorder_by_median(df, "g", "v").collect()}
     assert by_median["EETU"] == (1, 1.0) and by_median["ZCs&ZMs"] == (5, 9.0)
+
+
+def test_corridor_distance_bands_close_at_their_upper_bound(spark):
+    values = [0.0, 1e-9, 300.0, 300.5, 600.0, 600.01, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r[0] for r in df.select(corridor_distance_band(F.col("d"))).collect()]
+    assert got == ["Dentro do eixo", "Até 300 m", "Até 300 m", "300 a 600 m", "300 a 600 m", "Mais que 600 m",
+                   "Sem informação", "Sem informação"]
