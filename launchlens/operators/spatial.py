@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import broadcast_if_small, checkpoint
+from ..config import DEFAULT_BROADCAST_ROWS, broadcast_if_small, checkpoint
 from ..functions import geometry as G
 from ..functions.crs import CrsMismatch, crs_of
 
@@ -54,11 +54,14 @@ def polygon_table(layer: DataFrame, id_col: str = "feature_id", geometry: str =
     return PolygonIndex(boxes, broadcast_if_small(checkpoint(edges)), crs_of(layer, geometry))
 
 
+def _cell_rows(index: PolygonIndex, cell_size: float) -> DataFrame:
+    cells = index.boxes.select("feature_id", "box", F.explode(G.bbox_cells(F.col("box"), cell_size)).alias("c"))
+    return checkpoint(cells.select("c.cx", "c.cy", "feature_id", "box.minx", "box.miny", "box.maxx", "box.maxy"))
+
+
 def polygon_cells(index: PolygonIndex, cell_size: float) -> DataFrame:
     """One row per (cell, polygon) for every cell the polygon's bounding box touches, with the box."""
-    cells = index.boxes.select("feature_id", "box", F.explode(G.bbox_cells(F.col("box"), cell_size)).alias("c"))
-    return broadcast_if_small(checkpoint(cells.select("c.cx", "c.cy", "feature_id", "box.minx", "box.miny",
-                                                      "box.maxx", "box.maxy")))
+    return broadcast_if_small(_cell_rows(index, cell_size))
 
 
 def _in_box(px, py) -> F.Column:
@@ -94,19 +97,21 @@ def check_crs(points: DataFrame, index: PolygonIndex, crs: str | None) -> None:
         raise CrsMismatch(f"points are in {crs} but the polygon layer is in {index.crs}")
 
 
-def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL) -> DataFrame:
+def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL,
+              cells: DataFrame | None = None) -> DataFrame:
     """(x, y, feature_id, inside, on_boundary) for every polygon sharing the point's grid cell whose
     bounding box holds the point (a polygon whose box does not hold it can neither contain nor touch it)."""
-    pairs = (_with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"])
+    cells = polygon_cells(index, cell_size) if cells is None else cells
+    pairs = (_with_cell(points, cell_size).join(cells, ["cx", "cy"])
              .filter(_in_box(F.col("x"), F.col("y"))).select("x", "y", "feature_id"))
     return relate(pairs, index)
 
 
 def matches(points: DataFrame, index: PolygonIndex, predicate: str = "intersects",
-            cell_size: float = DEFAULT_CELL) -> DataFrame:
+            cell_size: float = DEFAULT_CELL, cells: DataFrame | None = None) -> DataFrame:
     """(x, y, feature_id) for every polygon that ``intersects`` the point (boundary included) or has
     it in its ``interior`` (boundary, vertices and holes excluded)."""
-    rel = relations(points, index, cell_size)
+    rel = relations(points, index, cell_size, cells)
     keep = {"intersects": F.col("inside") | F.col("on_boundary"),
             "interior": F.col("inside") & ~F.col("on_boundary")}[predicate]
     return rel.filter(keep).select("x", "y", "feature_id")
@@ -136,7 +141,16 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
     if index.is_empty():
         return pts.select("x", "y", F.lit(None).cast("long").alias("feature_id"),
                           F.lit(None).cast("double").alias("distance"))
-    inside = (matches(pts, index, "intersects", cell_size)
+    # Wider cells never list a polygon more often than narrower ones, so once the finest table has
+    # passed the size check, every wider one may be broadcast on the same decision.
+    finest = _cell_rows(index, cell_size)
+    small = finest.count() <= DEFAULT_BROADCAST_ROWS
+
+    def cells_at(size: float) -> DataFrame:
+        table = finest if size == cell_size else _cell_rows(index, size)
+        return F.broadcast(table) if small else table
+
+    inside = (matches(pts, index, "intersects", cell_size, cells_at(cell_size))
               .groupBy("x", "y").agg(F.min("feature_id").alias("feature_id")))
     first = checkpoint(pts.join(inside, ["x", "y"], "left")
                        .withColumn("_usable", G.finite_point(F.col("x"), F.col("y"))))
@@ -149,7 +163,7 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
     while level < max_levels and not pending.isEmpty():
         size = cell_size * (growth ** level)
         block = pending.select("x", "y", F.explode(G.neighbour_cells(F.col("x"), F.col("y"), size)).alias("c"))
-        pairs = (block.select("x", "y", "c.cx", "c.cy").join(polygon_cells(index, size), ["cx", "cy"])
+        pairs = (block.select("x", "y", "c.cx", "c.cy").join(cells_at(size), ["cx", "cy"])
                  .select("x", "y", "feature_id").distinct())
         # Least edge distance per (point, polygon) in a hash aggregation first, so the struct minimum
         # that breaks ties by feature_id only sees one row per pair, not one per edge.
