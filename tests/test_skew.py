@@ -1,5 +1,6 @@
 """Salted joins and the two-pass weighted spread against plain formulations."""
 
+import math
 import random
 
 import pytest
@@ -19,12 +20,16 @@ def test_salted_join_equals_plain_join(spark):
     s = spark.createDataFrame(small, "x double, y double, a string")
     counts = b.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
     hot = hot_keys(counts, ["x", "y"], "n", fraction=0.1)
-    assert [tuple(r) for r in hot.collect()] == [(0.0, 1.0)]
+    # The crowded key is split so that no sub-key holds more than a tenth of all rows.
+    crowded = sum(1 for _, x, _ in big if x == 0.0)
+    assert [tuple(r) for r in hot.collect()] == [(0.0, 1.0, math.ceil(crowded / (len(big) * 0.1)))]
+
     for how in ("inner", "left"):
-        got = sorted(tuple(r) for r in salted_join(b, s, ["x", "y"], hot, "id", how=how, salts=7)
-                     .select("id", "a").collect())
         want = sorted(tuple(r) for r in b.join(s, ["x", "y"], how).select("id", "a").collect())
-        assert got == want
+        for keys in (hot, hot.select("x", "y")):
+            got = sorted(tuple(r) for r in salted_join(b, s, ["x", "y"], keys, "id", how=how, salts=7)
+                         .select("id", "a").collect())
+            assert got == want
 
 
 @pytest.mark.parametrize("seed", [1, 2])
