@@ -1,6 +1,6 @@
 """Band and label columns of the launch and development tables.
 
-Labels are part of the output contract and are kept exactly, spacing and accents included.
+Labels are part of the report output and are kept exactly, spacing and accents included.
 """
 
 from __future__ import annotations
