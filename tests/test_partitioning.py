@@ -1,4 +1,4 @@
-"""Results do not depend on how the input is partitioned or ordered."""
+"""Results do not depend on how the input is partitioned or ordered, or on how the work is split."""
 
 import os
 
@@ -32,3 +32,20 @@ def test_rollup_ignores_partitioning(spark, data_root, folder):
     for other in results[1:]:
         ok, message = rows_match(results[0], other)
         assert ok, message
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_combined_area_layers_equal_one_layer_at_a_time(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    combined = developments.interior_layers(spark, base)
+    singles = {
+        "district_areas": (["ds_codigo", "ds_nome"], ["id_distrito", "distrito"]),
+        "subprefecture_areas": (["sp_id", "sp_nome"], ["id_regional", "regional"]),
+        "macro_areas": (["mc_sigla"], ["macroarea"]),
+    }
+    for name, (attrs, names) in singles.items():
+        one = developments.interior_layer(spark, base, name, attrs).select(
+            "x", "y", *[F.col(a).alias(n) for a, n in zip(attrs, names)])
+        got = combined.filter(F.col(names[0]).isNotNull()).select("x", "y", *names)
+        ok, message = rows_match(got.collect(), one.filter(F.col(names[0]).isNotNull()).collect())
+        assert ok, message
