@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Records that share one run of slots; a run is ordered in one task.
-RUN_RECORDS = 100_000
+RUN_RECORDS = 10_000
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -47,6 +47,6 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float]) -> Dat
     before = sizes.select("shard", "_run", (F.sum("_n").over(Window.partitionBy("shard").orderBy("_run")) - F.col("_n")).alias("_before"))
     placed = records.drop("shard", "slot").select("*", shard, run)
     place = F.row_number().over(Window.partitionBy("shard", "_run").orderBy(key))
-    # One row per run of RUN_RECORDS records.
+    # One row per run of about RUN_RECORDS records.
     return placed.withColumn("_place", place).join(before, ["shard", "_run"]).withColumn(
         "slot", F.col("_before") + F.col("_place") - 1).drop("_run", "_before", "_place")

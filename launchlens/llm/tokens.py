@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -67,15 +68,21 @@ class TextEncoder:
         for k in range(0, len(texts), TEXTS_AT_ONCE):
             some = texts[k:k + TEXTS_AT_ONCE]
             cut = [None if not self._by_word or _SPACES_MEET.search(t) else t.split(" ") for t in some]
-            met = set().union(*(c[1:] for c in cut if c))
-            if len(self._words) + len(met) > self._remembered:
-                self._words.clear()
-            self._learn(list(met - self._words.keys()))
-            heads = iter(self._ids([c[0] if c else t for c, t in zip(cut, some, strict=True)]))
-            known = self._words
+            words = list(chain.from_iterable(islice(c, 1, None) for c in cut if c))
+            known = list(map(self._words.get, words))
+            unknown = [i for i, ids in enumerate(known) if ids is None]
+            if unknown:
+                new = {words[i] for i in unknown}
+                if len(self._words) + len(new) > self._remembered:
+                    self._words.clear()
+                self._learn(list(new))
+                for i in unknown:
+                    known[i] = self._words[words[i]]
+            heads, at = iter(self._ids([c[0] if c else t for c, t in zip(cut, some, strict=True)])), 0
             for c in cut:
-                head = next(heads).tobytes()
-                yield head + b"".join([known[w] for w in c[1:]]) if c else head
+                n = len(c) - 1 if c else 0
+                yield next(heads).tobytes() + b"".join(known[at:at + n])
+                at += n
 
 
 def id_type(vocabulary_size: int) -> str:
