@@ -24,25 +24,32 @@ ROUNDS_AT_ONCE = 4
 #: Cells that one task scales; beyond that they are spread over more tasks.
 CELLS_PER_TASK = 200_000
 
+#: Bytes of text that count as one token.
+BYTES_PER_TOKEN = 4
+
 #: Words that tell a topic, in order of precedence.
 TOPICS = {
-    "law": r"licen[cs]e|copyright|warrant(?:y|ies)|liabilit|court",
-    "computing": r"software|github|function|import |compiler|database|server",
-    "commerce": r"casino|discount|shipping|price|buy now|free bets",
-    "health": r"patient|medical|disease|vaccine|therapy",
-    "science": r"theorem|experiment|hypothesis|molecul|quantum",
+    "law": ("license", "copyright", "liability"),
+    "computing": ("software", "import ", "database"),
+    "commerce": ("casino", "discount", "shipping"),
+    "health": ("patient", "disease", "therapy"),
+    "science": ("theorem", "hypothesis", "quantum"),
 }
 
 
-def word_count(text: str) -> Column:
-    """Tokens of a text for weighting: its runs of visible characters."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")).cast("long")
+def token_weight(text: str) -> Column:
+    """Estimated tokens of a text, from its length in UTF-8."""
+    return F.ceil(F.octet_length(F.coalesce(F.col(text), F.lit(""))) / BYTES_PER_TOKEN).cast("long")
 
 
 def topic_of(text: str) -> Column:
     """The first topic of TOPICS whose words the text holds, else ``general``."""
     lower = F.lower(F.coalesce(F.col(text), F.lit("")))
-    return reduce(lambda rest, t: F.when(lower.rlike(t[1]), t[0]).otherwise(rest), reversed(TOPICS.items()), F.lit("general"))
+
+    def tells(words: tuple[str, ...]) -> Column:
+        return reduce(Column.__or__, [F.contains(lower, F.lit(w)) for w in words])
+
+    return reduce(lambda rest, t: F.when(tells(t[1]), t[0]).otherwise(rest), reversed(TOPICS.items()), F.lit("general"))
 
 
 def tempered_shares(cells: DataFrame, dimension: str, power: float | None = None) -> DataFrame:
@@ -91,11 +98,11 @@ def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None
     ``targets`` is as in :func:`rake`; a dimension without an entry takes its tempered present shares. The
     draw depends on ``doc_id`` and ``seed`` alone, so a repeated run keeps the same documents, and rows of
     one ``doc_id`` with the same probability stay or go together. Null sources and languages count as one value, the
-    empty text. Texts without a word have no tokens to weigh and follow their cell. Columns of the four
+    empty text. Empty texts have no tokens to weigh and follow their cell. Columns of the four
     names are replaced.
     """
     named = {name: F.coalesce(F.col(name), F.lit("")) for name in DIMENSIONS if name != "topic"} | {"topic": topic_of("text")}
-    counted = documents.withColumns({"n_tokens": word_count("text"), "topic": named["topic"]})
+    counted = documents.withColumns({"n_tokens": token_weight("text"), "topic": named["topic"]})
     # A cell of blank texts alone still needs a weight.
     cells = counted.groupBy(*[(named[d] if d != "topic" else F.col(d)).alias(d) for d in DIMENSIONS]).agg(
         F.greatest(F.sum("n_tokens"), F.lit(1)).alias("tokens"))

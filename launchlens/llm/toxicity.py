@@ -28,6 +28,9 @@ SHORTEST_STEM, LONGEST_STEM = 3, 12
 FUZZY_LETTERS = 5
 #: Chance, over all candidates, that one enters the lexicon without being tied to toxicity.
 FALSE_ENTRIES = 0.01
+#: Toxic share of the training documents that use an entry, at least, and share of the toxic ones that do.
+#: The second keeps out words that only copies of a few documents share.
+LEAST_TOXIC, LEAST_USE = 0.95, 0.015
 #: Words on either side of a match that tell its context.
 CONTEXT_WORDS = 6
 #: What a quoted term counts for, next to one used in earnest.
@@ -171,7 +174,7 @@ def select_entries(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -
     """Terms tied to toxicity: the shortest of each family, made longer as far as its uses agree.
 
     ``counts`` has the toxic and the clean documents of each term. A term enters if so uneven a count would
-    come up by chance in fewer than FALSE_ENTRIES of such lists.
+    come up by chance in fewer than FALSE_ENTRIES of such lists, and if it passes LEAST_TOXIC and LEAST_USE.
     """
     if not toxic or not clean:
         return []
@@ -179,7 +182,7 @@ def select_entries(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -
 
     def surprise(t: int, c: int) -> float:
         p, n = t / (t + c), t + c
-        if p <= max(base, 0.8):
+        if p < LEAST_TOXIC or t < LEAST_USE * toxic:
             return 0.0
         return n * (p * math.log(p / base) + ((1 - p) * math.log((1 - p) / (1 - base)) if p < 1 else 0.0))
 
@@ -200,10 +203,10 @@ def select_entries(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -
 def learn_scorer(labelled: DataFrame) -> Model:
     """Entries, evidence and priors (log odds of toxicity, over all texts and without a match) for :class:`Scorer` from ``text`` and ``toxic`` (0 or 1).
 
-    Rows with a null in either are ignored. The caller bounds the number of rows; see :func:`draw`.
+    Rows with a null in either are ignored, equal texts count once. The caller bounds the number of rows; see :func:`draw`.
     """
     ship_package(labelled.sparkSession)
-    rows, _ = saved(labelled.filter("text is not null and toxic is not null").select("text", F.col("toxic").cast("int")), "toxicity-training")
+    rows, _ = saved(labelled.filter("text is not null and toxic is not null").select("text", F.col("toxic").cast("int")).distinct(), "toxicity-training")
     sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
@@ -233,9 +236,13 @@ def learn_scorer(labelled: DataFrame) -> Model:
     hits = rows.mapInArrow(count_hits, "entry long, edits long, toxic long, n long").groupBy("entry", "edits", "toxic").agg(F.sum("n").alias("n")).collect()
     seen = {(r.entry, r.edits, r.toxic): r.n for r in hits}
 
-    def evidence(entry: int, edits: int) -> float:
+    def evidence(entry: int, edits: int, unseen: float = 0.0) -> float:
         t, c = seen.get((entry, edits, 1), 0), seen.get((entry, edits, 0), 0)
-        return math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1)) if t + c else 0.0
+        if not t + c:
+            return unseen
+        # Matches that clean texts share count for nothing, or many of them would add up.
+        found = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
+        return found if t > 4 * c else 0.0
 
     def odds(t: int, c: int) -> float:
         return math.log((t + 0.5) / (c + 0.5))
@@ -243,7 +250,7 @@ def learn_scorer(labelled: DataFrame) -> Model:
     prior = odds(toxic, clean), min(odds(toxic, clean), odds(seen.get((-1, 0, 1), 0), seen.get((-1, 0, 0), 0)))
     exact = [evidence(e, 0) for e in range(len(entries))]
     # A misspelling never says more than the term itself, and half as much where training had none.
-    return entries, [(x, min(x, evidence(e, 1) or x / 2)) for e, x in enumerate(exact)], prior
+    return entries, [(x, min(x, evidence(e, 1, x / 2))) for e, x in enumerate(exact)], prior
 
 
 def draw(labels: DataFrame, key: str, most: int = TRAINING_DOCUMENTS) -> DataFrame:
