@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MAX_RATIO = 0.1
 #: Pages that must hold a line before it can be boilerplate, so that small sites keep their texts.
 MIN_PAGES = 5
+#: Tasks that one host's pages are spread over when they meet its boilerplate.
+HOST_PARTS = 64
 
 _UNSEEN = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
 _BREAKS = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|td|th|table|nav|article|section|header|footer|main|aside|blockquote|pre|title)\b[^>]*>"
@@ -43,8 +45,9 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
     seen = rows.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     common = seen.filter(F.col("n") >= min_pages).join(totals, "host").filter(F.col("n") > max_ratio * F.col("_pages"))
     known = common.groupBy("host").agg(F.collect_list("line").alias("_common"))
-    joined = rows.join(known, "host", "left")
+    known = known.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = rows.withColumn("_part", F.pmod(F.hash("lines"), F.lit(HOST_PARTS))).join(known, ["host", "_part"], "left")
     kept = F.when(F.col("_common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains(F.col("_common"), F.xxhash64(x))))
     cleaned = joined.withColumn("_kept", kept).withColumn("dropped", F.size("lines") - F.size("_kept"))
-    return cleaned.withColumn("lines", F.col("_kept")).drop("_common", "_kept")
+    return cleaned.withColumn("lines", F.col("_kept")).drop("_common", "_kept", "_part")
