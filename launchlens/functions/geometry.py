@@ -79,18 +79,19 @@ def bbox(geometry: Column) -> Column:
                     F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"))
 
 
-# Coordinates beyond this magnitude (a million kilometres) are not positions on a map; such points, and
-# NaN or infinite ones, take part in no spatial join, so grid cell numbers always fit in a long.
-MAX_COORDINATE = 1e12
+# Cell numbers stay within this, so that the numbers of neighbouring cells fit in a long as well. Farther
+# points share the outermost cells, which costs comparisons but changes no result.
+OUTERMOST_CELL = 4e18
 
 
 def finite_point(px: Column, py: Column) -> Column:
-    """True for a point whose coordinates are real numbers of map-like magnitude."""
-    return ((F.abs(px) <= F.lit(MAX_COORDINATE)) & (F.abs(py) <= F.lit(MAX_COORDINATE)))
+    """True for a point whose coordinates are real numbers, neither NaN nor infinite."""
+    return (F.abs(px) < F.lit(float("inf"))) & (F.abs(py) < F.lit(float("inf")))
 
 
 def cell_index(v: Column, cell_size: float) -> Column:
-    return F.floor(v / F.lit(float(cell_size))).cast("long")
+    cell = v / F.lit(float(cell_size))
+    return F.floor(F.greatest(F.least(cell, F.lit(OUTERMOST_CELL)), F.lit(-OUTERMOST_CELL))).cast("long")
 
 
 def bbox_cells(box: Column, cell_size: float) -> Column:
@@ -138,24 +139,41 @@ def neighbour_cells(px: Column, py: Column, cell_size: float) -> Column:
         offsets, lambda dy: F.struct((cx + dx).alias("cx"), (cy + dy).alias("cy")))))
 
 
+def _orient(p1x: Column, p1y: Column, p2x: Column, p2y: Column, qx: Column, qy: Column) -> Column:
+    return F.signum((p2x - p1x) * (qy - p1y) - (p2y - p1y) * (qx - p1x))
+
+
+def _proper(a: Column, b: Column) -> Column:
+    """Each segment has its ends on either side of the other."""
+    return ((_orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
+             * _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"]) < 0)
+            & (_orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
+               * _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"]) < 0))
+
+
+def _holds(e: Column, qx: Column, qy: Column) -> Column:
+    """The point lies on the segment, ends included."""
+    return ((_orient(e["x1"], e["y1"], e["x2"], e["y2"], qx, qy) == 0)
+            & (qx >= F.least(e["x1"], e["x2"])) & (qx <= F.greatest(e["x1"], e["x2"]))
+            & (qy >= F.least(e["y1"], e["y2"])) & (qy <= F.greatest(e["y1"], e["y2"])))
+
+
 def segments_intersect(a: Column, b: Column) -> Column:
     """Closed segments a and b (edge structs) share at least one point."""
-    def orient(p1x, p1y, p2x, p2y, qx, qy):
-        return F.signum((p2x - p1x) * (qy - p1y) - (p2y - p1y) * (qx - p1x))
-
-    def within(p1x, p1y, p2x, p2y, qx, qy):
-        return ((qx >= F.least(p1x, p2x)) & (qx <= F.greatest(p1x, p2x))
-                & (qy >= F.least(p1y, p2y)) & (qy <= F.greatest(p1y, p2y)))
-
-    ax1, ay1, ax2, ay2 = a["x1"], a["y1"], a["x2"], a["y2"]
-    bx1, by1, bx2, by2 = b["x1"], b["y1"], b["x2"], b["y2"]
-    o1 = orient(ax1, ay1, ax2, ay2, bx1, by1)
-    o2 = orient(ax1, ay1, ax2, ay2, bx2, by2)
-    o3 = orient(bx1, by1, bx2, by2, ax1, ay1)
-    o4 = orient(bx1, by1, bx2, by2, ax2, ay2)
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    touching = (((o1 == 0) & within(ax1, ay1, ax2, ay2, bx1, by1))
-                | ((o2 == 0) & within(ax1, ay1, ax2, ay2, bx2, by2))
-                | ((o3 == 0) & within(bx1, by1, bx2, by2, ax1, ay1))
-                | ((o4 == 0) & within(bx1, by1, bx2, by2, ax2, ay2)))
-    return proper | touching
+    return (_proper(a, b) | _holds(a, b["x1"], b["y1"]) | _holds(a, b["x2"], b["y2"])
+            | _holds(b, a["x1"], a["y1"]) | _holds(b, a["x2"], a["y2"]))
+
+
+def rings_cross(a: Column, b: Column) -> Column:
+    """The rings of edges a and b pass through each other here; touching is no crossing.
+
+    The edges cross properly, or the ring of one has a corner on the other edge and leaves it on the side
+    it did not come from. Edges carry the corner before them as ``x0``, ``y0``.
+    """
+    def through(e: Column, f: Column) -> Column:
+        at_end = (((f["x1"] == e["x1"]) & (f["y1"] == e["y1"])) | ((f["x1"] == e["x2"]) & (f["y1"] == e["y2"])))
+        sides = (_orient(e["x1"], e["y1"], e["x2"], e["y2"], f["x0"], f["y0"])
+                 * _orient(e["x1"], e["y1"], e["x2"], e["y2"], f["x2"], f["y2"]))
+        return _holds(e, f["x1"], f["y1"]) & ~at_end & (sides < 0)
+
+    return _proper(a, b) | through(a, b) | through(b, a)

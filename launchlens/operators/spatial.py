@@ -125,17 +125,17 @@ def first_match(points: DataFrame, index: PolygonIndex, predicate: str = "interi
 
 
 def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL,
-            max_levels: int = 24, growth: int = 4) -> DataFrame:
+            near_levels: int = 6, growth: int = 4) -> DataFrame:
     """(x, y, feature_id, distance) of the nearest polygon, ties to the lowest feature_id, no distance limit.
 
     Points inside or on a polygon are settled first with distance 0. The rest search the 3x3 block of
     cells around them; a best distance of at most one cell width is final, because any closer polygon
     would have to touch the block. Unsettled points retry with cells ``growth`` times as wide; they are
-    few (farther than a cell from every polygon), so a fast growth saves rounds at little cost. Each
-    round writes one checkpoint holding every point it searched, settled or not, and only unsettled
-    points go on. After ``max_levels`` rounds the block spans any real extent; a point still unsettled
-    then, and a point without a usable position (NaN, infinite or absurdly large coordinates), is
-    returned with NULL polygon and distance rather than left out.
+    few (farther than a cell from every polygon), so a fast growth saves rounds at little cost. After
+    ``near_levels`` rounds one more settles all that is left, with cells so wide that the block holds every
+    polygon. Each round writes one checkpoint holding every point it searched, settled or not, and only
+    unsettled points go on. Points with a NaN or infinite coordinate are returned with NULL polygon and
+    distance rather than left out.
     """
     pts = points.select("x", "y")
     if index.is_empty():
@@ -160,8 +160,9 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
                                                     F.lit(None).cast("double").alias("distance"))]
     pending = first.filter(F.col("feature_id").isNull() & F.col("_usable")).select("x", "y")
     level = 0
-    while level < max_levels and not pending.isEmpty():
-        size = cell_size * (growth ** level)
+    while not pending.isEmpty():
+        last = level == near_levels
+        size = _reach(pending, index) if last else cell_size * (growth ** level)
         block = pending.select("x", "y", F.explode(G.neighbour_cells(F.col("x"), F.col("y"), size)).alias("c"))
         pairs = (block.select("x", "y", "c.cx", "c.cy").join(cells_at(size), ["cx", "cy"])
                  .select("x", "y", "feature_id").distinct())
@@ -173,26 +174,32 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
         best = dist.groupBy("x", "y").agg(F.min("b").alias("b"))
         searched = checkpoint(pending.join(best, ["x", "y"], "left").select(
             "x", "y", F.col("b.f").alias("feature_id"), F.col("b.d").alias("distance"),
-            F.coalesce(F.col("b.d") <= size, F.lit(False)).alias("_settled")))
+            (F.lit(last) | F.coalesce(F.col("b.d") <= size, F.lit(False))).alias("_settled")))
         found.append(searched.filter(F.col("_settled")).drop("_settled"))
         pending = searched.filter(~F.col("_settled")).select("x", "y")
         level += 1
-    found.append(pending.select("x", "y", F.lit(None).cast("long").alias("feature_id"),
-                                F.lit(None).cast("double").alias("distance")))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _reach(points: DataFrame, index: PolygonIndex) -> float:
+    """A cell width at which every polygon lies in the 3x3 block around each of the points."""
+    def farthest(df: DataFrame, *columns: str) -> float:
+        return df.agg(F.max(F.greatest(*[F.abs(c) for c in columns]))).first()[0] or 0.0
+
+    return 2 * (farthest(points, "x", "y") + farthest(index.boxes, "box.minx", "box.miny", "box.maxx", "box.maxy")) + 1
+
+
 def ring_checks(layer: DataFrame, id_col: str = "feature_id", geometry: str = "geometry",
                 cell_size: float = 100.0) -> DataFrame:
     """Validity of every polygon: (feature_id, not_closed, too_few_points, self_crossing).
 
     A ring is closed when its last point equals its first, and needs at least 4 points. Crossings are
-    found by listing each ring edge in the grid cells it passes through and joining edges of one
-    polygon part that share a cell: two non-adjacent edges of a ring, or edges of two different rings,
-    must not touch. Points are compared exactly.
+    found by listing each ring edge in the grid cells it passes through and joining edges of one polygon
+    that share a cell: two non-adjacent edges of a ring must not touch, and two rings, of one part or of
+    different ones, must not pass through each other. Points are compared exactly.
     """
     rings = (layer.select(F.col(id_col).alias("feature_id"), F.posexplode_outer(geometry).alias("part", "rings"))
              .select("feature_id", "part", F.posexplode_outer("rings").alias("ring", "pts")))
@@ -217,19 +224,22 @@ def ring_checks(layer: DataFrame, id_col: str = "feature_id", geometry: str = "g
         F.posexplode(F.transform(F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0))),
                                  lambda i: F.struct(F.col("pts")[i]["x"].alias("x1"), F.col("pts")[i]["y"].alias("y1"),
                                                     F.col("pts")[i + 1]["x"].alias("x2"),
-                                                    F.col("pts")[i + 1]["y"].alias("y2")))).alias("i", "e"),
+                                                    F.col("pts")[i + 1]["y"].alias("y2"),
+                                                    F.col("pts")[(i + m - 1) % m]["x"].alias("x0"),
+                                                    F.col("pts")[(i + m - 1) % m]["y"].alias("y0")))).alias("i", "e"),
     ).filter(F.col("m") >= 1)
     celled = checkpoint(edges.select("*", F.explode(G.segment_cells(F.col("e"), cell_size)).alias("c"))
                         .select("feature_id", "part", "ring", "m", "i", "e", "c.cx", "c.cy"))
     a = celled.alias("a")
     b = celled.alias("b")
-    same_ring = F.col("a.ring") == F.col("b.ring")
+    same_ring = (F.col("a.part") == F.col("b.part")) & (F.col("a.ring") == F.col("b.ring"))
     gap = F.col("b.i") - F.col("a.i")
     adjacent = same_ring & ((gap == 1) | ((F.col("a.i") == 0) & (F.col("b.i") == F.col("a.m") - 1)))
-    ordered = (F.col("a.ring") < F.col("b.ring")) | (same_ring & (F.col("a.i") < F.col("b.i")))
-    pairs = a.join(b, (F.col("a.feature_id") == F.col("b.feature_id")) & (F.col("a.part") == F.col("b.part"))
+    ordered = F.struct("a.part", "a.ring", "a.i") < F.struct("b.part", "b.ring", "b.i")
+    pairs = a.join(b, (F.col("a.feature_id") == F.col("b.feature_id"))
                    & (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy")) & ordered & ~adjacent)
-    crossing = (pairs.filter(G.segments_intersect(F.col("a.e"), F.col("b.e")))
+    wrong = F.when(same_ring, G.segments_intersect(F.col("a.e"), F.col("b.e"))).otherwise(G.rings_cross(F.col("a.e"), F.col("b.e")))
+    crossing = (pairs.filter(wrong)
                 .select(F.col("a.feature_id").alias("feature_id")).distinct()
                 .withColumn("self_crossing", F.lit(True)))
     ids = layer.select(F.col(id_col).alias("feature_id"))

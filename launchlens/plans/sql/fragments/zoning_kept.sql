@@ -8,12 +8,19 @@ zoning_ring_flags AS (
 ),
 zoning_seg AS (
     SELECT feature_id, part, ring, k, len(pts) - 1 AS m,
-           pts[k].x AS ax1, pts[k].y AS ay1, pts[k + 1].x AS ax2, pts[k + 1].y AS ay2
+           pts[k].x AS ax1, pts[k].y AS ay1, pts[k + 1].x AS ax2, pts[k + 1].y AS ay2,
+           pts[CASE WHEN k = 1 THEN len(pts) - 1 ELSE k - 1 END].x AS ax0,
+           pts[CASE WHEN k = 1 THEN len(pts) - 1 ELSE k - 1 END].y AS ay0
     FROM poly_rings, range(1, len(pts)) t(k) WHERE layer = 'zoning'
 ),
 zoning_crossing AS (
     SELECT DISTINCT feature_id FROM (
-        SELECT a.feature_id,
+        SELECT a.feature_id, a.part = b.part AND a.ring = b.ring AS same_ring,
+               -- The ring of one edge has a corner inside the other edge and leaves on the other side.
+               sign((a.ax2 - a.ax1) * (b.ay0 - a.ay1) - (a.ay2 - a.ay1) * (b.ax0 - a.ax1)) AS before_b,
+               sign((b.ax2 - b.ax1) * (a.ay0 - b.ay1) - (b.ay2 - b.ay1) * (a.ax0 - b.ax1)) AS before_a,
+               (b.ax1, b.ay1) NOT IN ((a.ax1, a.ay1), (a.ax2, a.ay2)) AS b1_off_ends,
+               (a.ax1, a.ay1) NOT IN ((b.ax1, b.ay1), (b.ax2, b.ay2)) AS a1_off_ends,
                sign((a.ax2 - a.ax1) * (b.ay1 - a.ay1) - (a.ay2 - a.ay1) * (b.ax1 - a.ax1)) AS o1,
                sign((a.ax2 - a.ax1) * (b.ay2 - a.ay1) - (a.ay2 - a.ay1) * (b.ax2 - a.ax1)) AS o2,
                sign((b.ax2 - b.ax1) * (a.ay1 - b.ay1) - (b.ay2 - b.ay1) * (a.ax1 - b.ax1)) AS o3,
@@ -27,12 +34,13 @@ zoning_crossing AS (
                a.ax2 BETWEEN least(b.ax1, b.ax2) AND greatest(b.ax1, b.ax2)
                  AND a.ay2 BETWEEN least(b.ay1, b.ay2) AND greatest(b.ay1, b.ay2) AS a2_on_b
         FROM zoning_seg a JOIN zoning_seg b
-          ON a.feature_id = b.feature_id AND a.part = b.part
-         AND (a.ring < b.ring OR (a.ring = b.ring AND a.k < b.k))
-         AND NOT (a.ring = b.ring AND (b.k - a.k = 1 OR (a.k = 1 AND b.k = a.m)))
+          ON a.feature_id = b.feature_id AND (a.part, a.ring, a.k) < (b.part, b.ring, b.k)
+         AND NOT (a.part = b.part AND a.ring = b.ring AND (b.k - a.k = 1 OR (a.k = 1 AND b.k = a.m)))
     )
     WHERE (o1 * o2 < 0 AND o3 * o4 < 0)
-       OR (o1 = 0 AND b1_on_a) OR (o2 = 0 AND b2_on_a) OR (o3 = 0 AND a1_on_b) OR (o4 = 0 AND a2_on_b)
+       OR (same_ring AND ((o1 = 0 AND b1_on_a) OR (o2 = 0 AND b2_on_a) OR (o3 = 0 AND a1_on_b) OR (o4 = 0 AND a2_on_b)))
+       OR (NOT same_ring AND ((o1 = 0 AND b1_on_a AND b1_off_ends AND before_b * o2 < 0)
+                              OR (o3 = 0 AND a1_on_b AND a1_off_ends AND before_a * o4 < 0)))
 ),
 zoning_validity AS (
     SELECT z.feature_id,

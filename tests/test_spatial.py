@@ -140,6 +140,25 @@ def test_ring_checks(spark):
                    5: (True, None, True)}
 
 
+def test_rings_of_different_parts(spark):
+    def square(x, y, side):
+        return [(x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y)]
+    crossing = [[square(0.0, 0.0, 4.0)], [square(3.0, 3.0, 4.0)]]
+    touching_hole = [[square(0.0, 0.0, 4.0), [(0.0, 2.0), (2.0, 1.0), (2.0, 3.0), (0.0, 2.0)]]]
+    # The second part enters and leaves the first one at its own corners.
+    through_corners = [[square(0.0, 0.0, 4.0)], [[(4.0, 1.0), (6.0, 0.0), (6.0, 4.0), (4.0, 3.0), (2.0, 2.0), (4.0, 1.0)]]]
+    neighbours = [[square(0.0, 0.0, 4.0)], [square(4.0, 4.0, 2.0)]]
+    df = layer(spark, [(1, crossing), (2, touching_hole), (3, through_corners), (4, neighbours)])
+    assert {r.feature_id: r.self_crossing for r in spatial.ring_checks(df).collect()} == {1: True, 2: False, 3: True, 4: False}
+
+
+def test_nearest_has_no_distance_limit(spark):
+    index = spatial.polygon_table(layer(spark, [(5, SQUARE_WITH_HOLE), (6, CONCAVE)]))
+    far = [(1e6 + 30.0, 0.0), (-1e15, 5.0), (5.0, -1e13)]
+    got = {(r.x, r.y): (r.feature_id, r.distance) for r in spatial.nearest(points(spark, far), index, 0.5).collect()}
+    assert got == {far[0]: (6, 1e6), far[1]: (5, 1e15), far[2]: (5, 1e13)}
+
+
 def _orient(ax, ay, bx, by, cx, cy):
     v = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
     return (v > 0) - (v < 0)
@@ -184,12 +203,12 @@ def test_self_crossing_equals_brute_force(spark, cell):
 def test_points_without_usable_position_are_kept_with_nulls(spark):
     square = [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]]]
     index = spatial.polygon_table(layer(spark, [(5, square)]))
-    # Made-up broken coordinates: infinite, NaN and far beyond any map.
-    odd = [(float("inf"), 0.5), (float("nan"), 1.0), (1e300, 0.5)]
+    # Made-up broken coordinates.
+    odd = [(float("inf"), 0.5), (float("nan"), 1.0), (2.0, float("-inf"))]
     df = points(spark, [(2.0, 0.5), *odd])
     near = {(r.x, r.y): (r.feature_id, r.distance) for r in spatial.nearest(df, index, 0.5).collect()}
     assert len(near) == 4 and near[(2.0, 0.5)] == (5, 1.0)
-    assert [near[p] for p in [(float("inf"), 0.5), (1e300, 0.5)]] == [(None, None), (None, None)]
+    assert [near[p] for p in [(float("inf"), 0.5), (2.0, float("-inf"))]] == [(None, None), (None, None)]
     assert spatial.matches(df, index, "intersects", 0.5).count() == 0
     groups = near_point_groups(df, 0.01).collect()
     assert len(groups) == 4 and all(r.group_size == 1 for r in groups)
