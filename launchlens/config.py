@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import threading
 import uuid
@@ -66,19 +65,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The configured shared folder itself, which is the same in every session.
+
+    Spark keeps its own checkpoints in a folder below it that each session names anew.
+    """
+    own = ensure_checkpoint_dir(spark).rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or own.rsplit("/", 1)[0]).rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder, unique to this process run."""
-    root = ensure_checkpoint_dir(spark)
-    return "/".join([root.rstrip("/"), "launchlens-" + _RUN_ID, *parts])
+    """A path under the shared folder, unique to this process run."""
+    return "/".join([shared_folder(spark), "launchlens-" + _RUN_ID, *parts])
 
 
-def input_signature(path: str) -> str:
-    """A cheap fingerprint of an input location so memoised stages notice replaced files."""
-    try:
-        st = os.stat(path)
-        return f"{path}:{st.st_mtime_ns}:{st.st_size}"
-    except OSError:
+def input_signature(spark: SparkSession, path: str) -> str:
+    """A cheap fingerprint of an input table (names, sizes and times of its files), so that prepared stages
+    notice replaced files in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target)
+    if not files:
         return path
+    if files[0].isDirectory():
+        files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    found = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files)
+    return f"{path}:{hashlib.sha1(repr(found).encode()).hexdigest()}"
 
 
 def memoised(spark: SparkSession, key: tuple, build, partition_by: list[str] | None = None) -> DataFrame:

@@ -125,7 +125,7 @@ def development_measures(spark: SparkSession, base_dir: str) -> DataFrame:
             "fx_area_terreno": bands.band(F.col("area_terreno"), bands.LAND_AREA_BANDS),
             "fx_cota_parte": bands.band(F.col("cota_parte"), bands.LAND_SHARE_BANDS),
         })
-    key = ("development_measures", signature(base_dir, "launch_records", "price_index"))
+    key = ("development_measures", signature(spark, base_dir, "launch_records", "price_index"))
     return memoised(spark, key, build)
 
 
@@ -170,7 +170,7 @@ def layer_relations(spark: SparkSession, base_dir: str) -> DataFrame:
         rel = spatial.relations(location_points(spark, base_dir), index)
         return rel.select("x", "y", F.col("feature_id.layer").alias("layer"),
                           F.col("feature_id.feature_id").alias("feature_id"), "inside", "on_boundary")
-    key = ("layer_relations", signature(base_dir, "launch_records", *AREA_LAYERS))
+    key = ("layer_relations", signature(spark, base_dir, "launch_records", *AREA_LAYERS))
     return memoised(spark, key, build)
 
 
@@ -240,7 +240,7 @@ def corridor_distance_of_developments(spark: SparkSession, base_dir: str) -> Dat
         attrs = broadcast_if_small(rename_corridor_columns(spark, base_dir))
         return (dev.join(near, ["x", "y"], "left").join(attrs, "feature_id", "left")
                 .select("id_empreendimento", "feature_id", "id_Eixo", "NomeTransp", "distance"))
-    key = ("corridor_distance", signature(base_dir, "launch_records", "price_index", "transit_corridors",
+    key = ("corridor_distance", signature(spark, base_dir, "launch_records", "price_index", "transit_corridors",
                                           "corridor_labels"))
     return memoised(spark, key, build)
 
@@ -281,7 +281,7 @@ def development_layers(spark: SparkSession, base_dir: str) -> DataFrame:
         for part in (corridors, zones, areas):
             out = out.join(part, ["x", "y"], "left")
         return out.select("id_empreendimento", "x", "y", *LAYER_COLUMNS)
-    return memoised(spark, ("development_layers", signature(base_dir, *ALL_INPUTS)), build)
+    return memoised(spark, ("development_layers", signature(spark, base_dir, *ALL_INPUTS)), build)
 
 
 def development_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,7 +294,7 @@ def development_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         layers = development_layers(spark, base_dir).drop("x", "y")
         rows = development_measures(spark, base_dir).join(layers, "id_empreendimento")
         return rows.withColumns({"geometry": F.struct("x", "y"), "ano": F.col("ano").cast("int")})
-    return memoised(spark, ("development_rows", signature(base_dir, *ALL_INPUTS)), build, partition_by=["ano"])
+    return memoised(spark, ("development_rows", signature(spark, base_dir, *ALL_INPUTS)), build, partition_by=["ano"])
 
 
 # ---- per-development jobs ---------------------------------------------------------------------------

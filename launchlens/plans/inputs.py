@@ -17,11 +17,11 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def signature(base_dir: str, *names: str) -> tuple:
-    return tuple(input_signature(table_path(base_dir, n)) for n in names)
+def signature(spark: SparkSession, base_dir: str, *names: str) -> tuple:
+    return tuple(input_signature(spark, table_path(base_dir, n)) for n in names)
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current launch rows (latest delivery per id, exact repeats once)."""
-    return memoised(spark, ("current", signature(base_dir, "launch_records")),
+    return memoised(spark, ("current", signature(spark, base_dir, "launch_records")),
                     lambda: current_launches(table(spark, base_dir, "launch_records")))

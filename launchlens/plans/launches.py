@@ -48,7 +48,7 @@ def build_locations(rows: DataFrame) -> DataFrame:
 
 
 def locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return memoised(spark, ("locations", signature(base_dir, "launch_records")),
+    return memoised(spark, ("locations", signature(spark, base_dir, "launch_records")),
                     lambda: build_locations(current(spark, base_dir)))
 
 
@@ -115,7 +115,7 @@ def nearest_zones(spark: SparkSession, base_dir: str) -> DataFrame:
         near = spatial.nearest(location_points(spark, base_dir), polys)
         attrs = broadcast_if_small(zoning.select("feature_id", *ZONE_COLUMNS))
         return near.join(attrs, "feature_id", "left")
-    key = ("nearest_zone", signature(base_dir, "launch_records", "zoning_areas", "zone_classes"))
+    key = ("nearest_zone", signature(spark, base_dir, "launch_records", "zoning_areas", "zone_classes"))
     return memoised(spark, key, build)
 
 
@@ -131,7 +131,7 @@ def location_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
         locs = locations(spark, base_dir)
         zones = nearest_zones(spark, base_dir).select("x", "y", *ZONE_COLUMNS)
         return locs.join(zones, ["x", "y"], "left")
-    key = ("location_attributes", signature(base_dir, "launch_records", "zoning_areas", "zone_classes"))
+    key = ("location_attributes", signature(spark, base_dir, "launch_records", "zoning_areas", "zone_classes"))
     return memoised(spark, key, build)
 
 
@@ -151,7 +151,7 @@ def launch_table(spark: SparkSession, base_dir: str) -> DataFrame:
         small = attrs.select("x", "y", "id_empreendimento", "endereco_duplicado", *ZONE_COLUMNS)
         joined = salted_join(rows, small, ["x", "y"], hot, "id", how="left")
         return joined.withColumn("endereco", F.upper(F.col("endereco_raw"))).drop("endereco_raw")
-    key = ("launches", signature(base_dir, "launch_records", "price_index", "zoning_areas", "zone_classes"))
+    key = ("launches", signature(spark, base_dir, "launch_records", "price_index", "zoning_areas", "zone_classes"))
     return memoised(spark, key, build, partition_by=["ano"])
 
 

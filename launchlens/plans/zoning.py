@@ -53,7 +53,7 @@ def zoning_kept(spark: SparkSession, base_dir: str) -> DataFrame:
         valid = zoning_validity(zoning).filter(F.col("valid") & ~F.col("null_zone")).select("feature_id")
         kept = zoning.join(valid, "feature_id", "left_semi")
         return classify_zones(kept, table(spark, base_dir, "zone_classes"))
-    return memoised(spark, ("zoning", signature(base_dir, "zoning_areas", "zone_classes")), build)
+    return memoised(spark, ("zoning", signature(spark, base_dir, "zoning_areas", "zone_classes")), build)
 
 
 ZONE_COLUMNS = ["zoneamento_ajust", "zoneamento_grupo", "solo_uso", "ca_maximo"]

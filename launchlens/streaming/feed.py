@@ -29,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import ensure_checkpoint_dir
+from ..config import shared_folder
 from ..functions.nulls import nan_to_null, strict_sum
 from ..sources.readers import check_schema, table_path
 from ..sources.schemas import LAUNCH_RECORDS
@@ -42,7 +42,7 @@ ROW_COLUMNS = [c for c in LAUNCH_RECORDS.names if c not in ("id", "received_at")
 def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
     """A stable folder per job and input, so a rerun resumes from the same checkpoint."""
     digest = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/launchlens-stream-{name}-{digest}"
+    return f"{shared_folder(spark)}/launchlens-stream-{name}-{digest}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -135,6 +135,11 @@ def merge_buckets(spark: SparkSession, table: str, upserts: DataFrame, deleted_k
     fs.delete(jpath, True)
 
 
+def merge_schema(rows: DataFrame) -> DataFrame:
+    """An empty table as :func:`merge_buckets` would write it for ``rows``."""
+    return rows.limit(0).withColumn("_marker", F.lit(False))
+
+
 def _live(df: DataFrame) -> DataFrame:
     return df.filter(~F.col("_marker")).drop("_marker")
 
@@ -221,6 +226,9 @@ def stream_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- per-location totals ---------------------------------------------------------------------------
 
+LOCATION_SCHEMA = "x double, y double, n_rows long, n_unidades long, vagas double, last_received timestamp"
+
+
 def _location_sink(df: DataFrame, batch_id: int, root: str) -> None:
     spark = df.sparkSession
     ids_table = f"{root}/ids"
@@ -245,7 +253,10 @@ def _location_sink(df: DataFrame, batch_id: int, root: str) -> None:
     touched = touched.distinct().persist()
     merge_buckets(spark, rows_table, new_rows, v.select("id"), "id", touched, batch_id)
     touched_ids = sorted(r["bucket"] for r in touched.collect() if r["bucket"] is not None)
-    rows = _live(spark.read.parquet(rows_table)).filter(F.col("bucket").isin(touched_ids))
+    rows = _read_or_none(spark, rows_table)
+    if rows is None:  # no located residential launch so far
+        rows = merge_schema(new_rows)
+    rows = _live(rows).filter(F.col("bucket").isin(touched_ids))
     totals = rows.groupBy("bucket", "x", "y").agg(
         F.count(F.lit(1)).alias("n_rows"),
         strict_sum(F.col("w")).alias("n_unidades"),
@@ -260,5 +271,7 @@ def _location_sink(df: DataFrame, batch_id: int, root: str) -> None:
 def upsert_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-location residential totals, merged in place as new and corrected rows stream in."""
     root = _run(spark, base_dir, "locations", _location_sink)
-    table = _live(spark.read.parquet(f"{root}/location_totals"))
-    return table.select("x", "y", "n_rows", "n_unidades", "vagas", "last_received")
+    table = _read_or_none(spark, f"{root}/location_totals")
+    if table is None:
+        return spark.createDataFrame([], LOCATION_SCHEMA)
+    return _live(table).select("x", "y", "n_rows", "n_unidades", "vagas", "last_received")

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
-from launchlens.plans import developments, launches, prepare, reports
+from launchlens.config import input_signature
+from launchlens.plans import developments, launches, prepare, quality, reports
 from launchlens.sources.exports import short_names
 from launchlens.sources.readers import SchemaMismatch, read_table
+from launchlens.sources.schemas import SCHEMAS
 
 
 def test_preparation_resumes_without_duplicates(spark, data_root, tmp_path):
@@ -26,6 +28,25 @@ def test_preparation_resumes_without_duplicates(spark, data_root, tmp_path):
     assert len({c.lower() for c in export_cols}) == 40
 
 
+def test_changed_inputs_are_prepared_anew(spark, tmp_path):
+    out, table = str(tmp_path / "out"), str(tmp_path / "t.parquet")
+    spark.range(3).write.parquet(table)
+    first = input_signature(spark, table)
+    prepare._mark(spark, out, "zoning", 3, first)
+    assert prepare._done(spark, out, "zoning", input_signature(spark, table)) == 3
+    spark.range(4).write.mode("overwrite").parquet(table)
+    assert prepare._done(spark, out, "zoning", input_signature(spark, table)) is None
+
+
+def test_empty_layers_have_a_row_in_the_profile(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    for name in SCHEMAS:
+        source = spark.read.parquet(f"{base}/{name}.parquet")
+        (source.limit(0) if name in ("price_index", "macro_areas") else source).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r.table_name: r.rows for r in quality.load_map_layers(spark, str(tmp_path)).collect()}
+    assert got["price_index"] == got["macro_areas"] == 0 and got["zoning_areas"] > 0
+
+
 def test_short_names_stay_unique():
     names = ["n_unidades", "n_unidades_menos_35m2", "n_unidades_media", "area_util", "area_util_dp"]
     short = short_names(names)

@@ -90,3 +90,18 @@ def test_monthly_and_location_totals_follow_corrections(spark, tmp_path):
     got = feed.upsert_location_totals(spark, folder)
     assert as_set(got) == as_set(totals)
     assert (7.0, 2.0) in {(r.x, r.y) for r in got.collect()}
+
+
+def test_location_totals_without_residential_launches(spark, tmp_path):
+    folder = str(tmp_path / "commercial")
+    write_feed(spark, folder, [[row(1, 0, origem="COMERCIAL"), row(2, 0, x=None)]])
+    assert feed.upsert_location_totals(spark, folder).count() == 0
+    write_feed(spark, folder, [[row(3, 1, units=4)]])
+    assert [(r.x, r.y, r.n_unidades) for r in feed.upsert_location_totals(spark, folder).collect()] == [(1.0, 2.0, 4)]
+
+
+def test_streams_keep_their_folder_in_a_new_session(spark, tmp_path):
+    before = feed.stream_root(spark, str(tmp_path), "current")
+    # Spark names a new folder for its own checkpoints, as it does when a session starts.
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    assert feed.stream_root(spark, str(tmp_path), "current") == before
