@@ -154,10 +154,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
     Both tables hold ``vec_id`` and ``v``, an array of integers. A query's own ``vec_id`` is no candidate.
     Equal scores rank by the smaller ``vec_id``; fewer than ``k`` candidates are all returned. Only vectors
-    of the query's dimension are compared. Null ids and vectors with nulls take no part; see :func:`usable`.
+    of the query's dimension are compared. Null ids and vectors that are null, empty or hold nulls take no part; see :func:`usable`.
     """
     def whole(df: DataFrame) -> DataFrame:
-        return df.select("vec_id", "v").filter(F.col("vec_id").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull()), F.lit(False)))
+        return df.select("vec_id", "v").filter(F.col("vec_id").isNotNull() & (F.size("v") > 0) & F.coalesce(F.forall("v", lambda x: x.isNotNull()), F.lit(False)))
 
     spark = vectors.sparkSession
     trees, length2 = pack_trees(whole(vectors))
