@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import checkpoint
 from . import tokens
 
 #: Neighbouring lengths that one task adds up.
-BAND = 4096
+BAND = 256
 
 
 def encoded_lengths(documents: DataFrame, vocabulary_json: str) -> DataFrame:
@@ -49,7 +50,8 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
     A limit between two lengths follows from the row below it: ``longer`` stays, and ``tokens_cut`` grows
     by ``longer`` with every token. An empty histogram gives no rows.
     """
-    bands = histogram.withColumn("band", F.floor(F.col("n_tokens") / BAND))
+    # Both sums below read the histogram; without this the documents would be encoded for each.
+    bands = checkpoint(histogram).withColumn("band", F.floor(F.col("n_tokens") / BAND))
     tokens_here = F.col("n_tokens") * F.col("documents")
     sums = bands.groupBy("band").agg(F.sum("documents").alias("d"), F.sum(tokens_here).alias("t"))
     # One row per BAND lengths: the longest text of the corpus bounds this table.
