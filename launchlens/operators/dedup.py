@@ -1,15 +1,31 @@
 """Keeping one current version per key.
 
 A feed re-delivers rows: exact copies, and corrected versions of an id with a later delivery time.
-The current version is found with one aggregation by key using ``max``/``min`` over structs, which
-Spark aggregates partially on the map side, so a key delivered millions of times never lands whole
-in one task.
+The current version is found with one aggregation by key, which Spark aggregates partially on the map
+side, so a key delivered millions of times never lands whole in one task. Each row travels once; a digest
+of it tells whether another row of the same delivery time differs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def null_marks(value: Column, kind: DataType) -> Column:
+    """Which parts of a value are NULL; Spark's hashes skip NULLs, so (NULL, 1) and (1, NULL) hash alike."""
+    marks = [value.isNull()]
+    if isinstance(kind, StructType):
+        marks += [null_marks(value[f.name], f.dataType) for f in kind]
+    elif isinstance(kind, ArrayType):
+        marks.append(F.transform(value, lambda x: null_marks(x, kind.elementType)))
+    return F.struct(*marks)
+
+
+def row_digest(df: DataFrame, cols: list[str]) -> Column:
+    """64-bit digest of ``cols``; equal rows share it, where NaN equals NaN and -0.0 equals 0.0."""
+    return F.xxhash64(*[F.col(c) for c in cols], *[null_marks(F.col(c), df.schema[c].dataType) for c in cols])
 
 
 def latest_versions(df: DataFrame, key: str = "id", order: str = "received_at",
@@ -20,25 +36,25 @@ def latest_versions(df: DataFrame, key: str = "id", order: str = "received_at",
     left out, or returned with ``conflict = true`` when ``with_conflicts`` is set.
     """
     cols = [c for c in df.columns if c not in (key, order)]
-    row = F.struct(*[F.col(c) for c in cols])
-    # Greatest delivery time, then the greatest and the least row among rows delivered then.
-    hi = F.max(F.struct(F.col(order).alias("t"), row.alias("r")))
-    lo = F.min(F.struct((-F.unix_micros(F.col(order))).alias("t"), row.alias("r")))
-    agg = df.groupBy(key).agg(hi.alias("_hi"), lo.alias("_lo"))
-    conflict = ~(F.col("_hi.r").eqNullSafe(F.col("_lo.r")))
-    out = agg.select(F.col(key), *[F.col("_hi.r")[c].alias(c) for c in cols],
-                     F.col("_hi.t").alias(order), conflict.alias("conflict"))
+    rows = df.withColumn("_digest", row_digest(df, cols))
+    hi = F.max(F.struct(F.col(order).alias("t"), F.col("_digest").alias("d"), F.struct(*[F.col(c) for c in cols]).alias("r")))
+    lo = F.min(F.struct((-F.unix_micros(F.col(order))).alias("t"), F.col("_digest").alias("d")))
+    agg = rows.groupBy(key).agg(hi.alias("_hi"), lo.alias("_lo"))
+    out = agg.select(F.col(key), *[F.col("_hi.r")[c].alias(c) for c in cols], F.col("_hi.t").alias(order),
+                     (F.col("_hi.d") != F.col("_lo.d")).alias("conflict"))
     out = out.select(*df.columns, "conflict")
     if with_conflicts:
         return out
     return out.filter(~F.col("conflict")).drop("conflict")
 
 
+def latest_rows(df: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
+    """The distinct rows with each key's greatest ``order``: several for an ambiguous key, so that more rows
+    can still be merged in later."""
+    newest = df.groupBy(key).agg(F.max(order).alias(order))
+    return df.join(newest, [key, order], "left_semi").distinct()
+
+
 def current_launches(raw: DataFrame) -> DataFrame:
     """Current launch rows: per id the latest delivery, exact repeats once, ambiguous ids left out."""
     return latest_versions(raw, "id", "received_at")
-
-
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once, each listed once with its number of copies."""
-    return df.groupBy(*df.columns).count().filter(F.col("count") > 1).withColumnRenamed("count", "copies")

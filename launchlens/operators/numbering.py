@@ -1,9 +1,9 @@
 """Global row numbers and exact quantiles without gathering data into one partition.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into a single task. Here rows are instead
-range-partitioned on the ordering columns, numbered inside each range partition, and shifted by the
-row counts of the earlier partitions; the offset table has one row per partition only. The ranged
-frame is checkpointed first so that partition assignment cannot change if a task is re-run.
+range-partitioned and sorted on the ordering columns, numbered where they lie, and shifted by the
+totals of the earlier partitions; that table has one row per partition only. The ranged frame is
+checkpointed first so that partition assignment cannot change if a task is re-run.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..config import broadcast_if_small, checkpoint
 
+#: ``monotonically_increasing_id`` holds the partition above this bit and the row's place below it.
+PLACE_BITS = 33
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -20,63 +23,58 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def global_row_number(df: DataFrame, order_cols: list[str], out: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1..N in the order of ``order_cols`` (ascending, NULLs first), ties broken arbitrarily."""
-    n = _partitions(df, partitions)
-    ranged = checkpoint(df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*[F.col(c) for c in order_cols])))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(out, (F.col("_local") + F.col("_offset")).cast("long")).drop("_part", "_local", "_offset")
-
+def _ranged(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
+    """``df`` in order, with ``_part`` and the row's place ``_local`` (from 1) in it; one shuffle."""
+    placed = (df.repartitionByRange(_partitions(df, partitions), *order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    return checkpoint(placed.select(*df.columns, F.shiftright("_id", PLACE_BITS).alias("_part"),
+                                    (F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1).alias("_local")))
 
-def dense_ids(df: DataFrame, key_cols: list[str], out: str, partitions: int | None = None) -> DataFrame:
-    """Dense rank 1..N of the distinct values of ``key_cols`` in ascending order."""
-    keys = df.select(*key_cols).distinct()
-    return global_row_number(keys, key_cols, out, partitions)
 
+def _offsets(ranged: DataFrame, amount: Column) -> DataFrame:
+    """``_part`` and ``_offset``: the sum of ``amount`` over all earlier partitions."""
+    sums = ranged.groupBy("_part").agg(F.sum(amount).alias("_n"))
+    return sums.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
 
-def rank_in_groups(df: DataFrame, group_cols: list[str], value: str, out: str = "rank",
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1..n within each group in ascending ``value`` order, plus ``group_n``.
 
-    Rows are numbered globally in (group, value) order; a group's first global number comes from a
-    per-group aggregate, whose size is the number of groups, not of rows.
-    """
-    numbered = global_row_number(df, [*group_cols, value], "_g", partitions)
-    firsts = numbered.groupBy(*group_cols).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("group_n"))
-    firsts = broadcast_if_small(checkpoint(firsts))
-    joined = numbered.join(firsts, [numbered[c].eqNullSafe(firsts[c]) for c in group_cols])
-    for c in group_cols:
-        joined = joined.drop(firsts[c])
-    return joined.withColumn(out, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")
+def global_row_number(df: DataFrame, order_cols: list[str], out: str = "row_number",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1..N in the order of ``order_cols`` (ascending, NULLs first), ties broken arbitrarily."""
+    ranged = _ranged(df, order_cols, partitions)
+    numbered = ranged.join(F.broadcast(_offsets(ranged, F.lit(1))), "_part")
+    return numbered.withColumn(out, (F.col("_local") + F.col("_offset")).cast("long")).drop("_part", "_local", "_offset")
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: dict[str, float],
                     partitions: int | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position 1 + p(n - 1)).
 
-    NULL values are ignored. One row per group with one column per entry of ``probs`` plus ``n``.
-    Only the two order statistics around each position are kept, so no group is ever buffered whole.
+    NULL and NaN values are ignored. One row per group with one column per entry of ``probs`` plus ``n``.
+    Equal values are counted before anything is ordered, so a value that fills most of a group is one row,
+    and no group is ever buffered whole.
     """
-    vals = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*group_cols, value)
-    ranked = rank_in_groups(vals, group_cols, value, "_rank", partitions)
+    vals = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    counts = vals.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = _ranged(counts, [*group_cols, value], partitions)
+    upto = F.sum("_c").over(Window.partitionBy("_part").orderBy("_local"))
+    ranked = ranged.withColumn("_upto", upto).join(F.broadcast(_offsets(ranged, F.col("_c"))), "_part")
+    ranked = ranked.withColumn("_last", F.col("_upto") + F.col("_offset"))
+    groups = ranked.groupBy(*group_cols).agg(F.min(F.col("_last") - F.col("_c")).alias("_before"), F.sum("_c").alias("n"))
+    groups = broadcast_if_small(checkpoint(groups.withColumnsRenamed({c: f"_{c}" for c in group_cols})))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group_cols]
+    ranked = ranked.join(groups, same)
+    last = F.col("_last") - F.col("_before")
+
+    def holds(rank: Column) -> Column:
+        return (rank <= last) & (rank > last - F.col("_c"))
+
     wanted = []
     for name, p in probs.items():
-        pos: Column = F.lit(1.0) + F.lit(float(p)) * (F.col("group_n") - 1)
+        pos: Column = F.lit(1.0) + F.lit(float(p)) * (F.col("n") - 1)
         lo = F.floor(pos).cast("long")
         frac = pos - lo
-        hit_lo = F.col("_rank") == lo
-        hit_hi = F.col("_rank") == lo + 1
-        weight = F.when(hit_lo, 1 - frac).when(hit_hi, frac).otherwise(F.lit(0.0))
         # Positions that land exactly on an order statistic use only that value, so no inf*0 appears.
-        term = F.when(hit_lo | (hit_hi & (frac > 0)), F.col(value) * weight)
-        wanted.append(F.sum(term).alias(name))
-    agg = ranked.groupBy(*group_cols).agg(F.max("group_n").alias("n"), *wanted)
-    return agg
+        low, high = holds(lo), holds(lo + 1) & (frac > 0)
+        weight = F.when(low & high, 1.0).when(low, 1 - frac).when(high, frac)
+        wanted.append(F.sum(F.col(value) * weight).alias(name))
+    return ranked.groupBy(*group_cols).agg(F.max("n").alias("n"), *wanted)

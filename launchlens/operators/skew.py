@@ -11,7 +11,9 @@ about ``2 / fraction`` copies in all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import checkpoint
@@ -39,9 +41,11 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFram
     """
     per_key = F.col("salts") if "salts" in hot.columns else F.lit(salts).cast("long")
     flag = F.broadcast(hot.select(*keys, per_key.alias("_salts")))
+    # Rows without a key match nothing, so they may go to any task.
+    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
     b = big.join(flag, keys, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.col("_salts")))
-        .otherwise(F.lit(0).cast("long")))
+        .when(no_key, F.xxhash64(F.col(salt_source))).otherwise(F.lit(0).cast("long")))
     s = small.join(flag, keys, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))
                            .otherwise(F.array(F.lit(0).cast("long")))))

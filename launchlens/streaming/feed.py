@@ -1,48 +1,44 @@
 """Streaming jobs over the launch feed: current versions, monthly totals and per-location totals.
 
-The feed is read with ``readStream`` and a declared schema. A streaming aggregation keyed by launch id
-keeps, in the state store, the greatest and the least row among the rows delivered at the id's latest
-delivery time (``max``/``min`` over structs led by the delivery time). In update mode every micro-batch
-emits those two rows for the ids it touched: when they are equal the id's current version is that row;
-when they differ two different rows share the latest delivery time and the id is quarantined until a
-later delivery settles it. Exact repeats change nothing. No watermark drops anything: a correction
-arriving years late still replaces the older version.
-
-``foreachBatch`` sinks turn those versions into table updates:
-
-* tables keyed by id or by location are Parquet tables partitioned by a hash bucket; a batch rewrites
-  only the buckets it touches (dynamic partition overwrite), with a marker row per touched bucket so a
-  bucket emptied by deletions is rewritten too;
-* the month table is small, so each batch writes a full snapshot named by its batch id.
-
-A sink that needs an id's previous version reads it from its own id table before updating it, and
-updates that table last, so replaying a batch after a failure recomputes the same result. With the
-stream checkpoint holding offsets and state, a stopped job resumes without loss or double counting,
-and re-reading the same rows changes nothing.
+The feed is read with ``readStream`` and a declared schema. Each micro-batch appends what it holds to a
+change log and touches no older file, so a batch costs what it holds, however large the table has grown.
+Readers merge the log: per launch id the rows of the latest delivery time count, exact repeats once, and
+two different ones hold the id back until a later delivery settles it. No watermark drops anything: a
+correction arriving years late still replaces the older version.
+
+The two kinds of totals keep a streaming aggregation per id over the few columns that they add up. Its
+state lives in RocksDB on disk, and it passes on only the rows of an id's latest delivery.
+
+A batch writes the folder of its own number, so a batch repeated after a failure replaces itself. With
+the stream checkpoint holding offsets and state, a stopped job resumes without loss or double counting.
+From time to time the log is merged into a new base, at the earliest when it has grown as large as the
+last base; all merges together thus cost no more than a small multiple of the feed. Merged folders stay,
+because readers may still use them; a storage lifecycle rule can remove folders older than the newest base.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import shared_folder
 from ..functions.nulls import nan_to_null, strict_sum
+from ..operators.dedup import latest_rows, latest_versions, row_digest
 from ..sources.readers import check_schema, table_path
 from ..sources.schemas import LAUNCH_RECORDS
 
 RESIDENTIAL = "RESIDENCIAL"
-DEFAULT_BUCKETS = 64
-ROW_COLUMNS = [c for c in LAUNCH_RECORDS.names if c not in ("id", "received_at")]
+#: Batches that a log gathers before it may be merged.
+MERGE_AFTER = 16
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
     """A stable folder per job and input, so a rerun resumes from the same checkpoint."""
     digest = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/launchlens-stream-{name}-{digest}"
+    return f"{shared_folder(spark)}/launchlens-feed-{name}-{digest}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,212 +62,125 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def latest_per_id(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per id: greatest and least row delivered at the latest delivery time."""
-    row = F.struct(*[F.col(c) for c in ROW_COLUMNS])
-    return stream.groupBy("id").agg(
-        F.max(F.struct(F.col("received_at").alias("t"), row.alias("r"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), row.alias("r"))).alias("lo"))
+# ---- change log ------------------------------------------------------------------------------------
 
+def _written(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Completely written tables below ``folder`` by the batch number that names them."""
+    jpath, fs = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return {}
+    found = {int(f.getPath().getName()): f"{folder}/{f.getPath().getName()}" for f in fs.listStatus(jpath)}
+    return {n: path for n, path in found.items() if fs.exists(_fs(spark, f"{path}/_SUCCESS")[0])}
 
-def versions(batch: DataFrame) -> DataFrame:
-    """Touched ids with ``conflict`` and, when it is false, their current row."""
-    conflict = ~F.col("hi.r").eqNullSafe(F.col("lo.r"))
-    return batch.select("id", conflict.alias("conflict"), F.col("hi.t").alias("received_at"),
-                        *[F.col("hi.r")[c].alias(c) for c in ROW_COLUMNS])
 
+def log_parts(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """The newest base (none or one folder) and the batches that came after it."""
+    bases, batches = _written(spark, f"{root}/base"), _written(spark, f"{root}/changes")
+    newest = max(bases, default=-1)
+    return [bases[newest]] if bases else [], [batches[n] for n in sorted(batches) if n > newest]
+
+
+def _bytes(spark: SparkSession, paths: list[str]) -> int:
+    return sum(fs.getContentSummary(jpath).getLength() for jpath, fs in (_fs(spark, p) for p in paths))
 
-def _run(spark: SparkSession, base_dir: str, name: str, sink) -> str:
-    root = stream_root(spark, base_dir, name)
-    agg = latest_per_id(feed_stream(spark, table_path(base_dir, "launch_records")))
-    query = (agg.writeStream.queryName(f"{name}_{hashlib.sha1(root.encode()).hexdigest()[:8]}")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .outputMode("update")
-             .foreachBatch(lambda df, batch_id: sink(df, batch_id, root))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return root
 
+def append_changes(rows: DataFrame, batch_id: int, root: str, merge_after: int = MERGE_AFTER) -> None:
+    """Write a batch's rows to the log, and merge the batches before it into a new base when that is due."""
+    spark = rows.sparkSession
+    base, batches = log_parts(spark, root)
+    earlier = [p for p in batches if int(p.rsplit("/", 1)[1]) < batch_id]
+    if len(earlier) >= merge_after and _bytes(spark, earlier) >= _bytes(spark, base):
+        merged = latest_rows(spark.read.schema(rows.schema).parquet(*base, *earlier))
+        merged.write.mode("overwrite").parquet(f"{root}/base/{earlier[-1].rsplit('/', 1)[1]}")
+    rows.write.mode("overwrite").parquet(f"{root}/changes/{batch_id}")
 
-# ---- bucketed merge --------------------------------------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def merged_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """One row per id of the log with its current version, and ``conflict`` where there is none."""
+    base, batches = log_parts(spark, root)
+    reader = spark.read.schema(schema)
+    rows = reader.parquet(*base, *batches) if base or batches else spark.createDataFrame([], schema)
+    return latest_versions(rows, with_conflicts=True)
+
+
+def _run(rows: DataFrame, root: str, mode: str) -> None:
+    """Append all rows that the feed has to offer to the log at ``root``."""
+    spark = rows.sparkSession
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, STATE_STORE)
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def bucket(*cols: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
-def merge_buckets(spark: SparkSession, table: str, upserts: DataFrame, deleted_keys: DataFrame | None,
-                  key: str | None, touched: DataFrame, batch_id: int) -> None:
-    """Rewrite the touched ``bucket`` partitions of ``table``: rows whose ``key`` is in ``deleted_keys``
-    go (every old row of a touched bucket when ``deleted_keys`` is None), ``upserts`` come in. A marker
-    row per touched bucket keeps a bucket emptied by deletions from going stale."""
-    # At most one entry per bucket, so the list is bounded by the bucket count, not by the data; as a
-    # literal filter on the partition column it prunes the scan to the touched buckets.
-    buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect() if r["bucket"] is not None)
-    if not buckets:
-        return
-    existing = _read_or_none(spark, table)
-    merged = upserts.withColumn("_marker", F.lit(False))
-    if existing is not None and deleted_keys is not None:
-        kept = (existing.filter(F.col("bucket").isin(buckets) & ~F.col("_marker"))
-                .join(deleted_keys.select(key).distinct(), key, "left_anti"))
-        merged = merged.unionByName(kept)
-    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int").withColumn("_marker", F.lit(True))
-    merged = merged.unionByName(markers, allowMissingColumns=True)
-    staging = f"{table}__staging"
-    merged.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
-    (spark.read.parquet(f"{staging}/batch={batch_id}").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-    jpath, fs = _fs(spark, staging)
-    fs.delete(jpath, True)
-
-
-def merge_schema(rows: DataFrame) -> DataFrame:
-    """An empty table as :func:`merge_buckets` would write it for ``rows``."""
-    return rows.limit(0).withColumn("_marker", F.lit(False))
-
-
-def _live(df: DataFrame) -> DataFrame:
-    return df.filter(~F.col("_marker")).drop("_marker")
+        query = (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").outputMode(mode)
+                 .foreachBatch(lambda df, batch_id: append_changes(df, batch_id, root)).trigger(availableNow=True).start())
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    query.awaitTermination()
 
 
 # ---- current launches ------------------------------------------------------------------------------
 
-def _current_sink(df: DataFrame, batch_id: int, root: str) -> None:
-    spark = df.sparkSession
-    v = versions(df).withColumn("bucket", bucket(F.col("id"))).persist()
-    touched = v.select("bucket")
-    upserts = v.filter(~F.col("conflict")).select(*LAUNCH_RECORDS.names, "bucket")
-    merge_buckets(spark, f"{root}/current", upserts, v.select("id"), "id", touched, batch_id)
-    merge_buckets(spark, f"{root}/quarantine", v.filter("conflict").select("id", "received_at", "bucket"),
-                  v.select("id"), "id", touched, batch_id)
-    v.unpersist()
+def _current_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = stream_root(spark, base_dir, "current")
+    _run(feed_stream(spark, table_path(base_dir, "launch_records")), root, "append")
+    return merged_log(spark, root, LAUNCH_RECORDS)
 
 
 def ingest_launch_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed into a current-launch table (one row per id) and return that table."""
-    root = _run(spark, base_dir, "current", _current_sink)
-    return _live(spark.read.parquet(f"{root}/current")).select(*LAUNCH_RECORDS.names)
+    return _current_log(spark, base_dir).filter(~F.col("conflict")).select(*LAUNCH_RECORDS.names)
 
 
 def launch_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids held out of the current table because two different rows share their latest delivery."""
-    root = _run(spark, base_dir, "current", _current_sink)
-    return _live(spark.read.parquet(f"{root}/quarantine")).select("id", "received_at")
-
-
-# ---- monthly units ---------------------------------------------------------------------------------
-
-MONTH_SCHEMA = "month date, launches long, n_unidades long, n_unknown_units long"
-
-
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    """Monthly deltas of residential versions with a launch month."""
-    counted = df.filter(F.col("resid") & F.col("month").isNotNull())
-    return counted.select("month", F.lit(sign).cast("long").alias("d_launches"),
-                          (F.lit(sign) * F.coalesce(F.col("units"), F.lit(0))).alias("d_units"),
-                          (F.lit(sign) * F.col("units").isNull().cast("long")).alias("d_unknown"))
-
-
-def _month_sink(df: DataFrame, batch_id: int, root: str) -> None:
-    spark = df.sparkSession
-    ids_table = f"{root}/ids"
-    months = f"{root}/months"
-    v = versions(df).withColumn("bucket", bucket(F.col("id"))).persist()
-    new = v.filter(~F.col("conflict")).select(
-        "id", "bucket", F.trunc("data_lanca", "month").alias("month"),
-        F.coalesce(F.col("origem") == RESIDENTIAL, F.lit(False)).alias("resid"), F.col("num_total_").alias("units"))
-    snapshots = _read_or_none(spark, months)
-    if snapshots is None or snapshots.filter(F.col("v") == batch_id).limit(1).count() == 0:
-        previous = _read_or_none(spark, ids_table)
-        deltas = _contribution(new, 1)
-        if previous is not None:
-            id_buckets = sorted(r["bucket"] for r in v.select("bucket").distinct().collect())
-            old = _live(previous).filter(F.col("bucket").isin(id_buckets)).join(v.select("id"), "id", "left_semi")
-            deltas = deltas.unionByName(_contribution(old, -1))
-        base = spark.createDataFrame([], MONTH_SCHEMA)
-        if snapshots is not None and snapshots.filter(F.col("v") < batch_id).limit(1).count() > 0:
-            last = snapshots.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-            base = snapshots.filter(F.col("v") == last).select("month", "launches", "n_unidades", "n_unknown_units")
-        combined = base.select("month", F.col("launches").alias("d_launches"), F.col("n_unidades").alias("d_units"),
-                               F.col("n_unknown_units").alias("d_unknown")).unionByName(deltas)
-        result = combined.groupBy("month").agg(F.sum("d_launches").cast("long").alias("launches"),
-                                               F.sum("d_units").cast("long").alias("n_unidades"),
-                                               F.sum("d_unknown").cast("long").alias("n_unknown_units"))
-        result = result.filter(F.col("launches") > 0).withColumn("v", F.lit(batch_id).cast("long"))
-        (result.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("v").parquet(months))
-    merge_buckets(spark, ids_table, new, v.select("id"), "id", v.select("bucket"), batch_id)
-    v.unpersist()
+    return _current_log(spark, base_dir).filter("conflict").select("id", "received_at")
+
+
+# ---- totals ----------------------------------------------------------------------------------------
+
+def latest_per_id(stream: DataFrame, values: list[Column]) -> DataFrame:
+    """``id``, ``received_at`` and ``values`` of each id's latest delivery, as a streaming aggregation.
+
+    Launches that differ only in other columns still conflict, so a digest of the whole row comes along. An
+    id has one row, or two when different rows share its latest delivery.
+    """
+    row = F.struct(row_digest(stream, stream.columns).alias("digest"), *values)
+    found = stream.groupBy("id").agg(
+        F.max(F.struct(F.col("received_at").alias("t"), row.alias("r"))).alias("hi"),
+        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), row.alias("r"))).alias("lo"))
+    both = F.explode(F.array_distinct(F.array("hi.r", "lo.r")))
+    return found.select("id", F.col("hi.t").alias("received_at"), both.alias("r")).select("id", "received_at", "r.*")
+
+
+def _current_values(spark: SparkSession, base_dir: str, name: str, values: list[Column]) -> DataFrame:
+    """``values`` of every current launch, after the stream has caught up with the feed."""
+    root = stream_root(spark, base_dir, name)
+    rows = latest_per_id(feed_stream(spark, table_path(base_dir, "launch_records")), values)
+    _run(rows, root, "update")
+    return merged_log(spark, root, rows.schema).filter(~F.col("conflict"))
+
+
+def _residential() -> Column:
+    return F.coalesce(F.col("origem") == RESIDENTIAL, F.lit(False)).alias("residential")
 
 
 def stream_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly residential launches and units, kept current as the feed streams in."""
-    root = _run(spark, base_dir, "months", _month_sink)
-    snapshots = _read_or_none(spark, f"{root}/months")
-    if snapshots is None:
-        return spark.createDataFrame([], MONTH_SCHEMA)
-    last = snapshots.agg(F.max("v")).first()[0]
-    return snapshots.filter(F.col("v") == last).select("month", "launches", "n_unidades", "n_unknown_units")
-
-
-# ---- per-location totals ---------------------------------------------------------------------------
-
-LOCATION_SCHEMA = "x double, y double, n_rows long, n_unidades long, vagas double, last_received timestamp"
-
-
-def _location_sink(df: DataFrame, batch_id: int, root: str) -> None:
-    spark = df.sparkSession
-    ids_table = f"{root}/ids"
-    rows_table = f"{root}/location_rows"
-    totals_table = f"{root}/location_totals"
-    v = versions(df).withColumn("bucket", bucket(F.col("id"))).persist()
-    located = (F.col("origem") == RESIDENTIAL) & F.col("geometry.x").isNotNull() & F.col("geometry.y").isNotNull()
-    new_ids = v.filter(~F.col("conflict")).select(
-        "id", "bucket", F.coalesce(located, F.lit(False)).alias("counted"),
-        F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"))
-    new_rows = (v.filter(~F.col("conflict") & located)
-                .select("id", F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"),
-                        F.col("num_total_").alias("w"), nan_to_null(F.col("vagas")).alias("vagas"), "received_at")
-                .withColumn("bucket", bucket(F.col("x"), F.col("y"))))
-    touched = new_rows.select("bucket")
-    previous = _read_or_none(spark, ids_table)
-    if previous is not None:
-        id_buckets = sorted(r["bucket"] for r in v.select("bucket").distinct().collect())
-        old = (_live(previous).filter(F.col("bucket").isin(id_buckets))
-               .join(v.select("id"), "id", "left_semi").filter(F.col("counted")))
-        touched = touched.unionByName(old.select(bucket(F.col("x"), F.col("y")).alias("bucket")))
-    touched = touched.distinct().persist()
-    merge_buckets(spark, rows_table, new_rows, v.select("id"), "id", touched, batch_id)
-    touched_ids = sorted(r["bucket"] for r in touched.collect() if r["bucket"] is not None)
-    rows = _read_or_none(spark, rows_table)
-    if rows is None:  # no located residential launch so far
-        rows = merge_schema(new_rows)
-    rows = _live(rows).filter(F.col("bucket").isin(touched_ids))
-    totals = rows.groupBy("bucket", "x", "y").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        strict_sum(F.col("w")).alias("n_unidades"),
-        strict_sum(F.col("vagas") * F.col("w")).alias("vagas"),
-        F.max("received_at").alias("last_received"))
-    merge_buckets(spark, totals_table, totals, None, None, touched, batch_id)
-    merge_buckets(spark, ids_table, new_ids, v.select("id"), "id", v.select("bucket"), batch_id)
-    touched.unpersist()
-    v.unpersist()
+    rows = _current_values(spark, base_dir, "months", [
+        _residential(), F.trunc("data_lanca", "month").alias("month"), F.col("num_total_").alias("units")])
+    return rows.filter(F.col("residential") & F.col("month").isNotNull()).groupBy("month").agg(
+        F.count(F.lit(1)).alias("launches"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("n_unidades"),
+        F.count_if(F.col("units").isNull()).alias("n_unknown_units"))
 
 
 def upsert_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-location residential totals, merged in place as new and corrected rows stream in."""
-    root = _run(spark, base_dir, "locations", _location_sink)
-    table = _read_or_none(spark, f"{root}/location_totals")
-    if table is None:
-        return spark.createDataFrame([], LOCATION_SCHEMA)
-    return _live(table).select("x", "y", "n_rows", "n_unidades", "vagas", "last_received")
+    """Per-location residential totals, merged as new and corrected rows stream in."""
+    rows = _current_values(spark, base_dir, "locations", [
+        _residential(), F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"),
+        F.col("num_total_").alias("units"), nan_to_null(F.col("vagas")).alias("spaces")])
+    located = rows.filter(F.col("residential") & F.col("x").isNotNull() & F.col("y").isNotNull())
+    return located.groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("n_rows"), strict_sum(F.col("units")).alias("n_unidades"),
+        strict_sum(F.col("spaces") * F.col("units")).alias("vagas"), F.max("received_at").alias("last_received"))

@@ -7,16 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlens.operators.components import near_point_groups
-from launchlens.operators.numbering import dense_ids, exact_quantiles, global_row_number
+from launchlens.operators.numbering import exact_quantiles, global_row_number
 from launchlens.plans.reports import boxplot_stats
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_dense_ids_follow_sort_order(spark, partitions):
+def test_row_numbers_follow_sort_order(spark, partitions):
     rng = random.Random(partitions)
     rows = [(float(rng.randint(0, 40)), float(rng.randint(0, 5))) for _ in range(500)]
     df = spark.createDataFrame(rows, "x double, y double")
-    got = {(r.x, r.y): r.id for r in dense_ids(df, ["x", "y"], "id", partitions).collect()}
+    got = {(r.x, r.y): r.id for r in global_row_number(df.distinct(), ["x", "y"], "id", partitions).collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(set(rows)))}
     assert got == expected
 
@@ -40,6 +40,21 @@ def test_exact_quantiles_match_linear_interpolation(spark):
             assert got[g][name] == pytest.approx(np.quantile(vals, p), rel=1e-12)
 
 
+def test_quantiles_where_one_value_fills_most_of_a_group(spark):
+    values = [7.0] * 900 + [float(v) for v in range(100)]
+    df = spark.createDataFrame([(None, v) for v in values] + [(1, None), (1, float("nan")), (1, 3.0)], "g int, v double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"low": 0.004, "med": 0.5, "high": 0.95}).collect()}
+    assert (got[1].n, got[1].med) == (1, 3.0)
+    assert got[None].n == 1000
+    for name, p in (("low", 0.004), ("med", 0.5), ("high", 0.95)):
+        assert got[None][name] == pytest.approx(np.quantile(values, p), rel=1e-12)
+
+
+def test_numbering_shuffles_once(spark, capsys):
+    global_row_number(spark.range(100), ["id"]).explain()
+    assert "Window [row_number" not in capsys.readouterr().out
+
+
 def test_boxplot_worked_example(spark):
     df = spark.createDataFrame([(2020, float(v)) for v in (30, 40, 50, 60, 70, 190)], "ano int, v double")
     r = boxplot_stats(df, "ano", "v").first()

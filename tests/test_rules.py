@@ -1,5 +1,6 @@
 """Worked examples of the missing-value, rounding, band and label rules."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -110,3 +111,11 @@ def test_corridor_distance_bands_close_at_their_upper_bound(spark):
     got = [r[0] for r in df.select(corridor_distance_band(F.col("d"))).collect()]
     assert got == ["Dentro do eixo", "Até 300 m", "Até 300 m", "300 a 600 m", "300 a 600 m", "Mais que 600 m",
                    "Sem informação", "Sem informação"]
+
+
+def test_versions_conflict_only_where_values_differ(spark):
+    at = dt.datetime(2021, 1, 1)
+    rows = [(1, at, 0.0, None), (1, at, -0.0, None), (2, at, float("nan"), 1.0), (2, at, float("nan"), 1.0),
+            (3, at, 5.0, None), (3, at, None, 5.0)]
+    found = latest_versions(spark.createDataFrame(rows, "id int, received_at timestamp, a double, b double"), with_conflicts=True)
+    assert {r.id: r.conflict for r in found.collect()} == {1: False, 2: False, 3: True}

@@ -3,6 +3,7 @@ restarts and re-deliveries."""
 
 import datetime as dt
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,25 @@ def test_streams_keep_their_folder_in_a_new_session(spark, tmp_path):
     # Spark names a new folder for its own checkpoints, as it does when a session starts.
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     assert feed.stream_root(spark, str(tmp_path), "current") == before
+
+
+def test_a_batch_leaves_older_files_alone(spark, tmp_path):
+    folder = write_feed(spark, str(tmp_path / "appended"), DELIVERIES[:3])
+    feed.ingest_launch_feed(spark, folder)
+    log = Path(feed.stream_root(spark, folder, "current").removeprefix("file:"))
+    before = {p: p.stat().st_mtime_ns for part in ("changes", "base") for p in log.glob(f"{part}/**/*.parquet")}
+    write_feed(spark, folder, DELIVERIES[3:])
+    feed.ingest_launch_feed(spark, folder)
+    after = {p: p.stat().st_mtime_ns for part in ("changes", "base") for p in log.glob(f"{part}/**/*.parquet")}
+    assert before and before.items() < after.items()
+
+
+def test_merging_the_log_keeps_versions_and_conflicts(spark, tmp_path):
+    root = str(tmp_path / "log")
+    for number, rows in enumerate(DELIVERIES):
+        feed.append_changes(spark.createDataFrame(rows, LAUNCH_RECORDS), number, root, merge_after=1)
+    base, batches = feed.log_parts(spark, root)
+    assert len(base) == 1 and len(batches) < len(DELIVERIES)
+    merged = feed.merged_log(spark, root, LAUNCH_RECORDS)
+    assert as_set(merged.filter("not conflict").drop("conflict")) == as_set(expected(spark, DELIVERIES))
+    assert [r.id for r in merged.filter("conflict").collect()] == [5]
