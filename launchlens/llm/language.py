@@ -114,5 +114,6 @@ def identify_language(documents: DataFrame, learned: DataFrame) -> DataFrame:
         found = [profiles.nearest(x) if profiles.langs and x.strip() else blank for x in letters]
         return pd.DataFrame(found, columns=["lang", "score"])
 
-    rated = documents.withColumn("_found", nearest(letters_only("text")))
+    # Spark copies a deterministic function into every filter on its result and would call it twice.
+    rated = documents.withColumn("_found", nearest.asNondeterministic()(letters_only("text")))
     return rated.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
