@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# The planar system the map layers and launch points are delivered in (UTM zone 23 south, SIRGAS 2000),
-# and the longitude/latitude system exports are written in.
+# The planar system the map layers and launch points are delivered in (UTM zone 23 south, SIRGAS 2000).
 UTM_23S = "EPSG:31983"
-SIRGAS_2000 = "EPSG:4674"
 
 
 class CrsMismatch(ValueError):

@@ -12,8 +12,8 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-from ..sources.readers import table_path
-from ..sources.schemas import SCHEMAS
+from launchlens.sources.readers import table_path
+from launchlens.sources.schemas import SCHEMAS
 
 
 def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:

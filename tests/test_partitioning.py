@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from launchlens.operators.dedup import current_launches
 from launchlens.plans import developments
 from launchlens.sources.readers import read_table
-from launchlens.testing.compare import rows_match
+from .compare import rows_match
 
 
 def _layouts(df):

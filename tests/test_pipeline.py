@@ -1,12 +1,13 @@
 """Preparation resumes after a stop, exports keep unique short names, and plans stay distributed."""
 
+import json
 import os
 
 import pytest
 
 from launchlens.config import input_signature
 from launchlens.plans import developments, launches, prepare, quality, reports
-from launchlens.sources.exports import short_names
+from launchlens.sources.exports import short_names, write_point_layer
 from launchlens.sources.readers import SchemaMismatch, read_table
 from launchlens.sources.schemas import SCHEMAS
 
@@ -23,9 +24,21 @@ def test_preparation_resumes_without_duplicates(spark, data_root, tmp_path):
     assert spark.read.parquet(f"{out}/launches").count() == full["launches"]
     labels = spark.read.option("header", True).csv(f"{out}/development_export_labels").collect()
     assert len(labels) == 40 and labels[-1]["labels"] == "geometry"
-    export_cols = spark.read.parquet(f"{out}/development_export").columns
-    assert len(export_cols) == 40 and all(len(c) <= 10 for c in export_cols)
-    assert len({c.lower() for c in export_cols}) == 40
+    feature = json.loads(spark.read.text(f"{out}/development_export").first()[0])
+    names = list(feature["properties"])
+    assert len({c.lower() for c in names}) == 39 and all(len(c) <= 10 for c in names)
+
+
+def test_point_layer_is_geojson(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    rows = [(1, float("nan"), (500000.0, 7400000.0)), (2, 3.5, None)]
+    layer = spark.createDataFrame(rows, "id int, a_long_column_name double, geometry struct<x: double, y: double>")
+    assert write_point_layer(layer, path) == ["id", "a_long_column_name", "geometry"]
+    first, second = sorted((json.loads(r[0]) for r in spark.read.text(path).collect()), key=lambda f: f["properties"]["id"])
+    assert first["type"] == "Feature" and first["properties"] == {"id": 1, "a_long_col": None}
+    lon, lat = first["geometry"]["coordinates"]
+    assert lon == pytest.approx(-45.0) and -24 < lat < -23  # 500 km east is the zone's central meridian
+    assert second["geometry"] is None and second["properties"]["a_long_col"] == 3.5
 
 
 def test_changed_inputs_are_prepared_anew(spark, tmp_path):
