@@ -8,6 +8,7 @@ are exactly the fitted ones. Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,11 @@ from ..config import checkpoint
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Present shares are raised to these powers for the default targets: small sources and languages gain, topics
-#: nearly keep their shares. A rare value that gains much lowers the probability of all other documents.
+#: nearly keep their shares.
 TEMPER = {"source": 0.7, "lang": 0.7, "topic": 0.95}
+#: What a value gains at most in each dimension, next to one that had all tokens. The greatest gain sets the
+#: probability of all other documents, so without a bound one rare value would thin out the whole corpus.
+MOST_GAIN = 2.0
 TOLERANCE = 1e-6
 ROUNDS_AT_ONCE = 4
 #: Cells that one task scales; beyond that they are spread over more tasks.
@@ -52,22 +56,31 @@ def topic_of(text: str) -> Column:
     return reduce(lambda rest, t: F.when(tells(t[1]), t[0]).otherwise(rest), reversed(TOPICS.items()), F.lit("general"))
 
 
-def tempered_shares(cells: DataFrame, dimension: str, power: float | None = None) -> DataFrame:
-    """``dimension`` and ``share``: each value's sum of ``tokens`` raised to ``power`` (default: TEMPER)."""
-    return cells.groupBy(dimension).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power or TEMPER[dimension])).alias("share"))
+def tempered(cells: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    """``cells`` with ``goal``: their ``tokens`` times the gain of their value in each of ``dimensions``.
+
+    Shares taken from these goals never contradict each other, however sources, languages and topics go together.
+    """
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    goal = F.col("tokens").cast("double")
+    for name in dimensions:
+        share = F.sum("tokens").over(Window.partitionBy(name)) / F.lit(total)
+        goal = goal * F.least(F.pow(share, F.lit(TEMPER[name] - 1)), F.lit(MOST_GAIN))
+    return cells.withColumn("goal", goal)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], start: str = "tokens") -> DataFrame:
     """``cells`` with ``factor``: how many times its present share of ``tokens`` each cell should have.
 
     ``targets`` gives for each dimension its values and their ``share``, on any scale. Values without a
     share get factor 0, shares of values that no cell has are ignored. Fitting ends when every dimension
     is within TOLERANCE, or when rounds no longer bring it nearer because the targets contradict each other.
+    It sets out from the shares of the column ``start``.
     """
-    total = cells.agg(F.sum("tokens")).first()[0]
+    total, begun = cells.agg(F.sum("tokens"), F.sum(start)).first()
     if not total:
         return cells.withColumn("factor", F.lit(0.0))
-    fitted = cells.withColumn("_w", F.col("tokens") / F.lit(float(total)))
+    fitted = cells.withColumn("_w", F.col(start) / F.lit(float(begun)))
     for name, shares in targets.items():
         fitted = fitted.join(shares.select(name, F.col("share").alias(f"_{name}")), name, "left").fillna(0.0, [f"_{name}"])
     tasks = -(-fitted.count() // CELLS_PER_TASK)
@@ -95,7 +108,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
     """``documents`` with ``n_tokens``, ``topic``, ``probability`` and ``sampled``.
 
-    ``targets`` is as in :func:`rake`; a dimension without an entry takes its tempered present shares. The
+    ``targets`` is as in :func:`rake`; a dimension without an entry takes its tempered present shares, in which
+    no value gains more than MOST_GAIN, so a rare one leaves the others their documents. The
     draw depends on ``doc_id`` and ``seed`` alone, so a repeated run keeps the same documents, and rows of
     one ``doc_id`` with the same probability stay or go together. Null sources and languages count as one value, the
     empty text. Empty texts have no tokens to weigh and follow their cell. Columns of the four
@@ -106,9 +120,10 @@ def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None
     # A cell of blank texts alone still needs a weight.
     cells = counted.groupBy(*[(named[d] if d != "topic" else F.col(d)).alias(d) for d in DIMENSIONS]).agg(
         F.greatest(F.sum("n_tokens"), F.lit(1)).alias("tokens"))
-    cells = checkpoint(cells)
-    wanted = {d: (targets or {}).get(d, tempered_shares(cells, d)) for d in DIMENSIONS}
-    factors = checkpoint(rake(cells, wanted).select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor"))
+    given = targets or {}
+    cells = checkpoint(tempered(checkpoint(cells), [d for d in DIMENSIONS if d not in given]))
+    wanted = {d: given[d] if d in given else cells.groupBy(d).agg(F.sum("goal").alias("share")) for d in DIMENSIONS}
+    factors = checkpoint(rake(cells, wanted, "goal").select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor"))
     top, n_cells = factors.agg(F.max("factor"), F.count(F.lit(1))).first()
     factors = factors.select(*[f"_{d}" for d in DIMENSIONS], (F.col("factor") / F.lit(top or 1.0)).alias("_probability"))
     same = reduce(Column.__and__, [(named[d] if d != "topic" else F.col(d)) == F.col(f"_{d}") for d in DIMENSIONS])

@@ -151,6 +151,19 @@ def test_mixture_reaches_targets(spark):
     assert mixture.sample_to_targets(df.limit(0)).count() == 0
 
 
+def test_rare_values_do_not_thin_out_the_mixture(spark):
+    usual = ["word " * 5000] * 100
+    langs, sources = [("en", "de")[i % 5 == 0] for i in range(100)], [f"s{i % 5}" for i in range(100)]
+
+    def kept(texts, langs, sources):
+        rows = mixture.sample_to_targets(documents(spark, texts, langs, sources)).collect()
+        return sum(r.n_tokens * r.probability for r in rows) / sum(r.n_tokens for r in rows)
+
+    # One short text without a source or language, and one in a language that its source never has otherwise.
+    odd = kept([*usual, "one", "two"], [*langs, None, "en"], [*sources, None, "s0"])
+    assert kept(usual, langs, sources) > 0.5 and odd > 1 / mixture.MOST_GAIN ** 3
+
+
 def test_boilerplate_by_host(spark):
     pages = [(i, "big", ["menu", f"text {i}", "menu"] if i % 2 else [f"text {i}"]) for i in range(40)]
     pages += [(100, "small", ["menu", "own"]), (101, None, None), (102, None, [])]
