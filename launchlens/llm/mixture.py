@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint
+from .storage import saved
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Present shares are raised to these powers for the default targets: small sources and languages gain, topics
@@ -28,22 +29,25 @@ ROUNDS_AT_ONCE = 4
 #: Cells that one task scales; beyond that they are spread over more tasks.
 CELLS_PER_TASK = 200_000
 
-#: Bytes of text that count as one token.
-BYTES_PER_TOKEN = 4
+#: Letters of scripts written without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 #: Words that tell a topic, in order of precedence.
 TOPICS = {
-    "law": ("license", "copyright", "liability"),
-    "computing": ("software", "import ", "database"),
-    "commerce": ("casino", "discount", "shipping"),
-    "health": ("patient", "disease", "therapy"),
-    "science": ("theorem", "hypothesis", "quantum"),
+    "law": ("license", "licence", "copyright", "warranty", "warranties", "liabilit", "court"),
+    "computing": ("software", "github", "function", "import ", "compiler", "database", "server"),
+    "commerce": ("casino", "discount", "shipping", "price", "buy now", "free bets"),
+    "health": ("patient", "medical", "disease", "vaccine", "therapy"),
+    "science": ("theorem", "experiment", "hypothesis", "molecul", "quantum"),
 }
 
 
-def token_weight(text: str) -> Column:
-    """Estimated tokens of a text, from its length in UTF-8."""
-    return F.ceil(F.octet_length(F.coalesce(F.col(text), F.lit(""))) / BYTES_PER_TOKEN).cast("long")
+def word_count(text: str) -> Column:
+    """Words of a text: its runs of visible characters, and each letter of a script without spaces."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    # Texts of single bytes alone have no such letters, and the shorter pattern is faster.
+    words = F.when(F.octet_length(whole) == F.length(whole), F.regexp_count(whole, F.lit(r"\S++")))
+    return words.otherwise(F.regexp_count(whole, F.lit(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]++"))).cast("long")
 
 
 def topic_of(text: str) -> Column:
@@ -105,20 +109,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], start: str = "tokens")
     return fitted.withColumn("factor", F.col("_w") * F.lit(float(total)) / F.col("tokens")).drop("_w", *[f"_{name}" for name in targets])
 
 
-def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
+def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0, with_text: bool = True) -> DataFrame:
     """``documents`` with ``n_tokens``, ``topic``, ``probability`` and ``sampled``.
 
     ``targets`` is as in :func:`rake`; a dimension without an entry takes its tempered present shares, in which
     no value gains more than MOST_GAIN, so a rare one leaves the others their documents. The
     draw depends on ``doc_id`` and ``seed`` alone, so a repeated run keeps the same documents, and rows of
     one ``doc_id`` with the same probability stay or go together. Null sources and languages count as one value, the
-    empty text. Empty texts have no tokens to weigh and follow their cell. Columns of the four
-    names are replaced.
+    empty text. Texts without a word have no tokens to weigh and follow their cell. Columns of the four
+    names are replaced. Weights and topics are written once, with the other columns, since finding them reads every
+    text whole; the result has no ``text`` unless ``with_text``.
     """
-    named = {name: F.coalesce(F.col(name), F.lit("")) for name in DIMENSIONS if name != "topic"} | {"topic": topic_of("text")}
-    counted = documents.withColumns({"n_tokens": token_weight("text"), "topic": named["topic"]})
+    named = {name: F.coalesce(F.col(name), F.lit("")) for name in DIMENSIONS}
+    counted = documents.withColumns({"n_tokens": word_count("text"), "topic": topic_of("text")})
+    counted, _ = saved(counted if with_text else counted.drop("text"), "weighed-documents")
     # A cell of blank texts alone still needs a weight.
-    cells = counted.groupBy(*[(named[d] if d != "topic" else F.col(d)).alias(d) for d in DIMENSIONS]).agg(
+    cells = counted.groupBy(*[named[d].alias(d) for d in DIMENSIONS]).agg(
         F.greatest(F.sum("n_tokens"), F.lit(1)).alias("tokens"))
     given = targets or {}
     cells = checkpoint(tempered(checkpoint(cells), [d for d in DIMENSIONS if d not in given]))
@@ -126,7 +132,7 @@ def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None
     factors = checkpoint(rake(cells, wanted, "goal").select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor"))
     top, n_cells = factors.agg(F.max("factor"), F.count(F.lit(1))).first()
     factors = factors.select(*[f"_{d}" for d in DIMENSIONS], (F.col("factor") / F.lit(top or 1.0)).alias("_probability"))
-    same = reduce(Column.__and__, [(named[d] if d != "topic" else F.col(d)) == F.col(f"_{d}") for d in DIMENSIONS])
+    same = reduce(Column.__and__, [named[d] == F.col(f"_{d}") for d in DIMENSIONS])
     joined = counted.join(F.broadcast(factors) if n_cells <= CELLS_PER_TASK else factors, same, "left")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     joined = joined.withColumn("probability", F.coalesce("_probability", F.lit(0.0)))

@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its sampling probability for the target mixture, and whether it was drawn."""
-    rated = mixture.sample_to_targets(_table(spark, folder, "documents"))
+    rated = mixture.sample_to_targets(_table(spark, folder, "documents"), with_text=False)
     return rated.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 

@@ -164,6 +164,13 @@ def test_rare_values_do_not_thin_out_the_mixture(spark):
     assert kept(usual, langs, sources) > 0.5 and odd > 1 / mixture.MOST_GAIN ** 3
 
 
+def test_topics_and_word_counts(spark):
+    texts = ["The court sat", "A new compiler", "Best price", "a vaccine", "One molecule", "naïve café  au lait", "我们 去北京 ok", "ไป", "", None]
+    got = mixture.sample_to_targets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.topic for r in got] == ["law", "computing", "commerce", "health", "science", *["general"] * 5]
+    assert [r.n_tokens for r in got] == [3, 3, 2, 2, 2, 4, 6, 2, 0, 0]
+
+
 def test_boilerplate_by_host(spark):
     pages = [(i, "big", ["menu", f"text {i}", "menu"] if i % 2 else [f"text {i}"]) for i in range(40)]
     pages += [(100, "small", ["menu", "own"]), (101, None, None), (102, None, [])]
