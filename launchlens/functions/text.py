@@ -16,3 +16,8 @@ def number_text(value: Column) -> Column:
     """A double as text, whole numbers without decimals ('4', '2.5')."""
     whole = value == F.floor(value)
     return F.when(whole, value.cast("long").cast("string")).otherwise(value.cast("string"))
+
+
+#: Letters of scripts written without spaces between words, as ranges for a pattern: Thai, Lao, Burmese, Khmer,
+#: Japanese and Chinese.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint
+from ..functions.text import UNSPACED
 from .storage import saved
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -29,9 +30,6 @@ ROUNDS_AT_ONCE = 4
 #: Cells that one task scales; beyond that they are spread over more tasks.
 CELLS_PER_TASK = 200_000
 
-#: Letters of scripts written without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
-_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
-
 #: Words that tell a topic, in order of precedence.
 TOPICS = {
     "law": ("license", "licence", "copyright", "warranty", "warranties", "liabilit", "court"),
@@ -47,7 +45,7 @@ def word_count(text: str) -> Column:
     whole = F.coalesce(F.col(text), F.lit(""))
     # Texts of single bytes alone have no such letters, and the shorter pattern is faster.
     words = F.when(F.octet_length(whole) == F.length(whole), F.regexp_count(whole, F.lit(r"\S++")))
-    return words.otherwise(F.regexp_count(whole, F.lit(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]++"))).cast("long")
+    return words.otherwise(F.regexp_count(whole, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]++"))).cast("long")
 
 
 def topic_of(text: str) -> Column:

@@ -199,6 +199,26 @@ def test_contamination_tolerates_replaced_words(spark):
     assert contamination.find_contamination(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_contamination_inside_long_items_and_of_short_ones(spark):
+    long_item = [f"w{i}" for i in range(40)]
+    items, texts, expected = [(0, " ".join(long_item))], [], set()
+    for places in combinations(range(15), 3):
+        texts.append(" ".join(["x", *["other" if k in places else w for k, w in enumerate(long_item[12:27])], "y"]))
+        expected.add((len(texts) - 1, 0))
+    for n in (1, 3, 5, 8, 9, 10, 11, 12, 13, 14):
+        item = [f"s{n}w{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for places in combinations(range(n), n // 5 if n >= 8 else 0):
+            texts.append(" ".join(["x", *["other" if k in places else w for k, w in enumerate(item)]]))
+            expected.add((len(texts) - 1, n))
+    items.append((99, "北京是中国的首都吗"))
+    texts += ["他问北京是中国的首都吗。", "北京是首都"]
+    expected.add((len(texts) - 2, 99))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.find_contamination(documents(spark, texts), benchmark).collect()}
+    assert got == expected
+
+
 def test_totals_by_limit_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lengths, "BAND", 16)
     sizes = [random.Random(9 + i).randint(0, 90) for i in range(300)]
