@@ -19,7 +19,7 @@ from .workers import ship_package
 
 LONGEST_GRAM = 4
 PROFILE_SIZE = 400
-#: Labelled documents that language profiles are learned from, at most about this many.
+#: Labelled documents of each language that its profile is learned from, at most about this many.
 TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
 
@@ -48,13 +48,16 @@ def top_grams(text: str) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``lang``, ``gram``, ``place`` (from 0): one profile per language of ``labelled`` (``text``, ``lang``).
 
-    Rows without a language or text are ignored. Beyond ``max_documents`` rows, an even share of them is
-    drawn by a hash of the text.
+    Rows without a language or text are ignored. Of a language with more than ``max_documents`` rows, about
+    so many are drawn by a hash of the text; the text with the least hash always takes part, so every language
+    gets a profile.
     """
     ship_package(labelled.sparkSession)
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, max_documents / max(1, known.select("lang").count()))
-    drawn = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    known = known.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("_draw"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"), F.min("_draw").alias("_least"))
+    drawn = known.join(F.broadcast(sizes), "lang").filter(
+        (F.col("_draw") < F.lit(1_000_000 * max_documents) / F.col("_rows")) | (F.col("_draw") == F.col("_least")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

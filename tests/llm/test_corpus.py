@@ -219,6 +219,11 @@ def test_contamination_inside_long_items_and_of_short_ones(spark):
     assert got == expected
 
 
+def test_rare_languages_get_a_profile(spark):
+    df = documents(spark, [f"common text {i}" for i in range(3000)] + ["seldom"], ["en"] * 3000 + ["xx"])
+    assert {r.lang for r in language.learn_profiles(df, 10).select("lang").distinct().collect()} == {"en", "xx"}
+
+
 def test_totals_by_limit_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lengths, "BAND", 16)
     sizes = [random.Random(9 + i).randint(0, 90) for i in range(300)]
