@@ -22,16 +22,29 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` of its own for every row, as ids can be null or repeated; written, so that it stays."""
+    return saved(docs.select(*COLUMNS).withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")[0]
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    """One row of each group of near duplicates: the one with the least id, rows without an id last.
+
+    Of rows that share an id and a group one stays; rows of one id in different groups are different documents.
+    """
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    groups = simhash.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
+    return rows.join(groups.filter("doc_id = component_id").select("doc_id.row_id"), "row_id", "left_semi").select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = contamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Documents without a passage of the benchmark. Items of fewer than four words, such as names, are no
+    passages: clean documents hold them as well."""
+    rows, benchmark = numbered(docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    passages = benchmark.filter(F.size(contamination.word_hashes("text")) >= contamination.RUN)
+    found = contamination.find_contamination(rows.select(F.col("row_id").alias("doc_id"), "text"), passages)
+    return rows.join(found.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(*COLUMNS)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from launchlens.llm import boilerplate, contamination, huffman, language, lengths, mixture, mtree, sharding, simhash, tokens, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, score double"
@@ -224,6 +225,15 @@ def test_rare_languages_get_a_profile(spark):
     assert {r.lang for r in language.learn_profiles(df, 10).select("lang").distinct().collect()} == {"en", "xx"}
 
 
+def test_one_row_of_each_group_stays_without_and_with_repeated_ids(spark):
+    rng = random.Random(12)
+    one, two, three = (" ".join(words(rng, 200)) for _ in range(3))
+    rows = [(None, one), (None, two), (5, two), (7, three), (7, three), (7, three)]
+    df = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    got = corpus_pipeline.keep_one_of_each_group(spark, df, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, one), (5, two), (7, three)]
+
+
 def test_totals_by_limit_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lengths, "BAND", 16)
     sizes = [random.Random(9 + i).randint(0, 90) for i in range(300)]
