@@ -42,6 +42,8 @@ Model = tuple[list[str], list[tuple[float, float]], tuple[float, float]]
 
 WORD_END = "$"
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: A word with the digits in it, and one with its inner signs too, without the punctuation around it.
+_WITH_DIGITS, _WITH_SIGNS = re.compile(r"[^\W_]+"), re.compile(r"[^\W_].*[^\W_]")
 _OPENING, _CLOSING = re.compile(r"""["\u201c\u201e\u00ab]"""), re.compile(r"""["\u201d\u201c\u00bb]""")
 #: Words that report someone else's speech, and words that address the reader, in four languages.
 REPORTING = frozenset("said says wrote quoted called word term sagte schrieb nannte wort dijo escribió llamó palabra dit écrit appelé mot".split())
@@ -139,7 +141,11 @@ class Scorer:
         if len(self._met) > REMEMBERED_WORDS:
             self._met.clear()
         for word in distinct - self._met:
-            found = [m for run in _LETTERS.findall(word) if (m := self._lexicon.match(run))]
+            runs = _LETTERS.findall(word)
+            if not word.isalpha():
+                # A digit or sign can stand for a letter; the lexicon's end mark is none of a word's signs.
+                runs += [x.replace(WORD_END, "*") for x in _WITH_DIGITS.findall(word) + _WITH_SIGNS.findall(word)]
+            found = [m for run in runs if (m := self._lexicon.match(run))]
             if found:
                 self._hits[word] = min(found, key=lambda m: m[1])
             self._met.add(word)

@@ -270,6 +270,14 @@ def test_lexicon_matches_one_edit():
     assert lexicon.match("zapped") == (2, 0) and lexicon.match("zip") is None
 
 
+def test_digits_and_signs_inside_words_count_as_one_edit():
+    # Made-up words stand for insults.
+    scorer = toxicity.Scorer(["grubble$"], [(1.0, 1.0)], (0.0, 0.0))
+    for text in ("gru8ble", "(gru*ble)!", "gru$ble,", "you/gru8ble", "gr.ubble"):
+        assert scorer.hits(text) == {(0, 1): False}, text
+    assert scorer.hits("well-grubble 2") == {(0, 0): False} and not scorer.hits("gr8bl3 12 a-b")
+
+
 def test_toxicity_is_learned_and_quotation_counts_less(spark):
     rng = random.Random(11)
     texts = [" ".join([*words(rng, 20), "you", "grubble" if i % 4 == 0 else "fine", *words(rng, 20)]) for i in range(200)]
