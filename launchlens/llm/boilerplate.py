@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MAX_RATIO = 0.1
 #: Pages that must hold a line before it can be boilerplate, so that small sites keep their texts.
 MIN_PAGES = 5
+#: On smaller sites, a line on at least so many pages and this share of them is boilerplate as well.
+FEW_PAGES, NEARLY_ALL = 3, 0.9
 #: Tasks that one host's pages are spread over when they meet its boilerplate.
 HOST_PARTS = 64
 
@@ -43,7 +45,9 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
     totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("_pages"))
     keys = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
     seen = rows.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    common = seen.filter(F.col("n") >= min_pages).join(totals, "host").filter(F.col("n") > max_ratio * F.col("_pages"))
+    least = min(min_pages, FEW_PAGES)
+    often = (F.col("n") >= min_pages) | (F.col("n") >= NEARLY_ALL * F.col("_pages"))
+    common = seen.filter(F.col("n") >= least).join(totals, "host").filter(often & (F.col("n") > max_ratio * F.col("_pages")))
     known = common.groupBy("host").agg(F.collect_list("line").alias("_common"))
     known = known.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     joined = rows.withColumn("_part", F.pmod(F.hash("lines"), F.lit(HOST_PARTS))).join(known, ["host", "_part"], "left")

@@ -184,6 +184,13 @@ def test_boilerplate_by_host(spark):
     assert [tuple(r) for r in seen] == [(["One two", "Three", "four"], "site.org"), ([], "")]
 
 
+def test_boilerplate_of_small_sites(spark):
+    pages = [(i, "three", ["menu", f"text {i}"]) for i in range(3)] + [(i, "four", ["menu"] if i < 13 else ["own"]) for i in range(10, 14)]
+    df = spark.createDataFrame(pages, "page_id long, host string, lines array<string>")
+    got = {r.page_id: r.lines for r in boilerplate.drop_boilerplate(df).collect()}
+    assert got == {0: ["text 0"], 1: ["text 1"], 2: ["text 2"], 10: ["menu"], 11: ["menu"], 12: ["menu"], 13: ["own"]}
+
+
 def test_contamination_tolerates_replaced_words(spark):
     rng = random.Random(7)
     item = [f"w{i}" for i in range(15)]
