@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import boilerplate, contamination, huffman, language, lengths, mixture, mtree, sharding, simhash, tokens, toxicity
+from . import boilerplate, contamination, huffman, language, lengths, mixture, mtree, repeats, sharding, simhash, tokens, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 40
@@ -104,3 +104,9 @@ def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> D
     return placed.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
                          F.lit("key").alias("law"), "shard", F.col("slot").cast("long"),
                          sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1)).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in a passage of an earlier one, and a checksum of the others."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), "removed")
