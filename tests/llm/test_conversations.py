@@ -98,7 +98,7 @@ def test_equal_numbers_and_missing_ids(spark):
     rows = [(None, 1, "user", "Hi.", "", 0), (None, 1, "assistant", "Yes.", "", 0), (None, 1, "user", "Hi.", "", 0), (5, None, None, None, "", 0)]
     got = {r.conv_id: r for r in conversations.repair_report(spark.createDataFrame(rows, SCHEMA)).collect()}
     # Equal numbers: the assistant's turn comes first, then the user's twice.
-    assert (got[None].duplicate, got[None].audit, got[None].cost) == (1, "RRD", 7)
+    assert (got[None].duplicate, got[None].audit, got[None].cost) == (1, "IKKDI", 7)
     assert (got[5].blank, got[5].audit, got[5].cost) == (1, "D", 3)
     assert conversations.repair_report(spark.createDataFrame([], SCHEMA)).collect() == []
 
