@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 # The planar system the map layers and launch points are delivered in (UTM zone 23 south, SIRGAS 2000).
 UTM_23S = "EPSG:31983"
+# Declared on a layer whose features are each in a system of their own; equal to no system of another table.
+MIXED = "mixed"
 
 
 class CrsMismatch(ValueError):

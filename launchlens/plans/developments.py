@@ -34,8 +34,13 @@ ALL_INPUTS = ("launch_records", "price_index", "zoning_areas", "zone_classes", "
 def residential_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current residential rows with a point, NaN read as NULL, with the real price per unit."""
     rows = located(current(spark, base_dir)).filter(F.col("origem") == RESIDENTIAL)
-    rows = deflate(rows, table(spark, base_dir, "price_index"))
+    return unit_rows(deflate(rows, table(spark, base_dir, "price_index")))
+
+
+def unit_rows(rows: DataFrame, *more: str) -> DataFrame:
+    """The columns that :func:`rollup` reads from located launches with a real price, and the columns ``more``."""
     return rows.select(
+        *more,
         "id", "x", "y", "received_at", "nome_empre", "endereco", "agente", "data_lanca",
         F.col("num_total_").alias("w"),
         nan_to_null(F.col("vagas")).alias("vagas"),
@@ -47,8 +52,9 @@ def residential_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def rollup(rows: DataFrame, small_area: float = SMALL_AREA, discount: float = DISCOUNT) -> DataFrame:
-    """One row per location with every summed measure, NULL-propagating as the analysis requires."""
+def rollup(rows: DataFrame, small_area: float = SMALL_AREA, discount: float = DISCOUNT,
+           keys: tuple[str, ...] = ("x", "y")) -> DataFrame:
+    """One row per location (or per ``keys``) with every summed measure, NULL-propagating as the analysis requires."""
     w = F.col("w")
     area = F.col("area")
     small = F.coalesce(F.lit(discount) * area < F.lit(small_area), F.lit(False))
@@ -56,7 +62,7 @@ def rollup(rows: DataFrame, small_area: float = SMALL_AREA, discount: float = DI
     complete = area.isNotNull() & w.isNotNull()
     first = F.min(F.struct("received_at", "id", "nome_empre", F.upper(F.col("endereco")).alias("endereco")))
     first_agent = F.min(F.when(F.col("agente").isNotNull(), F.struct("received_at", "id", "agente")))
-    return rows.groupBy("x", "y").agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         first.alias("_first"),
         first_agent.alias("_agent"),

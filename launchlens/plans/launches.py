@@ -9,6 +9,7 @@ from ..config import broadcast_if_small, memoised
 from ..functions.bands import unit_area_band
 from ..functions.crs import crs_of
 from ..functions.projection import utm_to_lonlat
+from ..functions.text import address_key
 from ..operators import spatial
 from ..operators.numbering import global_row_number
 from ..operators.skew import hot_keys, salted_join
@@ -108,15 +109,17 @@ def deflation_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per location: nearest kept zoning polygon, its distance and zone columns (materialised)."""
-    def build():
-        zoning = zoning_kept(spark, base_dir)
-        polys = spatial.polygon_table(zoning)
-        spatial.check_crs(polys.boxes, polys, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
-        near = spatial.nearest(location_points(spark, base_dir), polys)
-        attrs = broadcast_if_small(zoning.select("feature_id", *ZONE_COLUMNS))
-        return near.join(attrs, "feature_id", "left")
     key = ("nearest_zone", signature(spark, base_dir, "launch_records", "zoning_areas", "zone_classes"))
-    return memoised(spark, key, build)
+    return memoised(spark, key, lambda: zones_of(spark, base_dir, location_points(spark, base_dir)))
+
+
+def zones_of(spark: SparkSession, base_dir: str, points: DataFrame) -> DataFrame:
+    """The nearest kept zoning polygon of distinct ``points``, its distance and zone columns."""
+    zoning = zoning_kept(spark, base_dir)
+    polys = spatial.polygon_table(zoning)
+    spatial.check_crs(polys.boxes, polys, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
+    attrs = broadcast_if_small(zoning.select("feature_id", *ZONE_COLUMNS))
+    return spatial.nearest(points, polys).join(attrs, "feature_id", "left")
 
 
 def nearest_zone_for_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,3 +180,17 @@ def reproject_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launch locations converted from UTM 23S metres to SIRGAS 2000 longitude and latitude."""
     return utm_to_lonlat(location_points(spark, base_dir))
 
+
+def recover_missing_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A location for launches whose geocoding failed: that of the other launches at the same address.
+
+    Launches with several candidate points, or none, stay unresolved. Points are made distinct per address before they
+    are counted, so an address that a large part of the feed shares is reduced where it is read.
+    """
+    rows = with_xy(current(spark, base_dir)).select("id", "x", "y", address_key(F.col("endereco")).alias("address"))
+    has_point = F.col("x").isNotNull() & F.col("y").isNotNull()
+    places = rows.filter(has_point & F.col("address").isNotNull()).select("address", "x", "y").distinct()
+    known = places.groupBy("address").agg(F.count(F.lit(1)).alias("n_points"), F.min("x").alias("x"), F.min("y").alias("y"))
+    found = rows.filter(~has_point).select("id", "address").join(known, "address", "left")
+    single = F.col("n_points") == 1
+    return found.select("id", F.coalesce("n_points", F.lit(0)).alias("n_points"), F.when(single, F.col("x")).alias("x"), F.when(single, F.col("y")).alias("y"))

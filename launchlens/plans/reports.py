@@ -390,6 +390,13 @@ def land_band_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("fx_area_terreno", F.col("median_area_terreno").alias("median_area"), "level")
 
 
+def land_per_unit_band_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land-per-unit bands ranked by the median land per unit of their developments."""
+    dev = development_measures(spark, base_dir).select("fx_cota_parte", "cota_parte")
+    ranked = reorder_by_median(dev, "fx_cota_parte", "cota_parte")
+    return ranked.select("fx_cota_parte", F.col("median_cota_parte").alias("median_cota"), "level")
+
+
 def scenarios_by_zone_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parking limits under the three rules by zone group and year since 2019, each development once.
 

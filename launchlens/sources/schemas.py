@@ -84,6 +84,11 @@ CORRIDOR_LABELS = _fields(("position", T.IntegerType()), ("labels", T.StringType
 
 PRICE_INDEX = _fields(("index_name", T.StringType()), ("month", T.DateType()), ("value", T.DoubleType()))
 
+# Areas along planned transit lines; each row names its own coordinate system. Read by the jobs on planned lines only.
+PLANNED_CORRIDORS = _fields(
+    ("feature_id", T.LongType()), ("nome", T.StringType()), ("publisher", T.StringType()), ("crs", T.StringType()), ("geometry", POLYGON),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "launch_records": LAUNCH_RECORDS,
     "zoning_areas": ZONING_AREAS,
