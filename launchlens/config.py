@@ -119,6 +119,13 @@ def memoised(spark: SparkSession, key: tuple, build, partition_by: list[str] | N
     return df
 
 
+def adopt(spark: SparkSession, key: tuple, df: DataFrame) -> DataFrame:
+    """Use ``df``, a written table, wherever this session asks :func:`memoised` for ``key``."""
+    with _LOCK:
+        _MEMO[(spark.sparkContext.applicationId, *key)] = df
+    return df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -300,7 +300,12 @@ def development_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         layers = development_layers(spark, base_dir).drop("x", "y")
         rows = development_measures(spark, base_dir).join(layers, "id_empreendimento")
         return rows.withColumns({"geometry": F.struct("x", "y"), "ano": F.col("ano").cast("int")})
-    return memoised(spark, ("development_rows", signature(spark, base_dir, *ALL_INPUTS)), build, partition_by=["ano"])
+    return memoised(spark, development_rows_key(spark, base_dir), build, partition_by=["ano"])
+
+
+def development_rows_key(spark: SparkSession, base_dir: str) -> tuple:
+    """What the session keeps the development rows under; changes with their input files."""
+    return "development_rows", signature(spark, base_dir, *ALL_INPUTS)
 
 
 # ---- per-development jobs ---------------------------------------------------------------------------

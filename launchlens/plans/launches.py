@@ -154,8 +154,12 @@ def launch_table(spark: SparkSession, base_dir: str) -> DataFrame:
         small = attrs.select("x", "y", "id_empreendimento", "endereco_duplicado", *ZONE_COLUMNS)
         joined = salted_join(rows, small, ["x", "y"], hot, "id", how="left")
         return joined.withColumn("endereco", F.upper(F.col("endereco_raw"))).drop("endereco_raw")
-    key = ("launches", signature(spark, base_dir, "launch_records", "price_index", "zoning_areas", "zone_classes"))
-    return memoised(spark, key, build, partition_by=["ano"])
+    return memoised(spark, launch_table_key(spark, base_dir), build, partition_by=["ano"])
+
+
+def launch_table_key(spark: SparkSession, base_dir: str) -> tuple:
+    """What the session keeps the launch table under; changes with its input files."""
+    return "launches", signature(spark, base_dir, "launch_records", "price_index", "zoning_areas", "zone_classes")
 
 
 LAUNCH_COLUMNS = ["id", "id_empreendimento", "endereco", "endereco_duplicado", "preco_deflacionado", "ano",

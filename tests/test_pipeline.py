@@ -45,10 +45,10 @@ def test_changed_inputs_are_prepared_anew(spark, tmp_path):
     out, table = str(tmp_path / "out"), str(tmp_path / "t.parquet")
     spark.range(3).write.parquet(table)
     first = input_signature(spark, table)
-    prepare._mark(spark, out, "zoning", 3, first)
-    assert prepare._done(spark, out, "zoning", input_signature(spark, table)) == 3
+    prepare.mark_completed(spark, out, "zoning", 3, first)
+    assert prepare.completed(spark, out, "zoning", input_signature(spark, table)) == 3
     spark.range(4).write.mode("overwrite").parquet(table)
-    assert prepare._done(spark, out, "zoning", input_signature(spark, table)) is None
+    assert prepare.completed(spark, out, "zoning", input_signature(spark, table)) is None
 
 
 def test_empty_layers_have_a_row_in_the_profile(spark, data_root, tmp_path):
