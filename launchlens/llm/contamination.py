@@ -27,6 +27,8 @@ RUN = 4
 WORD_FOR_WORD = 8
 #: The words of a span that each kind of seed hashes: the masks, then runs of 1 to RUN words.
 SHAPES = (*MASKS, *[tuple(range(n)) for n in range(1, RUN + 1)])
+#: Words of a document that travel together with each of their spans, beside a margin that holds any window around one.
+BLOCK, MARGIN = 300, 2 * WINDOW_WORDS
 #: Benchmark spans per pass over the documents; a row is about 120 bytes, so a pass broadcasts up to 60 MB.
 SPANS_AT_ONCE = 500_000
 
@@ -77,6 +79,13 @@ def best_share(hashes: Column, begin: Column, window: Column) -> Column:
     return found / F.least(F.size(window), F.lit(WINDOW_WORDS))
 
 
+def blocks(hashes: Column) -> Column:
+    """The words in pieces of BLOCK words and a margin on both sides, so that long texts cost no more a word than short
+    ones. Every window lies whole in one of them."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.transform(starts, lambda at: F.slice(hashes, F.greatest(at - MARGIN, F.lit(0)) + 1, BLOCK + MARGIN + F.least(at, F.lit(MARGIN))))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, item: str = "item_id") -> DataFrame:
     """``doc_id``, the benchmark item, and ``share``: the greatest share of a window's words found in place.
 
@@ -87,7 +96,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, item: str = "
     spans, _ = saved(benchmark_spans(benchmark, item), "benchmark-spans")
     passes = max(1, -(-spans.count() // SPANS_AT_ONCE))
     shapes = sorted(r.shape for r in spans.select("shape").distinct().collect()) or [0]
-    docs = documents.select("doc_id", word_hashes("text").alias("h"))
+    docs = documents.select("doc_id", word_hashes("text").alias("h")).select("doc_id", F.explode(blocks(F.col("h"))).alias("h"))
     docs = docs.select("doc_id", "h", F.posexplode(seeds(F.col("h"), shapes)).alias("k", "seed"))
 
     def matches(part: DataFrame) -> DataFrame:

@@ -117,6 +117,8 @@ def identify_language(documents: DataFrame, learned: DataFrame) -> DataFrame:
         found = [profiles.nearest(x) if profiles.langs and x.strip() else blank for x in letters]
         return pd.DataFrame(found, columns=["lang", "score"])
 
+    # Marks such as accents belong to words, but make none.
+    letters = F.when(F.col("text").rlike(r"\p{L}"), letters_only("text")).otherwise("")
     # Spark copies a deterministic function into every filter on its result and would call it twice.
-    rated = documents.withColumn("_found", nearest.asNondeterministic()(letters_only("text")))
+    rated = documents.withColumn("_found", nearest.asNondeterministic()(letters))
     return rated.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")

@@ -71,18 +71,17 @@ def tempered(cells: DataFrame, dimensions: Iterable[str]) -> DataFrame:
     return cells.withColumn("goal", goal)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], start: str = "tokens") -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """``cells`` with ``factor``: how many times its present share of ``tokens`` each cell should have.
 
     ``targets`` gives for each dimension its values and their ``share``, on any scale. Values without a
     share get factor 0, shares of values that no cell has are ignored. Fitting ends when every dimension
     is within TOLERANCE, or when rounds no longer bring it nearer because the targets contradict each other.
-    It sets out from the shares of the column ``start``.
     """
-    total, begun = cells.agg(F.sum("tokens"), F.sum(start)).first()
+    total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
         return cells.withColumn("factor", F.lit(0.0))
-    fitted = cells.withColumn("_w", F.col(start) / F.lit(float(begun)))
+    fitted = cells.withColumn("_w", F.col("tokens") / F.lit(float(total)))
     for name, shares in targets.items():
         fitted = fitted.join(shares.select(name, F.col("share").alias(f"_{name}")), name, "left").fillna(0.0, [f"_{name}"])
     tasks = -(-fitted.count() // CELLS_PER_TASK)
@@ -113,13 +112,14 @@ def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None
     ``targets`` is as in :func:`rake`; a dimension without an entry takes its tempered present shares, in which
     no value gains more than MOST_GAIN, so a rare one leaves the others their documents. The
     draw depends on ``doc_id`` and ``seed`` alone, so a repeated run keeps the same documents, and rows of
-    one ``doc_id`` with the same probability stay or go together. Null sources and languages count as one value, the
+    one ``doc_id`` with the same probability stay or go together; rows without an id are drawn by their text. Null sources and languages count as one value, the
     empty text. Texts without a word have no tokens to weigh and follow their cell. Columns of the four
     names are replaced. Weights and topics are written once, with the other columns, since finding them reads every
     text whole; the result has no ``text`` unless ``with_text``.
     """
     named = {name: F.coalesce(F.col(name), F.lit("")) for name in DIMENSIONS}
-    counted = documents.withColumns({"n_tokens": word_count("text"), "topic": topic_of("text")})
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    counted = documents.withColumns({"n_tokens": word_count("text"), "topic": topic_of("text"), "_drawn": drawn})
     counted, _ = saved(counted if with_text else counted.drop("text"), "weighed-documents")
     # A cell of blank texts alone still needs a weight.
     cells = counted.groupBy(*[named[d].alias(d) for d in DIMENSIONS]).agg(
@@ -127,11 +127,11 @@ def sample_to_targets(documents: DataFrame, targets: dict[str, DataFrame] | None
     given = targets or {}
     cells = checkpoint(tempered(checkpoint(cells), [d for d in DIMENSIONS if d not in given]))
     wanted = {d: given[d] if d in given else cells.groupBy(d).agg(F.sum("goal").alias("share")) for d in DIMENSIONS}
-    factors = checkpoint(rake(cells, wanted, "goal").select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor"))
+    factors = checkpoint(rake(cells, wanted).select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor"))
     top, n_cells = factors.agg(F.max("factor"), F.count(F.lit(1))).first()
     factors = factors.select(*[f"_{d}" for d in DIMENSIONS], (F.col("factor") / F.lit(top or 1.0)).alias("_probability"))
     same = reduce(Column.__and__, [named[d] == F.col(f"_{d}") for d in DIMENSIONS])
     joined = counted.join(F.broadcast(factors) if n_cells <= CELLS_PER_TASK else factors, same, "left")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod("_drawn", F.lit(1 << 52)) / F.lit(float(1 << 52))
     joined = joined.withColumn("probability", F.coalesce("_probability", F.lit(0.0)))
-    return joined.withColumn("sampled", draw < F.col("probability")).drop("_probability", *[f"_{d}" for d in DIMENSIONS])
+    return joined.withColumn("sampled", draw < F.col("probability")).drop("_probability", "_drawn", *[f"_{d}" for d in DIMENSIONS])

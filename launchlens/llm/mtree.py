@@ -154,14 +154,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
     Both tables hold ``vec_id`` and ``v``, an array of integers. A query's own ``vec_id`` is no candidate.
     Equal scores rank by the smaller ``vec_id``; fewer than ``k`` candidates are all returned. Only vectors
-    of the query's dimension are compared. Null ids and vectors that are null, empty or hold nulls take no part; see :func:`usable`.
+    of the query's dimension are compared. A query id that occurs several times is searched once, with the least
+    of its vectors. Null ids and vectors that are null, empty or hold nulls take no part; see :func:`usable`.
     """
     def whole(df: DataFrame) -> DataFrame:
         return df.select("vec_id", "v").filter(F.col("vec_id").isNotNull() & (F.size("v") > 0) & F.coalesce(F.forall("v", lambda x: x.isNotNull()), F.lit(False)))
 
     spark = vectors.sparkSession
     trees, length2 = pack_trees(whole(vectors))
-    asked, _ = saved(whole(queries), "vector-queries")
+    asked, _ = saved(whole(queries).groupBy("vec_id").agg(F.min("v").alias("v")), "vector-queries")
     passes = max(1, -(-asked.count() // QUERIES_AT_ONCE))
 
     def searched(part: DataFrame) -> DataFrame:
@@ -180,7 +181,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
             columns = list(zip(*rows, strict=True)) or [(), (), ()]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-        return trees.mapInArrow(run, "query_id long, vec_id long, score long")
+        found, _ = saved(trees.mapInArrow(run, "query_id long, vec_id long, score long"), "vector-hits")
+        wanted.unpersist()
+        return found
 
     found = reduce(DataFrame.unionAll, [searched(asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == n)) for n in range(passes)])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

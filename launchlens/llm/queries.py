@@ -99,10 +99,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
     """The shard and slot of every document, its size and checksum, and its shard if there were one more."""
-    placed = sharding.assign_shards(_table(spark, folder, "documents"), "doc_id", [1.0] * shards)
     text = F.coalesce("text", F.lit(""))
-    return placed.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-                         F.lit("key").alias("law"), "shard", F.col("slot").cast("long"),
+    sized = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.assign_shards(sized, "doc_id", [1.0] * shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"),
                          sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1)).cast("int").alias("grown_shard"))
 
 

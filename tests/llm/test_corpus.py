@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from launchlens.llm import boilerplate, contamination, huffman, language, lengths, mixture, mtree, sharding, simhash, tokens, toxicity
+from launchlens.llm import boilerplate, contamination, huffman, language, lengths, mixture, mtree, queries, sharding, simhash, tokens, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, score double"
 
@@ -304,3 +304,75 @@ def test_shards_move_only_to_the_new_one(spark):
     assert all(s == list(range(len(s))) for s in sizes) and abs(len(sizes[2]) - 2000) < 150
     with pytest.raises(ValueError):
         sharding.assign_shards(df, "key", [])
+
+
+def test_raking_equals_plain_proportional_fitting(spark):
+    rng = np.random.default_rng(20)
+    tokens = rng.integers(1, 1000, (4, 3, 5)).astype(float) * (rng.random((4, 3, 5)) < 0.7)
+    tokens[0, 0] = tokens[1, 1] = 5000  # sources and languages go together
+    cells = [(f"s{i}", f"l{j}", f"t{k}", int(tokens[i, j, k])) for i, j, k in zip(*np.nonzero(tokens))]
+    shares = {"source": rng.random(4), "lang": rng.random(3), "topic": rng.random(5)}
+    targets = {d: spark.createDataFrame([(f"{d[0]}{i}", float(x)) for i, x in enumerate(v)], f"{d} string, share double") for d, v in shares.items()}
+    got = {(r.source, r.lang, r.topic): r.factor for r in mixture.rake(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), targets).collect()}
+    fitted = tokens / tokens.sum()
+    for _ in range(2000):
+        for axis, v in enumerate(shares.values()):
+            others = tuple({0, 1, 2} - {axis})
+            fitted *= np.expand_dims(v / v.sum() / fitted.sum(others), others)
+    for (s, l, t, n) in cells:
+        assert math.isclose(got[s, l, t], fitted[int(s[1]), int(l[1]), int(t[1])] * tokens.sum() / n, rel_tol=1e-3, abs_tol=1e-5)
+
+
+def test_default_targets_move_the_shares(spark):
+    sources = ["big"] * 90 + ["small"] * 10
+    rows = mixture.sample_to_targets(documents(spark, ["one two three four"] * 100, ["en"] * 100, sources)).collect()
+    chance = {r.source: r.probability for r in rows}
+    assert chance["small"] == 1 and 0.4 < chance["big"] < 0.6
+    unnamed = spark.createDataFrame([(None, f"text {i}", "en", "small" if i % 50 == 0 else "big") for i in range(1000)], "doc_id long, text string, lang string, source string")
+    assert 300 < mixture.sample_to_targets(unnamed).filter("sampled").count() < 800  # drawn one by one
+
+
+def test_copies_of_an_article_are_no_boilerplate(spark):
+    pages = [(i, "three", ["A", "long", "article"]) for i in range(3)] + [(10 + i, "big", ["menu", "copied text"]) for i in range(6)]
+    pages += [(20 + i, "big", ["menu", f"text {i}"]) for i in range(14)]
+    df = spark.createDataFrame(pages, "page_id long, host string, lines array<string>")
+    got = {r.page_id: r.lines for r in boilerplate.drop_boilerplate(df).collect()}
+    assert got == {i: [x for x in lines if x != "menu"] for i, _, lines in pages}
+    assert boilerplate.drop_boilerplate(df.limit(0)).collect() == []
+
+
+def test_boilerplate_lists_too_long_to_send(spark, monkeypatch):
+    monkeypatch.setattr(boilerplate, "LINES_TO_SEND", 0)
+    test_copies_of_an_article_are_no_boilerplate(spark)
+    test_boilerplate_by_host(spark)
+
+
+def test_contamination_anywhere_in_a_long_text(spark):
+    item = [f"w{i}" for i in range(15)]
+    texts = [" ".join(["x"] * at + [w if k % 6 else "other" for k, w in enumerate(item)] + ["y"] * (900 - at)) for at in range(270, 330, 3)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.share for r in contamination.find_contamination(documents(spark, texts), benchmark).collect()}
+    assert got == dict.fromkeys(range(len(texts)), 12 / 15)
+
+
+def test_no_letter_means_no_language(spark):
+    learned = language.learn_profiles(documents(spark, ["plain words"] * 9))
+    got = language.identify_language(documents(spark, ["❤️ 12", "é", "12"]), learned).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["und", "en", "und"]
+
+
+def test_repeated_query_ids_are_searched_once(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(12)], "vec_id long, v array<long>")
+    queries_ = vectors.filter("vec_id = 3")
+    got = mtree.top_products(vectors, queries_.union(queries_)).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [11, 10, 9, 8, 7, 6, 5, 4, 2, 1]
+
+
+def test_document_shards_report_sizes_and_checksums(spark, tmp_path):
+    texts = ["é", None, "", "same", "same"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.document_shards(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        raw = (text or "").encode()
+        assert (got[i]["size"], got[i].text_crc32, got[i].law) == (len(raw) + 16, zlib.crc32(raw), "key")
+        assert 0 <= got[i].shard < 40 and got[i].grown_shard in (got[i].shard, 40)
