@@ -72,10 +72,29 @@ def held_earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _packed(part: int, settled: bool, ids: np.ndarray, hashes: np.ndarray) -> tuple:
-    """Runs of one range; they stand in order of documents, so each id is written once with its number of runs."""
-    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    return part, settled, ids[first].tobytes(), np.diff(np.append(first, len(ids))).astype("<u4").tobytes(), hashes.tobytes()
+def _dealt(hashes: np.ndarray, ids: np.ndarray, settled: bool, parts: int) -> list[tuple]:
+    """Runs packed for the part that they go to: that of their hash or, once settled, that of their document.
+
+    They stand in order of documents, so each id is written once with its number of runs.
+    """
+    part = (ids.astype(np.uint64) if settled else hashes >> np.uint64(20)) % np.uint64(parts)
+    order = np.lexsort((ids, part))
+    hashes, ids, part = hashes[order], ids[order], part[order]
+    rows = []
+    for a, b in _stretches(part):
+        first = np.flatnonzero(np.diff(ids[a:b], prepend=ids[a] - 1))
+        rows.append((int(part[a]), settled, ids[a:b][first].tobytes(), np.diff(np.append(first, b - a)).astype("<u4").tobytes(), hashes[a:b].tobytes()))
+    return rows
+
+
+def _stretches(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each stretch of equal values."""
+    cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    return [(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
 
 
 def _claims(ids: list[int], sizes: list[int], words: np.ndarray, window: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -87,39 +106,32 @@ def _claims(ids: list[int], sizes: list[int], words: np.ndarray, window: int, pa
     whole = starts + window <= ends[document] if len(starts) else np.zeros(0, bool)
     hashes, owner = hashes[whole], np.array(ids, np.int64)[document[whole]]
     settled = held_earlier(hashes, owner)
-    rows = []
-    for done in (True, False):
-        h, o = hashes[settled == done], owner[settled == done]
-        part = (o.astype(np.uint64) if done else h >> np.uint64(20)) % np.uint64(parts)
-        order = np.lexsort((o, part))
-        h, o, part = h[order], o[order], part[order]
-        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
-        rows += [_packed(int(part[a]), done, o[a:b], h[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
+    rows = [row for done in (True, False) for row in _dealt(hashes[settled == done], owner[settled == done], done, parts)]
     for k in range(0, len(rows), 1000):
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[k:k + 1000]), _CLAIMS)], schema=_CLAIMS)
+        yield _table(rows[k:k + 1000], _CLAIMS).to_batches()[0]
 
 
-def _owners(row: dict) -> np.ndarray:
-    return np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["runs"], "<u4"))
+def _unpacked(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and ids of packed runs."""
+    hashes = [np.frombuffer(r["hashes"], np.uint64) for r in rows]
+    ids = [np.repeat(np.frombuffer(r["ids"], np.int64), np.frombuffer(r["runs"], "<u4")) for r in rows]
+    return np.concatenate([np.empty(0, np.uint64), *hashes]), np.concatenate([np.empty(0, np.int64), *ids])
 
 
-def _later_copies(table: pa.Table) -> pa.Table:
-    """For one range: per document, the hashes of runs that an earlier document holds."""
+def _later_copies(table: pa.Table, parts: int) -> pa.Table:
+    """For one part: the runs that an earlier document holds, packed for the part of their document."""
     rows = table.to_pylist()
-    hashes, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for settled in (True, False):
-        some = [r for r in rows if r["settled"] == settled]
-        if some:
-            h, o = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in some]), np.concatenate([_owners(r) for r in some])
-            keep = slice(None) if settled else held_earlier(h, o)
-            hashes.append(h[keep])
-            ids.append(o[keep])
-    h, o = np.concatenate(hashes), np.concatenate(ids)
-    order = np.argsort(o, kind="stable")
-    h, o = h[order], o[order]
-    cuts = [0, *(np.flatnonzero(o[1:] != o[:-1]) + 1).tolist(), len(o)] if len(o) else [0]
-    spans = list(zip(cuts, cuts[1:]))
-    return pa.table([pa.array([int(o[a]) for a, _ in spans], pa.int64()), pa.array([np.unique(h[a:b]).tobytes() for a, b in spans], pa.binary())], schema=_FOUND)
+    hashes, ids = _unpacked([r for r in rows if not r["settled"]])
+    later = held_earlier(hashes, ids)
+    return _table([*(tuple(r.values()) for r in rows if r["settled"]), *_dealt(hashes[later], ids[later], True, parts)], _CLAIMS)
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The different hashes of each document in one row."""
+    hashes, ids = _unpacked(table.to_pylist())
+    order = np.argsort(ids, kind="stable")
+    hashes, ids = hashes[order], ids[order]
+    return _table([(int(ids[a]), np.unique(hashes[a:b]).tobytes()) for a, b in _stretches(ids)], _FOUND)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -127,8 +139,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def repeated_runs(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, hashes): for every document that repeats runs of an earlier one, the hashes of these runs, packed,
-    in one or more rows."""
+    """(doc_id, hashes): for every document that repeats runs of an earlier one, the hashes of these runs, packed."""
     docs = _texts(documents).filter("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // BYTES_A_RANGE))
@@ -149,8 +160,9 @@ def repeated_runs(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         if ids:
             yield from _claims(ids, sizes, np.concatenate(words), window, parts)
 
-    packed = docs.mapInArrow(claims, "part int, settled boolean, ids binary, runs binary, hashes binary")
-    return packed.groupBy("part").applyInArrow(_later_copies, "doc_id long, hashes binary")
+    packed = "part int, settled boolean, ids binary, runs binary, hashes binary"
+    later = docs.mapInArrow(claims, packed).groupBy("part").applyInArrow(lambda table: _later_copies(table, parts), packed)
+    return later.groupBy("part").applyInArrow(_by_document, "doc_id long, hashes binary")
 
 
 def without(words: list[bytes], hashes: np.ndarray, repeated: np.ndarray, window: int) -> tuple[list[bytes], list[dict]]:
@@ -173,7 +185,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     null or has no word gives an empty text. Rows that share an id don't remove each other's words. Rows without
     an id have no place in the order: they keep all words and take none from others. Other columns are not used.
     """
-    found = repeated_runs(documents, window).groupBy("doc_id").agg(F.collect_list("hashes").alias("repeated"))
+    found = repeated_runs(documents, window)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -184,11 +196,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 if repeated:
                     n = len(words)
                     hashes = window_hashes(np.fromiter(map(known.__getitem__, words), np.uint64, n), window)
-                    words, spans = without(words, hashes, np.frombuffer(b"".join(repeated), np.uint64), window)
+                    words, spans = without(words, hashes, np.frombuffer(repeated, np.uint64), window)
                     n -= len(words)
                 rows.append((doc_id, b" ".join(words), len(words) + n, n, spans))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _KEPT)] if rows else [pa.array([], f.type) for f in _KEPT], schema=_KEPT)
+            yield from _table(rows, _KEPT).to_batches()
 
-    joined = _texts(documents).join(found, "doc_id", "left").select("doc_id", "text", "repeated")
+    joined = _texts(documents).join(found, "doc_id", "left").select("doc_id", "text", F.col("hashes").alias("repeated"))
     cleaned = joined.mapInArrow(kept, "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>")
     return cleaned.withColumn("text", F.col("text").cast("string"))
