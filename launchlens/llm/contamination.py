@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import UNSPACED
+from .scripts import UNSPACED
 from .storage import saved
 
 SPAN = 9

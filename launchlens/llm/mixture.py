@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import checkpoint
-from ..functions.text import UNSPACED
+from .scripts import UNSPACED
 from .storage import saved
 
 DIMENSIONS = ("source", "lang", "topic")
