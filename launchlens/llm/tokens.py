@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from array import array
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -21,8 +23,10 @@ from .workers import ship_package
 END_ID = 0
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
-#: Words that one worker remembers; about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: How they write bytes that have no visible character of their own: with the letters from U+0100 on, in order.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+#: Words that one worker remembers; about 120 MB.
+REMEMBERED_WORDS = 690_000
 #: Texts whose unknown words are encoded together.
 TEXTS_AT_ONCE = 256
 
@@ -38,6 +42,7 @@ class TextEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
+        self._merges = self._tokenizer.model
         size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype(id_type(size))
         self._by_word = _cuts_at_words(vocabulary_json)
@@ -45,11 +50,34 @@ class TextEncoder:
         self._opens_word[[i for t, i in self._tokenizer.get_vocab().items() if t.startswith(SPACE)]] = True
         self._remembered = remembered
         self._words: dict[str, bytes] = {}
+        self._tails: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype) for x in found]
 
+    def _meet(self, new: set[str]) -> None:
+        """Remember new words.
+
+        Byte-level vocabularies cut letters from punctuation behind them, so ``end.`` takes the ids of ``end``, which is
+        often known, and those of the full stop. Letters alone are one piece, which goes straight to the merges.
+        """
+        others = []
+        for word in new:
+            stem = word.rstrip(string.punctuation)
+            if not stem.isalpha():
+                others.append(word)
+                continue
+            ids = self._words.get(stem)
+            if ids is None:
+                piece = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = self._words[stem] = array(self.dtype.char, [t.id for t in self._merges.tokenize(SPACE + piece)]).tobytes()
+            if tail := word[len(stem):]:
+                if tail not in self._tails:
+                    self._tails[tail] = self._ids([tail])[0].tobytes()
+                self._words[word] = ids + self._tails[tail]
+        self._learn(others)
+
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that follow a space, encoding many in one line of text."""
         plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
@@ -70,12 +98,13 @@ class TextEncoder:
             cut = [None if not self._by_word or _SPACES_MEET.search(t) else t.split(" ") for t in some]
             words = list(chain.from_iterable(islice(c, 1, None) for c in cut if c))
             known = list(map(self._words.get, words))
-            unknown = [i for i, ids in enumerate(known) if ids is None]
+            unknown = list(_places_of_none(known))
             if unknown:
                 new = {words[i] for i in unknown}
                 if len(self._words) + len(new) > self._remembered:
                     self._words.clear()
-                self._learn(list(new))
+                    self._tails.clear()
+                self._meet(new)
                 for i in unknown:
                     known[i] = self._words[words[i]]
             heads, at = iter(self._ids([c[0] if c else t for c, t in zip(cut, some, strict=True)])), 0
@@ -85,6 +114,17 @@ class TextEncoder:
                 at += n
 
 
+def _places_of_none(values: list) -> Iterator[int]:
+    """Where ``values`` are None; faster than a look at each, since few are."""
+    at = -1
+    while True:
+        try:
+            at = values.index(None, at + 1)
+        except ValueError:
+            return
+        yield at
+
+
 def id_type(vocabulary_size: int) -> str:
     return "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
