@@ -204,8 +204,7 @@ def write_token_files(documents: DataFrame, vocabulary_json: str, max_bits: int
     spark.createDataFrame(used, "id int, bits int").coalesce(1).write.parquet(f"{folder}/codebook")
     # Sorted before packing: the ranges are found by reading ids of documents alone.
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(pack, "doc_id long, n_tokens long, blocks binary, payload binary")
-     .mapInArrow(_number, "part int, part_start long, doc_id long, n_tokens long, blocks binary, payload binary")
+     .mapInArrow(lambda batches: _number(pack(batches)), "part int, part_start long, doc_id long, n_tokens long, blocks binary, payload binary")
      .write.option("compression", "none").parquet(f"{folder}/documents"))
     discard(spark, path)
     return folder
