@@ -48,13 +48,6 @@ def latest_versions(df: DataFrame, key: str = "id", order: str = "received_at",
     return out.filter(~F.col("conflict")).drop("conflict")
 
 
-def latest_rows(df: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
-    """The distinct rows with each key's greatest ``order``: several for an ambiguous key, so that more rows
-    can still be merged in later."""
-    newest = df.groupBy(key).agg(F.max(order).alias(order))
-    return df.join(newest, [key, order], "left_semi").distinct()
-
-
 def current_launches(raw: DataFrame) -> DataFrame:
     """Current launch rows: per id the latest delivery, exact repeats once, ambiguous ids left out."""
     return latest_versions(raw, "id", "received_at")

@@ -1,44 +1,45 @@
 """Streaming jobs over the launch feed: current versions, monthly totals and per-location totals.
 
-The feed is read with ``readStream`` and a declared schema. Each micro-batch appends what it holds to a
-change log and touches no older file, so a batch costs what it holds, however large the table has grown.
-Readers merge the log: per launch id the rows of the latest delivery time count, exact repeats once, and
-two different ones hold the id back until a later delivery settles it. No watermark drops anything: a
-correction arriving years late still replaces the older version.
-
-The two kinds of totals keep a streaming aggregation per id over the few columns that they add up. Its
-state lives in RocksDB on disk, and it passes on only the rows of an id's latest delivery.
-
-A batch writes the folder of its own number, so a batch repeated after a failure replaces itself. With
-the stream checkpoint holding offsets and state, a stopped job resumes without loss or double counting.
-From time to time the log is merged into a new base, at the earliest when it has grown as large as the
-last base; all merges together thus cost no more than a small multiple of the feed. Merged folders stay,
-because readers may still use them; a storage lifecycle rule can remove folders older than the newest base.
+The feed is read with ``readStream`` and a declared schema. No watermark drops anything: a correction that arrives years
+late still replaces the older version. Per launch id the rows of the latest delivery time count, exact repeats once, and
+two different ones hold the id back until a later delivery settles it.
+
+Every table is plain Parquet, and Spark's writer replaces just the partitions that a micro-batch has rows for:
+
+* ``changes`` has one partition for each batch, so a batch repeated after a failure replaces itself;
+* ``quarantine`` lists the ids that are held back;
+* ``totals`` has one row a month or location. A batch recomputes the partitions in which its launches are or were, from
+  the changes that concern these partitions, so a write that was cut off is made good when the batch is repeated.
+
+With the stream checkpoint holding offsets and state, a stopped job resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..config import shared_folder
 from ..functions.nulls import nan_to_null, strict_sum
-from ..operators.dedup import latest_rows, latest_versions, row_digest
+from ..operators.dedup import latest_versions, row_digest
 from ..sources.readers import check_schema, table_path
 from ..sources.schemas import LAUNCH_RECORDS
 
 RESIDENTIAL = "RESIDENCIAL"
-#: Batches that a log gathers before it may be merged.
-MERGE_AFTER = 16
+#: Partitions of a table of totals; a batch recomputes those that it touches.
+PARTS = 64
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
     """A stable folder per job and input, so a rerun resumes from the same checkpoint."""
     digest = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/launchlens-feed-{name}-{digest}"
+    return f"{shared_folder(spark)}/launchlens-stream-{name}-{digest}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,56 +63,20 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-# ---- change log ------------------------------------------------------------------------------------
-
-def _written(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Completely written tables below ``folder`` by the batch number that names them."""
-    jpath, fs = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return {}
-    found = {int(f.getPath().getName()): f"{folder}/{f.getPath().getName()}" for f in fs.listStatus(jpath)}
-    return {n: path for n, path in found.items() if fs.exists(_fs(spark, f"{path}/_SUCCESS")[0])}
-
-
-def log_parts(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
-    """The newest base (none or one folder) and the batches that came after it."""
-    bases, batches = _written(spark, f"{root}/base"), _written(spark, f"{root}/changes")
-    newest = max(bases, default=-1)
-    return [bases[newest]] if bases else [], [batches[n] for n in sorted(batches) if n > newest]
+def _replace(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write ``rows``, replacing the partitions that they fall into and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
-def _bytes(spark: SparkSession, paths: list[str]) -> int:
-    return sum(fs.getContentSummary(jpath).getLength() for jpath, fs in (_fs(spark, p) for p in paths))
-
-
-def append_changes(rows: DataFrame, batch_id: int, root: str, merge_after: int = MERGE_AFTER) -> None:
-    """Write a batch's rows to the log, and merge the batches before it into a new base when that is due."""
-    spark = rows.sparkSession
-    base, batches = log_parts(spark, root)
-    earlier = [p for p in batches if int(p.rsplit("/", 1)[1]) < batch_id]
-    if len(earlier) >= merge_after and _bytes(spark, earlier) >= _bytes(spark, base):
-        merged = latest_rows(spark.read.schema(rows.schema).parquet(*base, *earlier))
-        merged.write.mode("overwrite").parquet(f"{root}/base/{earlier[-1].rsplit('/', 1)[1]}")
-    rows.write.mode("overwrite").parquet(f"{root}/changes/{batch_id}")
-
-
-def merged_log(spark: SparkSession, root: str, schema) -> DataFrame:
-    """One row per id of the log with its current version, and ``conflict`` where there is none."""
-    base, batches = log_parts(spark, root)
-    reader = spark.read.schema(schema)
-    rows = reader.parquet(*base, *batches) if base or batches else spark.createDataFrame([], schema)
-    return latest_versions(rows, with_conflicts=True)
-
-
-def _run(rows: DataFrame, root: str, mode: str) -> None:
-    """Append all rows that the feed has to offer to the log at ``root``."""
+def _run(rows: DataFrame, root: str, mode: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Pass all rows that the feed has to offer to ``write``, batch by batch."""
     spark = rows.sparkSession
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting, None)
     spark.conf.set(setting, STATE_STORE)
     try:
         query = (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").outputMode(mode)
-                 .foreachBatch(lambda df, batch_id: append_changes(df, batch_id, root)).trigger(availableNow=True).start())
+                 .foreachBatch(write).trigger(availableNow=True).start())
     finally:
         if before is None:
             spark.conf.unset(setting)
@@ -122,65 +87,89 @@ def _run(rows: DataFrame, root: str, mode: str) -> None:
 
 # ---- current launches ------------------------------------------------------------------------------
 
-def _current_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = stream_root(spark, base_dir, "current")
-    _run(feed_stream(spark, table_path(base_dir, "launch_records")), root, "append")
-    return merged_log(spark, root, LAUNCH_RECORDS)
-
-
 def ingest_launch_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the feed into a current-launch table (one row per id) and return that table."""
-    return _current_log(spark, base_dir).filter(~F.col("conflict")).select(*LAUNCH_RECORDS.names)
+    """Stream the feed into the launch table, renew its quarantine, and return the current row of every other id."""
+    root = stream_root(spark, base_dir, "current")
+    _run(feed_stream(spark, table_path(base_dir, "launch_records")), root, "append", lambda rows, batch: _replace(
+        rows.select("*", row_digest(rows, rows.columns).alias("digest"), F.lit(batch).alias("batch")), f"{root}/changes", "batch"))
+    stored = StructType([*LAUNCH_RECORDS, StructField("digest", LongType()), StructField("batch", LongType())])
+    changes = spark.read.schema(stored).parquet(f"{root}/changes")
+    versions = latest_versions(changes.select("id", "received_at", "digest"), with_conflicts=True)
+    versions.filter("conflict").select("id", "received_at").write.mode("overwrite").parquet(f"{root}/quarantine")
+    return latest_versions(changes.select(*LAUNCH_RECORDS.names))
 
 
 def launch_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ids held out of the current table because two different rows share their latest delivery."""
-    return _current_log(spark, base_dir).filter("conflict").select("id", "received_at")
+    """Ids that the last ingest held back, because two different rows share their latest delivery."""
+    return spark.read.schema("id long, received_at timestamp").parquet(f"{stream_root(spark, base_dir, 'current')}/quarantine")
 
 
 # ---- totals ----------------------------------------------------------------------------------------
 
-def latest_per_id(stream: DataFrame, values: list[Column]) -> DataFrame:
-    """``id``, ``received_at`` and ``values`` of each id's latest delivery, as a streaming aggregation.
+def part_of(key: list[str]) -> Column:
+    """The partition of the totals table that holds ``key``; NULL where a part of the key is missing."""
+    known = reduce(Column.__and__, (F.col(c).isNotNull() for c in key))
+    return F.when(known, F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int"))
+
+
+def latest_per_id(stream: DataFrame, key: dict[str, Column], values: dict[str, Column]) -> DataFrame:
+    """``id``, ``received_at``, ``key`` and ``values`` of each id's latest delivery, as a streaming aggregation.
 
-    Launches that differ only in other columns still conflict, so a digest of the whole row comes along. An
-    id has one row, or two when different rows share its latest delivery.
+    Launches that differ only in other columns still conflict, so a digest of the whole row comes along. An id has one
+    row, or two when different rows share its latest delivery. ``parts`` holds the partitions of all its keys so far.
     """
-    row = F.struct(row_digest(stream, stream.columns).alias("digest"), *values)
-    found = stream.groupBy("id").agg(
-        F.max(F.struct(F.col("received_at").alias("t"), row.alias("r"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), row.alias("r"))).alias("lo"))
+    rows = stream.select("id", "received_at", row_digest(stream, stream.columns).alias("digest"),
+                         *[c.alias(name) for name, c in (key | values).items()])
+    row = F.struct("digest", *key, *values).alias("r")
+    found = rows.groupBy("id").agg(
+        F.max(F.struct(F.col("received_at").alias("t"), row)).alias("hi"),
+        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), row)).alias("lo"),
+        F.collect_set(part_of(list(key))).alias("parts"))
     both = F.explode(F.array_distinct(F.array("hi.r", "lo.r")))
-    return found.select("id", F.col("hi.t").alias("received_at"), both.alias("r")).select("id", "received_at", "r.*")
+    return found.select("id", F.col("hi.t").alias("received_at"), "parts", both.alias("r")).select("id", "received_at", "parts", "r.*")
 
 
-def _current_values(spark: SparkSession, base_dir: str, name: str, values: list[Column]) -> DataFrame:
-    """``values`` of every current launch, after the stream has caught up with the feed."""
+def _kept_totals(spark: SparkSession, base_dir: str, name: str, key: dict[str, Column], values: dict[str, Column],
+                 totals: list[Column]) -> DataFrame:
+    """The table of ``totals`` by ``key`` over current launches, after the stream has caught up with the feed."""
     root = stream_root(spark, base_dir, name)
-    rows = latest_per_id(feed_stream(spark, table_path(base_dir, "launch_records")), values)
-    _run(rows, root, "update")
-    return merged_log(spark, root, rows.schema).filter(~F.col("conflict"))
+    latest = latest_per_id(feed_stream(spark, table_path(base_dir, "launch_records")), key, values)
+    stored = StructType([*latest.drop("parts").schema, StructField("part", IntegerType()), StructField("batch", LongType())])
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        session = rows.sparkSession
+        changed = rows.select("*", F.explode("parts").alias("part"), F.lit(batch).alias("batch")).drop("parts")
+        _replace(changed, f"{root}/changes", "part", "batch")
+        changes = session.read.schema(stored).parquet(f"{root}/changes")
+        touched = changes.filter(F.col("batch") == batch).select("part").distinct().collect()  # at most PARTS rows
+        parts = [r["part"] for r in touched]
+        current = latest_versions(changes.filter(F.col("part").isin(parts)).drop("part", "batch"))
+        renewed = current.withColumn("part", part_of(list(key))).filter(F.col("part").isin(parts)).groupBy("part", *key).agg(*totals)
+        # A row without a key for each partition, so that one whose launches have all gone is replaced as well.
+        marks = session.createDataFrame([(p,) for p in parts], "part int")
+        _replace(renewed.unionByName(marks, allowMissingColumns=True), f"{root}/totals", "part")
+
+    _run(latest, root, "update", upsert)
+    layout = latest.drop("parts").groupBy(*key).agg(*totals).schema
+    return spark.read.schema(layout).parquet(f"{root}/totals").dropna(subset=list(key)).select(*layout.names)
 
 
-def _residential() -> Column:
-    return F.coalesce(F.col("origem") == RESIDENTIAL, F.lit(False)).alias("residential")
+def _if_residential(value: Column) -> Column:
+    return F.when(F.col("origem") == RESIDENTIAL, value)
 
 
 def stream_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly residential launches and units, kept current as the feed streams in."""
-    rows = _current_values(spark, base_dir, "months", [
-        _residential(), F.trunc("data_lanca", "month").alias("month"), F.col("num_total_").alias("units")])
-    return rows.filter(F.col("residential") & F.col("month").isNotNull()).groupBy("month").agg(
-        F.count(F.lit(1)).alias("launches"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("n_unidades"),
-        F.count_if(F.col("units").isNull()).alias("n_unknown_units"))
+    return _kept_totals(
+        spark, base_dir, "months", {"month": _if_residential(F.trunc("data_lanca", "month"))}, {"units": F.col("num_total_")},
+        [F.count(F.lit(1)).alias("launches"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("n_unidades"),
+         F.count_if(F.col("units").isNull()).alias("n_unknown_units")])
 
 
 def upsert_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-location residential totals, merged as new and corrected rows stream in."""
-    rows = _current_values(spark, base_dir, "locations", [
-        _residential(), F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"),
-        F.col("num_total_").alias("units"), nan_to_null(F.col("vagas")).alias("spaces")])
-    located = rows.filter(F.col("residential") & F.col("x").isNotNull() & F.col("y").isNotNull())
-    return located.groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("n_rows"), strict_sum(F.col("units")).alias("n_unidades"),
-        strict_sum(F.col("spaces") * F.col("units")).alias("vagas"), F.max("received_at").alias("last_received"))
+    """Per-location residential totals, updated in place as new and corrected rows stream in."""
+    return _kept_totals(
+        spark, base_dir, "locations", {c: _if_residential(F.col(f"geometry.{c}")) for c in ("x", "y")},
+        {"units": F.col("num_total_"), "spaces": nan_to_null(F.col("vagas"))},
+        [F.count(F.lit(1)).alias("n_rows"), strict_sum(F.col("units")).alias("n_unidades"),
+         strict_sum(F.col("spaces") * F.col("units")).alias("vagas"), F.max("received_at").alias("last_received")])

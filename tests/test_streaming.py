@@ -119,12 +119,23 @@ def test_a_batch_leaves_older_files_alone(spark, tmp_path):
     assert before and before.items() < after.items()
 
 
-def test_merging_the_log_keeps_versions_and_conflicts(spark, tmp_path):
-    root = str(tmp_path / "log")
-    for number, rows in enumerate(DELIVERIES):
-        feed.append_changes(spark.createDataFrame(rows, LAUNCH_RECORDS), number, root, merge_after=1)
-    base, batches = feed.log_parts(spark, root)
-    assert len(base) == 1 and len(batches) < len(DELIVERIES)
-    merged = feed.merged_log(spark, root, LAUNCH_RECORDS)
-    assert as_set(merged.filter("not conflict").drop("conflict")) == as_set(expected(spark, DELIVERIES))
-    assert [r.id for r in merged.filter("conflict").collect()] == [5]
+def test_conflicting_ids_wait_in_quarantine(spark, tmp_path):
+    folder = write_feed(spark, str(tmp_path / "conflicts"), DELIVERIES[:3])
+    feed.ingest_launch_feed(spark, folder)
+    assert {r.id for r in feed.launch_quarantine(spark, folder).collect()} == {5, 6}
+    write_feed(spark, folder, DELIVERIES[3:])
+    feed.ingest_launch_feed(spark, folder)
+    assert {r.id for r in feed.launch_quarantine(spark, folder).collect()} == {5}
+
+
+def test_a_batch_replaces_only_the_totals_that_it_touches(spark, tmp_path):
+    places = [row(i, 0, x=float(i)) for i in range(1, 9)]
+    folder = write_feed(spark, str(tmp_path / "touched"), [places])
+    feed.upsert_location_totals(spark, folder)
+    table = Path(feed.stream_root(spark, folder, "locations").removeprefix("file:")) / "totals"
+    before = {p for p in table.glob("part=*/*.parquet")}
+    write_feed(spark, folder, [[row(3, 1, x=3.0, origem="COMERCIAL")]])
+    got = feed.upsert_location_totals(spark, folder)
+    assert sorted(r.x for r in got.collect()) == [1.0, 2.0, 4.0, 5.0, 6.0, 7.0, 8.0]
+    gone = {p.parent for p in before - set(table.glob("part=*/*.parquet"))}
+    assert len(gone) == 1 < len({p.parent for p in before})
