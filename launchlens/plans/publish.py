@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 
 from ..config import adopt
 from ..functions.projection import utm_to_lonlat
+from ..sources.exports import replace_export, with_features, write_labels, write_point_layer
 from ..sources.geoparquet import read_points, write_points
 from . import reports
 from .developments import ALL_INPUTS, development_rows, development_rows_key, development_table
@@ -87,3 +88,15 @@ def publish_geoparquet(spark: SparkSession, base_dir: str, out_dir: str | None =
     write_points(in_degrees(launch_table(spark, base_dir).drop("x", "y")), f"{out}/launches")
     write_points(in_degrees(development_table(spark, base_dir)), f"{out}/developments")
     return read_points(spark, f"{out}/launches").select("id", F.col("ano").cast("int"), "lon", "lat", "geometry")
+
+
+def export_development_map(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the development table as GeoJSON features in degrees, with its full column names beside them, in place of an
+    earlier export; return each development row's point and feature."""
+    table = development_table(spark, base_dir)
+
+    def write(folder: str) -> None:
+        write_labels(spark, write_point_layer(table, f"{folder}/developments"), f"{folder}/labels")
+
+    replace_export(spark, out_dir or default_output(spark, base_dir, "map"), write)
+    return with_features(table).select("id_empreendimento", "id_Eixo", "NomeTransp", "TipoTransp", "lon", "lat", "feature")

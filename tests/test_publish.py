@@ -2,6 +2,7 @@
 
 import glob
 import json
+import math
 import os
 import struct
 
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlens.plans import launches, publish, reports
+from launchlens.plans.developments import development_table
 from launchlens.sources import geoparquet
+from launchlens.sources.exports import current_export
 
 from .compare import rows_match
 
@@ -76,3 +79,16 @@ def test_stopped_export_leaves_the_earlier_one(spark, tmp_path):
     assert geoparquet.read_points(spark, str(tmp_path)).count() == 1
     assert glob.glob(f"{tmp_path}/export-*/*.parquet") == glob.glob(f"{folder}/*.parquet")
     assert geoparquet.write_points(good.limit(0), str(tmp_path)) and geoparquet.read_points(spark, str(tmp_path)).count() == 0
+
+
+def test_map_features_hold_the_development_table(spark, data_root, tmp_path):
+    base, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "map")
+    got = publish.export_development_map(spark, base, out).collect()
+    table = {(r.id_empreendimento, r.id_Eixo, r.NomeTransp, r.TipoTransp): r for r in development_table(spark, base).collect()}
+    assert len(got) == len(table)
+    for r in got:
+        feature, row = json.loads(r.feature), table[tuple(r)[:4]]
+        assert feature["geometry"] == {"type": "Point", "coordinates": [r.lon, r.lat]}
+        values = [v.isoformat() if hasattr(v, "isoformat") else None if isinstance(v, float) and not math.isfinite(v) else v for v in row[:39]]
+        assert list(feature["properties"].values()) == values and max(map(len, feature["properties"])) <= 10
+    assert spark.read.text(f"{current_export(spark, out)}/developments").count() == len(got)
