@@ -84,7 +84,11 @@ def anchors_near(half: Column) -> Column:
 
 
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the distinct ``fp`` that differ in at most MAX_BITS bits; a pair may come twice."""
+    """Pairs ``a`` < ``b`` of the distinct ``fp`` that differ in at most MAX_BITS bits; a pair may come twice.
+
+    The join is always a merge join: Spark takes the copies, over 60 for each fingerprint, for as small as the
+    fingerprints themselves, and would broadcast them through the driver.
+    """
     halves = distinct.select("fp", F.posexplode(F.array(
         F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("fp", 32))).alias("side", "half"))
     side = F.col("side").cast("long") * (1 << 32)
@@ -92,7 +96,7 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     copies = halves.select("side", F.col("fp").alias("b"), F.explode(anchors_near(F.col("half"))).alias("near")).select(
         (F.col("near") + side).alias("anchor"), "b")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return homes.join(copies, (homes["anchor"] == copies["anchor"]) & close).select("a", "b")
+    return homes.join(copies.hint("merge"), (homes["anchor"] == copies["anchor"]) & close).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

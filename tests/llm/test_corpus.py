@@ -122,6 +122,13 @@ def test_linked_fingerprints_equal_brute_force(spark):
     assert got == {tuple(sorted(p)) for p in combinations(fps, 2) if (p[0] ^ p[1]).bit_count() <= 3}
 
 
+def test_fingerprint_search_sends_no_copies_through_the_driver(spark, tmp_path):
+    spark.range(1000).select((F.xxhash64("id")).alias("fp")).write.parquet(str(tmp_path / "fingerprints"))
+    links = simhash.linked_fingerprints(spark.read.parquet(str(tmp_path / "fingerprints")))
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups(spark):
     rng = random.Random(6)
     base = words(rng, 400)
