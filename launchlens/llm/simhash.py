@@ -109,8 +109,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     rows, _ = saved(fingerprints(documents, shingle_words), "fingerprints")
     distinct, _ = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     links = linked_fingerprints(distinct)
-    labels = components(links.union(links.select("b", "a")).distinct())
+    # Merge joins, as fingerprints take several times as much memory in a broadcast as they do on disk.
+    labels = components(links.union(links.select("b", "a")).distinct()).hint("merge")
     least = distinct.join(labels, distinct["fp"] == labels["v"]).groupBy("label").agg(F.min("first_doc").alias("component_id"))
     groups = (distinct.join(labels, distinct["fp"] == labels["v"], "left").join(least, "label", "left")
               .select(F.col("fp").alias("_fp"), F.coalesce("component_id", "first_doc").alias("component_id")))
-    return rows.join(groups, rows["fp"] == groups["_fp"]).select("doc_id", "fp", "component_id")
+    return rows.join(groups.hint("merge"), rows["fp"] == groups["_fp"]).select("doc_id", "fp", "component_id")

@@ -139,6 +139,14 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicate_groups_are_not_broadcast(spark):
+    texts = [" ".join(words(random.Random(i // 2), 50)) for i in range(40)]
+    groups = simhash.near_duplicate_groups(documents(spark, texts))
+    groups.collect()
+    plan = groups._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_fingerprint_bits_by_hand():
     from xxhash import xxh64_intdigest
     shingles = [b"a b c", b"b c d", b"c d e"]
