@@ -2,10 +2,11 @@
 
 Each polygon is listed once per grid cell its bounding box touches; each point maps to exactly one
 cell (or, when searching for the nearest polygon, to the 3x3 block around it). An equi-join on the
-cell replaces a spatial index and yields candidate (point, polygon) pairs. The exact test then joins
-each pair to the polygon's edges, one row per edge, and aggregates per pair: crossing parity per part
-for containment, an exact on-edge test for the boundary, and the least edge distance for proximity.
-All of it is plain column arithmetic in generated code, aggregated partially before any shuffle.
+cell replaces a spatial index and yields candidate (point, polygon) pairs. The exact test then looks up
+the few edges that lie in the same row of cells as the point, as one array per polygon, and folds them at
+once: crossing parity per part for containment and an exact on-edge test for the boundary. The nearest
+polygon comes in the same way from the edges around the point's cell. A pair thus stays one row, and
+nothing has to be held or sorted for the edges, however many points there are.
 
 Layers are small and fixed, so their cell and edge tables are broadcast after a size check; the point
 side is never broadcast and may grow without bound. The points passed in should already be distinct
@@ -74,21 +75,15 @@ def _with_cell(points: DataFrame, cell_size: float) -> DataFrame:
         "x", "y", G.cell_index(F.col("x"), cell_size).alias("cx"), G.cell_index(F.col("y"), cell_size).alias("cy"))
 
 
-def relate(pairs: DataFrame, index: PolygonIndex) -> DataFrame:
-    """(x, y, feature_id, inside, on_boundary) for candidate pairs (x, y, feature_id).
+def edge_rows(index: PolygonIndex, cell_size: float) -> DataFrame:
+    """(feature_id, cy, parts): the edges of each polygon that reach into a row of cells, as an array for each part.
 
-    Pairs are hash-partitioned by point once; the per-part and per-pair aggregations (and a later
-    per-point one) all reuse that partitioning, so the edge rows themselves are never shuffled.
+    No other edge can hold a point of that row or cross the ray from it.
     """
-    px, py = F.col("x"), F.col("y")
-    per_edge = pairs.repartition("x", "y").join(index.edges, "feature_id").select(
-        "x", "y", "feature_id", "part",
-        F.when(G.crosses_ray(_edge(), px, py), 1).otherwise(0).alias("c"),
-        G.on_edge(_edge(), px, py).cast("int").alias("b"))
-    per_part = per_edge.groupBy("x", "y", "feature_id", "part").agg(
-        (F.sum("c") % 2).alias("odd"), F.max("b").alias("b"))
-    return per_part.groupBy("x", "y", "feature_id").agg(
-        (F.max("odd") == 1).alias("inside"), (F.max("b") == 1).alias("on_boundary"))
+    rows = F.sequence(*[G.cell_index(end("y1", "y2"), cell_size) for end in (F.least, F.greatest)])
+    edges = index.edges.select("feature_id", "part", _edge().alias("e"), F.explode(rows).alias("cy"))
+    parts = edges.groupBy("feature_id", "cy", "part").agg(F.collect_list("e").alias("es"))
+    return broadcast_if_small(checkpoint(parts.groupBy("feature_id", "cy").agg(F.collect_list("es").alias("parts"))))
 
 
 def check_crs(points: DataFrame, index: PolygonIndex, crs: str | None) -> None:
@@ -97,24 +92,22 @@ def check_crs(points: DataFrame, index: PolygonIndex, crs: str | None) -> None:
         raise CrsMismatch(f"points are in {crs} but the polygon layer is in {index.crs}")
 
 
-def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL,
-              cells: DataFrame | None = None) -> DataFrame:
-    """(x, y, feature_id, inside, on_boundary) for every polygon sharing the point's grid cell whose
-    bounding box holds the point (a polygon whose box does not hold it can neither contain nor touch it)."""
-    cells = polygon_cells(index, cell_size) if cells is None else cells
-    pairs = (_with_cell(points, cell_size).join(cells, ["cx", "cy"])
-             .filter(_in_box(F.col("x"), F.col("y"))).select("x", "y", "feature_id"))
-    return relate(pairs, index)
+def relations(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL) -> DataFrame:
+    """(x, y, feature_id, inside, on_boundary) for every polygon that the point lies inside or on the boundary of."""
+    px, py = F.col("x"), F.col("y")
+    pairs = (_with_cell(points, cell_size).join(polygon_cells(index, cell_size), ["cx", "cy"])
+             .filter(_in_box(px, py)).join(edge_rows(index, cell_size), ["feature_id", "cy"]))
+    odd = F.exists("parts", lambda es: F.size(F.filter(es, lambda e: G.crosses_ray(e, px, py))) % 2 == 1)
+    on = F.exists("parts", lambda es: F.exists(es, lambda e: F.coalesce(G.on_edge(e, px, py), F.lit(False))))
+    return pairs.select("x", "y", "feature_id", odd.alias("inside"), on.alias("on_boundary")).filter("inside or on_boundary")
 
 
 def matches(points: DataFrame, index: PolygonIndex, predicate: str = "intersects",
-            cell_size: float = DEFAULT_CELL, cells: DataFrame | None = None) -> DataFrame:
+            cell_size: float = DEFAULT_CELL) -> DataFrame:
     """(x, y, feature_id) for every polygon that ``intersects`` the point (boundary included) or has
     it in its ``interior`` (boundary, vertices and holes excluded)."""
-    rel = relations(points, index, cell_size, cells)
-    keep = {"intersects": F.col("inside") | F.col("on_boundary"),
-            "interior": F.col("inside") & ~F.col("on_boundary")}[predicate]
-    return rel.filter(keep).select("x", "y", "feature_id")
+    keep = {"intersects": F.lit(True), "interior": ~F.col("on_boundary")}[predicate]
+    return relations(points, index, cell_size).filter(keep).select("x", "y", "feature_id")
 
 
 def first_match(points: DataFrame, index: PolygonIndex, predicate: str = "interior",
@@ -124,6 +117,17 @@ def first_match(points: DataFrame, index: PolygonIndex, predicate: str = "interi
     return m.groupBy("x", "y").agg(F.min("feature_id").alias("feature_id"), F.count(F.lit(1)).alias("n_matches"))
 
 
+def edge_blocks(index: PolygonIndex, cell_size: float) -> DataFrame:
+    """(cx, cy, edges): all edges, with their feature_id, that may reach into the 3x3 block around a cell."""
+    def around(a: str, b: str) -> F.Column:
+        return F.sequence(G.cell_index(F.least(a, b), cell_size) - 1, G.cell_index(F.greatest(a, b), cell_size) + 1)
+
+    columns = index.edges.select(F.struct("feature_id", "x1", "y1", "x2", "y2").alias("e"), F.explode(around("x1", "x2")).alias("cx"), around("y1", "y2").alias("rows"))
+    cells = checkpoint(columns.select("cx", F.explode("rows").alias("cy"), "e"))
+    blocks = cells.groupBy("cx", "cy").agg(F.collect_list("e").alias("edges"))
+    return F.broadcast(blocks) if cells.count() <= DEFAULT_BROADCAST_ROWS else blocks
+
+
 def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_CELL,
             near_levels: int = 6, growth: int = 4) -> DataFrame:
     """(x, y, feature_id, distance) of the nearest polygon, ties to the lowest feature_id, no distance limit.
@@ -141,16 +145,7 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
     if index.is_empty():
         return pts.select("x", "y", F.lit(None).cast("long").alias("feature_id"),
                           F.lit(None).cast("double").alias("distance"))
-    # Wider cells never list a polygon more often than narrower ones, so once the finest table has
-    # passed the size check, every wider one may be broadcast on the same decision.
-    finest = _cell_rows(index, cell_size)
-    small = finest.count() <= DEFAULT_BROADCAST_ROWS
-
-    def cells_at(size: float) -> DataFrame:
-        table = finest if size == cell_size else _cell_rows(index, size)
-        return F.broadcast(table) if small else table
-
-    inside = (matches(pts, index, "intersects", cell_size, cells_at(cell_size))
+    inside = (matches(pts, index, "intersects", cell_size)
               .groupBy("x", "y").agg(F.min("feature_id").alias("feature_id")))
     first = checkpoint(pts.join(inside, ["x", "y"], "left")
                        .withColumn("_usable", G.finite_point(F.col("x"), F.col("y"))))
@@ -163,16 +158,10 @@ def nearest(points: DataFrame, index: PolygonIndex, cell_size: float = DEFAULT_C
     while not pending.isEmpty():
         last = level == near_levels
         size = _reach(pending, index) if last else cell_size * (growth ** level)
-        block = pending.select("x", "y", F.explode(G.neighbour_cells(F.col("x"), F.col("y"), size)).alias("c"))
-        pairs = (block.select("x", "y", "c.cx", "c.cy").join(cells_at(size), ["cx", "cy"])
-                 .select("x", "y", "feature_id").distinct())
-        # Least edge distance per (point, polygon) in a hash aggregation first, so the struct minimum
-        # that breaks ties by feature_id only sees one row per pair, not one per edge.
-        per_pair = pairs.join(index.edges, "feature_id").groupBy("x", "y", "feature_id").agg(
-            F.min(G.edge_distance(_edge(), F.col("x"), F.col("y"))).alias("d"))
-        dist = per_pair.select("x", "y", F.struct(F.col("d"), F.col("feature_id").alias("f")).alias("b"))
-        best = dist.groupBy("x", "y").agg(F.min("b").alias("b"))
-        searched = checkpoint(pending.join(best, ["x", "y"], "left").select(
+        cell = [G.cell_index(F.col(c), size).alias(f"c{c}") for c in ("x", "y")]
+        near = F.array_min(F.transform("edges", lambda e: F.struct(G.edge_distance(e, F.col("x"), F.col("y")).alias("d"), e["feature_id"].alias("f"))))
+        best = pending.select("x", "y", *cell).join(edge_blocks(index, size), ["cx", "cy"], "left").select("x", "y", near.alias("b"))
+        searched = checkpoint(best.select(
             "x", "y", F.col("b.f").alias("feature_id"), F.col("b.d").alias("distance"),
             (F.lit(last) | F.coalesce(F.col("b.d") <= size, F.lit(False))).alias("_settled")))
         found.append(searched.filter(F.col("_settled")).drop("_settled"))

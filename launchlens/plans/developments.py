@@ -159,10 +159,10 @@ AREA_LAYERS = {"transit_corridors": "corridor", "district_areas": "district",
 
 def layer_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     """(x, y, layer, feature_id, inside, on_boundary) for every location and every polygon of the
-    corridor, district, subprefecture and macro-area layers whose grid cell it shares.
+    corridor, district, subprefecture and macro-area layers that contains or touches it.
 
-    The four layers are indexed together under a (layer, feature_id) key, so one candidate join and
-    one pass over the edge rows serve all of them.
+    The four layers are indexed together under a (layer, feature_id) key, so one pass over the locations
+    serves all of them.
     """
     def build():
         parts = [table(spark, base_dir, name).select(

@@ -84,6 +84,15 @@ def test_hole_concavity_parts_and_boundaries(spark):
     assert (43.0, 1.0, 3) not in inter         # between the parts
 
 
+def test_candidate_pairs_stay_one_row(spark):
+    """Neither a row per edge nor an aggregation, whose memory would grow with the points."""
+    index = spatial.polygon_table(layer(spark, [(1, SQUARE_WITH_HOLE), (2, CONCAVE)]))
+    found = spatial.relations(points(spark, [(2.0, 2.0), (25.0, 5.0), (10.0, 5.0)]), index, 3.0)
+    assert {(r.x, r.inside or r.on_boundary) for r in found.collect()} == {(2.0, True), (10.0, True)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Generate" not in plan
+
+
 def test_nearest_ties_go_to_lowest_id(spark):
     left = [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]]]
     right = [[[(3.0, 0.0), (4.0, 0.0), (4.0, 1.0), (3.0, 1.0), (3.0, 0.0)]]]
