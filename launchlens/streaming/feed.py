@@ -48,14 +48,17 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str) -> DataFrame:
     """The launch feed as a stream, read with its declared schema (checked against the files).
 
+    One batch takes all files that wait: the cost of a batch grows with the tables it renews, so a batch for each
+    file would cost the square of their number.
+
     ``source`` is a folder of feed files, or a single file, which is streamed from its folder with a
     file-name filter.
     """
     check_schema(spark.read.parquet(source).schema, LAUNCH_RECORDS, "launch_records")
-    reader = spark.readStream.schema(LAUNCH_RECORDS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(LAUNCH_RECORDS)
     jpath, fs = _fs(spark, source)
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(source)
@@ -139,7 +142,8 @@ def _kept_totals(spark: SparkSession, base_dir: str, name: str, key: dict[str, C
     def upsert(rows: DataFrame, batch: int) -> None:
         session = rows.sparkSession
         changed = rows.select("*", F.explode("parts").alias("part"), F.lit(batch).alias("batch")).drop("parts")
-        _replace(changed, f"{root}/changes", "part", "batch")
+        # Gathered by partition, as otherwise every task writes a file into each of them.
+        _replace(changed.repartition("part"), f"{root}/changes", "part", "batch")
         changes = session.read.schema(stored).parquet(f"{root}/changes")
         touched = changes.filter(F.col("batch") == batch).select("part").distinct().collect()  # at most PARTS rows
         parts = [r["part"] for r in touched]
@@ -147,7 +151,7 @@ def _kept_totals(spark: SparkSession, base_dir: str, name: str, key: dict[str, C
         renewed = current.withColumn("part", part_of(list(key))).filter(F.col("part").isin(parts)).groupBy("part", *key).agg(*totals)
         # A row without a key for each partition, so that one whose launches have all gone is replaced as well.
         marks = session.createDataFrame([(p,) for p in parts], "part int")
-        _replace(renewed.unionByName(marks, allowMissingColumns=True), f"{root}/totals", "part")
+        _replace(renewed.unionByName(marks, allowMissingColumns=True).repartition("part"), f"{root}/totals", "part")
 
     _run(latest, root, "update", upsert)
     layout = latest.drop("parts").groupBy(*key).agg(*totals).schema

@@ -119,6 +119,16 @@ def test_a_batch_leaves_older_files_alone(spark, tmp_path):
     assert before and before.items() < after.items()
 
 
+def test_waiting_files_make_one_batch_of_few_files(spark, tmp_path):
+    folder = write_feed(spark, str(tmp_path / "waiting"), [[row(i + 100 * k, k, x=float(i)) for i in range(100)] for k in range(3)])
+    assert feed.upsert_location_totals(spark, folder).count() == 100
+    root = Path(feed.stream_root(spark, folder, "locations").removeprefix("file:"))
+    for name in ("changes", "totals"):
+        folders = {p.parent for p in root.glob(f"{name}/**/*.parquet")}
+        assert len(folders) == len(list(root.glob(f"{name}/**/*.parquet"))) <= feed.PARTS
+    assert {p.name for p in root.glob("changes/*/*")} == {"batch=0"}
+
+
 def test_conflicting_ids_wait_in_quarantine(spark, tmp_path):
     folder = write_feed(spark, str(tmp_path / "conflicts"), DELIVERIES[:3])
     feed.ingest_launch_feed(spark, folder)
