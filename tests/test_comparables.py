@@ -6,6 +6,7 @@ import statistics
 
 import pytest
 
+from launchlens.operators import neighbours
 from launchlens.plans.comparables import against_neighbours
 
 SCHEMA = "id long, ano int, x double, y double, price double"
@@ -38,6 +39,14 @@ def test_equals_all_pairs(spark):
         assert got[i] == tuple(v if v is None else pytest.approx(v, rel=1e-12) for v in want), i
 
 
+def test_pairs_never_become_rows(spark, monkeypatch):
+    plans, keep = [], neighbours.checkpoint
+    monkeypatch.setattr(neighbours, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or keep(df))
+    rows = [(i, 2010, float(i % 20), float(i // 20), 2.0) for i in range(400)]
+    assert against_neighbours(spark.createDataFrame(rows, SCHEMA)).filter("n_comparables = 10").count() == 400
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_odd_points_and_empty_tables(spark):
     assert against_neighbours(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, 2010, math.nan, 0.0, 2.0), (2, 2010, 0.0, 0.0, 2.0), (3, 2010, 3.0, 4.0, 4.0)]
