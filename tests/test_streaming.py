@@ -129,6 +129,13 @@ def test_waiting_files_make_one_batch_of_few_files(spark, tmp_path):
     assert {p.name for p in root.glob("changes/*/*")} == {"batch=0"}
 
 
+def test_waiting_files_reach_the_months_in_one_batch(spark, tmp_path):
+    folder = write_feed(spark, str(tmp_path / "months"), DELIVERIES)
+    assert sum(r.launches for r in feed.stream_monthly_units(spark, folder).collect()) == 6
+    root = Path(feed.stream_root(spark, folder, "months").removeprefix("file:"))
+    assert {p.name for p in root.glob("changes/*/*")} == {"batch=0"}
+
+
 def test_conflicting_ids_wait_in_quarantine(spark, tmp_path):
     folder = write_feed(spark, str(tmp_path / "conflicts"), DELIVERIES[:3])
     feed.ingest_launch_feed(spark, folder)
