@@ -136,6 +136,13 @@ def test_waiting_files_reach_the_months_in_one_batch(spark, tmp_path):
     assert {p.name for p in root.glob("changes/*/*")} == {"batch=0"}
 
 
+def test_waiting_files_enter_the_launch_table_in_one_batch(spark, tmp_path):
+    folder = write_feed(spark, str(tmp_path / "launches"), DELIVERIES)
+    assert as_set(feed.ingest_launch_feed(spark, folder)) == as_set(expected(spark, DELIVERIES))
+    root = Path(feed.stream_root(spark, folder, "current").removeprefix("file:"))
+    assert {p.name for p in root.glob("changes/batch=*")} == {"batch=0"}
+
+
 def test_conflicting_ids_wait_in_quarantine(spark, tmp_path):
     folder = write_feed(spark, str(tmp_path / "conflicts"), DELIVERIES[:3])
     feed.ingest_launch_feed(spark, folder)
