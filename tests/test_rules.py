@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from launchlens.functions import bands
 from launchlens.functions.nulls import larger_of, nan_to_null, ratio, strict_avg, strict_sum
 from launchlens.functions.text import brl_label, number_text
-from launchlens.operators.dedup import latest_versions
+from launchlens.operators.dedup import current_launches, latest_versions, may_repeat
 from launchlens.plans.reports import corridor_distance_band
 
 
@@ -119,3 +119,12 @@ def test_versions_conflict_only_where_values_differ(spark):
             (3, at, 5.0, None), (3, at, None, 5.0)]
     found = latest_versions(spark.createDataFrame(rows, "id int, received_at timestamp, a double, b double"), with_conflicts=True)
     assert {r.id: r.conflict for r in found.collect()} == {1: False, 2: False, 3: True}
+
+
+def test_launches_delivered_once_stay_where_they_are_read(spark):
+    rows = spark.range(20_000).select((F.col("id") % 19_900).alias("id"), F.when(F.col("id") != 19_950, F.col("id") * 0.5).alias("price"),
+                                      F.timestamp_seconds(F.col("id")).alias("received_at"))
+    marked = may_repeat(rows, "id")
+    assert marked.filter("id < 100 and not _repeats").count() == 0
+    assert marked.filter("id >= 100 and _repeats").count() < 20
+    assert sorted(map(str, current_launches(rows).collect())) == sorted(map(str, latest_versions(rows).collect()))
