@@ -100,41 +100,50 @@ def weighted_spread(rows: DataFrame, sums: DataFrame) -> DataFrame:
     return ss.select("x", "y", F.sqrt(F.col("_ss") / (F.col("_sw") - 1)).alias("area_util_dp"))
 
 
-def development_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every per-development column except the map layers, keyed by id_empreendimento and (x, y)."""
+def development_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What :func:`with_ratios` derives the other columns of a development from, keyed by id_empreendimento and (x, y)."""
     def build():
         rows = residential_rows(spark, base_dir)
         # Read three times (hot-key scan, spread, final columns), so computed once.
-        sums = checkpoint(rollup(rows))
+        sums = checkpoint(rollup(rows).withColumns({
+            "_first": F.struct("_first.nome_empre", "_first.endereco"), "_agent": F.col("_agent.agente")}))
         spread = weighted_spread(rows, sums)
         ids = locations(spark, base_dir).select("x", "y", "id_empreendimento")
         dev = sums.join(ids, ["x", "y"]).join(spread, ["x", "y"], "left")
         return dev.select(
             "id_empreendimento", "x", "y", "n_rows",
-            F.col("_first.nome_empre").alias("empreendimento"),
-            F.col("_first.endereco").alias("endereco"),
-            F.col("_agent.agente").alias("agente"),
-            bands.agent_class(F.col("_agent.agente")).alias("agente_ajust"),
-            "data_lancamento", "data_lancamento_ult",
-            F.year("data_lancamento_ult").alias("ano"),
-            "n_unidades", "n_unidades_menos_35m2", "n_unidades_media", "vagas_menos_35m2", "vagas",
-            "area_terreno", "area_util_dp",
-            ratio(F.col("area_util"), F.col("n_unidades")).alias("area_util_media"),
-            "area_util_acima_35m2", "area_util_large", "area_util", "area_total",
-            ratio(F.col("area_terreno"), F.col("n_unidades")).alias("cota_parte"),
-            "vgv",
-            ratio(F.col("vgv"), F.col("area_util")).alias("preco_m2"),
-            "vgv_deflacionado",
-            ratio(F.col("vgv_deflacionado"), F.col("area_util")).alias("preco_m2_deflacionado"),
-        ).withColumns({
-            "porte": bands.band(F.col("n_unidades"), bands.PROJECT_SIZE_BANDS),
-            "fx_area_terreno": bands.band(F.col("area_terreno"), bands.LAND_AREA_BANDS),
-            "fx_cota_parte": bands.band(F.col("cota_parte"), bands.LAND_SHARE_BANDS),
-        })
-    key = ("development_measures", signature(spark, base_dir, "launch_records", "price_index"))
+            F.col("_first.nome_empre").alias("empreendimento"), F.col("_first.endereco").alias("endereco"), F.col("_agent").alias("agente"),
+            "data_lancamento", "data_lancamento_ult", "n_unidades", "n_unidades_menos_35m2", "n_unidades_media", "vagas_menos_35m2",
+            "vagas", "area_terreno", "area_util_dp", "area_util_acima_35m2", "area_util_large", "area_util", "area_total", "vgv",
+            "vgv_deflacionado")
+    key = ("development_sums", signature(spark, base_dir, "launch_records", "price_index"))
     return memoised(spark, key, build)
 
 
+def with_ratios(sums: DataFrame) -> DataFrame:
+    """``sums`` with the columns that follow from them: year, agent class, means, prices per area and bands.
+
+    They are cheaper to compute than to store or to carry through a join.
+    """
+    return sums.withColumns({
+        "agente_ajust": bands.agent_class(F.col("agente")),
+        "ano": F.year("data_lancamento_ult"),
+        "area_util_media": ratio(F.col("area_util"), F.col("n_unidades")),
+        "cota_parte": ratio(F.col("area_terreno"), F.col("n_unidades")),
+        "preco_m2": ratio(F.col("vgv"), F.col("area_util")),
+        "preco_m2_deflacionado": ratio(F.col("vgv_deflacionado"), F.col("area_util")),
+    }).withColumns({
+        "porte": bands.band(F.col("n_unidades"), bands.PROJECT_SIZE_BANDS),
+        "fx_area_terreno": bands.band(F.col("area_terreno"), bands.LAND_AREA_BANDS),
+        "fx_cota_parte": bands.band(F.col("cota_parte"), bands.LAND_SHARE_BANDS),
+    })
+
+
+def development_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every per-development column except the map layers, keyed by id_empreendimento and (x, y)."""
+    return with_ratios(development_sums(spark, base_dir))
+
+
 # ---- map layers -----------------------------------------------------------------------------------
 
 def corridor_layer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,7 +307,7 @@ def development_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     def build():
         layers = development_layers(spark, base_dir).drop("x", "y")
-        rows = development_measures(spark, base_dir).join(layers, "id_empreendimento")
+        rows = with_ratios(development_sums(spark, base_dir).join(layers, "id_empreendimento"))
         return rows.withColumns({"geometry": F.struct("x", "y"), "ano": F.col("ano").cast("int")})
     return memoised(spark, development_rows_key(spark, base_dir), build, partition_by=["ano"])
 

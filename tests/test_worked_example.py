@@ -73,6 +73,13 @@ def test_developments(spark, tables):
     assert len(rows) == 3 and rows[B].area_util_dp == 0
 
 
+def test_stored_developments_leave_out_what_follows_from_the_rest(spark, tables):
+    stored = developments.development_sums(spark, tables)
+    derived = {"ano", "agente_ajust", "area_util_media", "cota_parte", "preco_m2", "preco_m2_deflacionado", "porte", "fx_area_terreno", "fx_cota_parte"}
+    assert not derived & set(stored.columns)
+    assert {*developments.development_measures(spark, tables).columns} == derived | {*stored.columns}
+
+
 def test_parking_rules(spark, tables):
     limits = {(r.cenario_1, r.cenario_2, r.cenario_3) for r in reports.scenario_limits(spark, tables).collect()}
     # A: 300 / 70 rounds to 4, less than its 20 larger units; 0.95 * 1700 / 70 to 23, less than its 30 units.
