@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..config import shared_folder
 from ..functions.nulls import nan_to_null, strict_sum
-from ..operators.dedup import latest_versions, row_digest
+from ..operators.dedup import current_launches, latest_versions, row_digest
 from ..sources.readers import check_schema, table_path
 from ..sources.schemas import LAUNCH_RECORDS
 
@@ -99,7 +99,7 @@ def ingest_launch_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = spark.read.schema(stored).parquet(f"{root}/changes")
     versions = latest_versions(changes.select("id", "received_at", "digest"), with_conflicts=True)
     versions.filter("conflict").select("id", "received_at").write.mode("overwrite").parquet(f"{root}/quarantine")
-    return latest_versions(changes.select(*LAUNCH_RECORDS.names))
+    return current_launches(changes.select(*LAUNCH_RECORDS.names))
 
 
 def launch_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
