@@ -6,6 +6,8 @@ import hashlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,22 @@ def input_signature(spark: SparkSession, path: str) -> str:
     return f"{path}:{hashlib.sha1(repr(found).encode()).hexdigest()}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for the jobs started inside; what held before comes back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def memoised(spark: SparkSession, key: tuple, build, partition_by: list[str] | None = None) -> DataFrame:
     """Materialise ``build()`` once per session and key as a Parquet table in the shared folder.
 

@@ -24,22 +24,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from ..config import shared_folder
+from ..config import settings, shared_folder
 from ..functions.nulls import nan_to_null, strict_sum
 from ..operators.dedup import current_launches, latest_versions, row_digest
 from ..sources.readers import check_schema, table_path
 from ..sources.schemas import LAUNCH_RECORDS
 
 RESIDENTIAL = "RESIDENCIAL"
-#: Partitions of a table of totals; a batch recomputes those that it touches.
+#: Partitions of a table of totals; a batch recomputes those that it touches. Each is one bit of a long.
 PARTS = 64
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Goes up when state or tables change their columns.
+LAYOUT = 2
+#: State on disk, as it has a row for every launch. Counting these rows would cost one more look-up for each.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
-    """A stable folder per job and input, so a rerun resumes from the same checkpoint."""
+    """A stable folder per job and input, so a rerun resumes from the same checkpoint.
+
+    It also names the layout of what is stored, as state of another layout can't be resumed.
+    """
     digest = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/launchlens-stream-{name}-{digest}"
+    return f"{shared_folder(spark)}/launchlens-stream-v{LAYOUT}-{name}-{digest}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,17 +83,9 @@ def _replace(rows: DataFrame, path: str, *parts: str) -> None:
 def _run(rows: DataFrame, root: str, mode: str, write: Callable[[DataFrame, int], None]) -> None:
     """Pass all rows that the feed has to offer to ``write``, batch by batch."""
     spark = rows.sparkSession
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, STATE_STORE)
-    try:
+    with settings(spark, STATE_SETTINGS):
         query = (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").outputMode(mode)
                  .foreachBatch(write).trigger(availableNow=True).start())
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
     query.awaitTermination()
 
 
@@ -118,18 +119,18 @@ def part_of(key: list[str]) -> Column:
 def latest_per_id(stream: DataFrame, key: dict[str, Column], values: dict[str, Column]) -> DataFrame:
     """``id``, ``received_at``, ``key`` and ``values`` of each id's latest delivery, as a streaming aggregation.
 
-    Launches that differ only in other columns still conflict, so a digest of the whole row comes along. An id has one
-    row, or two when different rows share its latest delivery. ``parts`` holds the partitions of all its keys so far.
+    ``conflict`` marks ids of which different rows share the latest delivery, also where they differ only in other
+    columns. The bits of ``parts`` stand for the partitions of all keys that the id has had: one number is far cheaper
+    to keep for every id than a list.
     """
     rows = stream.select("id", "received_at", row_digest(stream, stream.columns).alias("digest"),
                          *[c.alias(name) for name, c in (key | values).items()])
-    row = F.struct("digest", *key, *values).alias("r")
     found = rows.groupBy("id").agg(
-        F.max(F.struct(F.col("received_at").alias("t"), row)).alias("hi"),
-        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), row)).alias("lo"),
-        F.collect_set(part_of(list(key))).alias("parts"))
-    both = F.explode(F.array_distinct(F.array("hi.r", "lo.r")))
-    return found.select("id", F.col("hi.t").alias("received_at"), "parts", both.alias("r")).select("id", "received_at", "parts", "r.*")
+        F.max(F.struct("received_at", "digest", *key, *values)).alias("hi"),
+        F.min(F.struct((-F.unix_micros("received_at")).alias("t"), "digest")).alias("lo"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), part_of(list(key)))).alias("parts"))
+    return found.select("id", "parts", (F.col("hi.digest") != F.col("lo.digest")).alias("conflict"), "hi.received_at",
+                        *[F.col("hi")[c].alias(c) for c in key | values])
 
 
 def _kept_totals(spark: SparkSession, base_dir: str, name: str, key: dict[str, Column], values: dict[str, Column],
@@ -141,13 +142,16 @@ def _kept_totals(spark: SparkSession, base_dir: str, name: str, key: dict[str, C
 
     def upsert(rows: DataFrame, batch: int) -> None:
         session = rows.sparkSession
-        changed = rows.select("*", F.explode("parts").alias("part"), F.lit(batch).alias("batch")).drop("parts")
+        parts_of_id = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.getbit("parts", p) == 1)
+        changed = rows.select("*", F.explode(parts_of_id).alias("part"), F.lit(batch).alias("batch")).drop("parts")
         # Gathered by partition, as otherwise every task writes a file into each of them.
         _replace(changed.repartition("part"), f"{root}/changes", "part", "batch")
         changes = session.read.schema(stored).parquet(f"{root}/changes")
         touched = changes.filter(F.col("batch") == batch).select("part").distinct().collect()  # at most PARTS rows
         parts = [r["part"] for r in touched]
-        current = latest_versions(changes.filter(F.col("part").isin(parts)).drop("part", "batch"))
+        # A change holds all that the stream knows of an id, so the last one counts.
+        last = F.max(F.struct("batch", "conflict", "received_at", *key, *values)).alias("last")
+        current = changes.filter(F.col("part").isin(parts)).groupBy("id").agg(last).select("last.*").filter("not conflict")
         renewed = current.withColumn("part", part_of(list(key))).filter(F.col("part").isin(parts)).groupBy("part", *key).agg(*totals)
         # A row without a key for each partition, so that one whose launches have all gone is replaced as well.
         marks = session.createDataFrame([(p,) for p in parts], "part int")

@@ -163,3 +163,13 @@ def test_a_batch_replaces_only_the_totals_that_it_touches(spark, tmp_path):
     assert sorted(r.x for r in got.collect()) == [1.0, 2.0, 4.0, 5.0, 6.0, 7.0, 8.0]
     gone = {p.parent for p in before - set(table.glob("part=*/*.parquet"))}
     assert len(gone) == 1 < len({p.parent for p in before})
+
+
+def test_the_state_of_an_id_does_not_grow_with_its_keys(spark, tmp_path):
+    folder = write_feed(spark, str(tmp_path / "moving"), [[row(1, k, x=float(k)) for k in range(30)]])
+    stream = feed.feed_stream(spark, f"{folder}/launch_records.parquet")
+    latest = feed.latest_per_id(stream, {"x": F.col("geometry.x"), "y": F.col("geometry.y")}, {"units": F.col("num_total_")})
+    assert dict(latest.dtypes)["parts"] == "bigint"
+    assert [(r.x, r.n_rows) for r in feed.upsert_location_totals(spark, folder).collect()] == [(29.0, 1)]
+    write_feed(spark, folder, [[row(1, 40, x=3.0)]])
+    assert [(r.x, r.n_rows) for r in feed.upsert_location_totals(spark, folder).collect()] == [(3.0, 1)]
