@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from launchlens import config
 from launchlens.operators.dedup import current_launches
 from launchlens.plans import developments
 from launchlens.sources.readers import read_table
@@ -49,3 +50,17 @@ def test_combined_area_layers_equal_one_layer_at_a_time(spark, data_root, folder
         got = combined.filter(F.col(names[0]).isNotNull()).select("x", "y", *names)
         ok, message = rows_match(got.collect(), one.filter(F.col(names[0]).isNotNull()).collect())
         assert ok, message
+
+
+def test_prepared_stages_get_more_tasks_for_larger_inputs(spark, tmp_path, monkeypatch):
+    path, name = str(tmp_path / "numbers.parquet"), "spark.sql.shuffle.partitions"
+    spark.range(1000).write.parquet(path)
+    files, before, seen = config.input_files(spark, path), spark.conf.get(name), []
+    monkeypatch.setattr(config, "PARTITION_BYTES", files.size // 50)
+
+    def build():
+        seen.append(int(spark.conf.get(name)))
+        return spark.read.parquet(path)
+
+    assert config.memoised(spark, ("numbers", (files,)), build).count() == 1000
+    assert seen[0] >= 50 and spark.conf.get(name) == before
