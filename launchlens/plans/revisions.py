@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import broadcast_if_small, checkpoint
+from ..config import broadcast_if_small, checkpoint, sized_for
 from ..operators import spatial
 from ..operators.dedup import latest_versions
 from .developments import RESIDENTIAL, rollup, unit_rows
-from .inputs import table
+from .inputs import signature, table
 from .launches import located, location_points, nearest_zones, zones_of
 from .reports import CORRIDOR_GROUP, SCENARIO_NAMES, SCENARIO_YEAR, scenario_columns
 
@@ -70,7 +70,8 @@ def scenario_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     last = feed.agg(F.max(F.year("received_at"))).first()[0] or SCENARIO_YEAR
     rolled = snapshot_developments(feed.filter(F.year("received_at") <= last), SCENARIO_YEAR, max(last, SCENARIO_YEAR))
     recent = rolled.withColumn("ano", F.year("data_lancamento_ult")).filter(F.col("ano") >= SCENARIO_YEAR)
-    limits = checkpoint(scenario_columns(recent).select("snapshot", "ano", "x", "y", "cenario_1", "cenario_2", "cenario_3"))
+    with sized_for(spark, signature(spark, base_dir, "launch_records")):
+        limits = checkpoint(scenario_columns(recent).select("snapshot", "ano", "x", "y", "cenario_1", "cenario_2", "cenario_3"))
     rows = limits.join(corridor_points(spark, base_dir, limits.select("x", "y").distinct()), ["x", "y"])
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.col(f"cenario_{k}").alias("limit")) for k, name in enumerate(SCENARIO_NAMES, 1)])
     each = rows.select("snapshot", "ano", "copies", F.inline(rules))
