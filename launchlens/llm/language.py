@@ -8,6 +8,7 @@ number of places it is out of place, or the full profile length where the langua
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ LONGEST_GRAM = 4
 PROFILE_SIZE = 400
 #: Labelled documents of each language that its profile is learned from, at most about this many.
 TRAINING_DOCUMENTS = 20_000
+#: Letters whose n-grams are counted at once; counting takes about 60 bytes for each.
+LETTERS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 
 
@@ -45,6 +48,25 @@ def top_grams(text: str) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
 
 
+def total_counts(texts: Iterable[str], letters_at_once: int = LETTERS_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all ``texts`` and how often each occurs, as :func:`gram_counts` gives them for one text.
+
+    Texts are joined and counted some at a time, so memory depends on the n-grams that differ, not on the texts' length.
+    """
+    grams, counts = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
+    some, letters = [], 0
+    for text in chain(texts, [None]):
+        if text is not None:
+            some.append(text)
+            letters += len(text)
+        if some and (text is None or letters >= letters_at_once):
+            more, n = gram_counts(" ".join(some))
+            grams, at = np.unique(np.concatenate([grams, more]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, n])).astype(np.int64)
+            some, letters = [], 0
+    return grams, counts
+
+
 def learn_profiles(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``lang``, ``gram``, ``place`` (from 0): one profile per language of ``labelled`` (``text``, ``lang``).
 
@@ -65,7 +87,7 @@ def learn_profiles(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
             for lang, text in zip(batch["lang"].to_pylist(), batch["letters"].to_pylist(), strict=True):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                grams, counts = gram_counts(" ".join(texts))
+                grams, counts = total_counts(texts)
                 yield pa.record_batch([pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
 
     counted = (drawn.select("lang", letters_only("text").alias("letters")).mapInArrow(run, "lang string, gram long, n long")

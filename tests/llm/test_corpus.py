@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -84,6 +85,18 @@ def test_language_by_rank_order(spark):
     assert nothing.filter("lang_pred <> 'und'").count() == 0
 
 
+def test_counting_ngrams_takes_no_more_memory_for_more_texts():
+    texts = [" ".join(words(random.Random(i % 7), 2000, ["ba", "ke", "li", "mo", "nu"])) for i in range(700)]
+    tracemalloc.start()
+    grams, counts = language.total_counts(texts, letters_at_once=50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    whole, n = language.gram_counts(" ".join(texts))
+    assert peak < 10_000_000 and grams.tolist() == whole.tolist()
+    # Only n-grams across two texts may be counted apart.
+    assert np.abs(counts - n).max() <= 200
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-50, 50, (700, 6))
