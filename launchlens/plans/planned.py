@@ -16,6 +16,7 @@ from ..functions.projection import lonlat_to_utm, map_points
 from ..operators import spatial
 from ..sources.readers import read_table
 from ..sources.schemas import PLANNED_CORRIDORS
+from .developments import ALL_INPUTS
 from .inputs import signature, table
 from .reports import CORRIDOR_GROUP, SCENARIO_YEAR, developments_once, scenario_columns
 
@@ -62,17 +63,21 @@ def planned_corridor_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parking limits since 2019 that would newly count as transit-corridor limits if each planned line were built.
 
     One row per area. A development outside today's corridor zones counts in every area that it lies in or on;
-    developments with an unknown limit are counted apart and left out of the sums.
+    developments with an unknown limit are counted apart and left out of the sums. The result is written, so that its
+    joins of all developments get as many tasks as the input needs.
     """
-    areas = with_crs(converted_corridors(spark, base_dir).filter("crs_used is not null"), "geometry", UTM_23S)
-    index = spatial.polygon_table(areas)
-    spatial.check_crs(index.boxes, index, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
-    outside = ~F.col("zoneamento_grupo").eqNullSafe(CORRIDOR_GROUP)
-    rules = ["cenario_1", "cenario_2", "cenario_3"]
-    dev = scenario_columns(developments_once(spark, base_dir).filter((F.col("ano") >= SCENARIO_YEAR) & outside)).select("x", "y", *rules)
-    inside = spatial.matches(dev.select("x", "y"), index, "intersects").join(dev, ["x", "y"])
-    known = F.col("cenario_1").isNotNull() & F.col("cenario_2").isNotNull() & F.col("cenario_3").isNotNull()
-    sums = inside.groupBy("feature_id").agg(F.count(F.lit(1)).alias("n_empreendimentos"), F.count(F.when(~known, 1)).alias("n_unknown"),
-                                            *[F.sum(F.when(known, F.col(r))).alias(r) for r in rules])
-    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_empreendimentos", "n_unknown")]
-    return areas.select("feature_id", "nome").join(sums, "feature_id", "left").select("feature_id", "nome", *counts, *[F.coalesce(r, F.lit(0.0)).alias(r) for r in rules])
+    def build():
+        areas = with_crs(converted_corridors(spark, base_dir).filter("crs_used is not null"), "geometry", UTM_23S)
+        index = spatial.polygon_table(areas)
+        spatial.check_crs(index.boxes, index, crs_of(table(spark, base_dir, "launch_records"), "geometry"))
+        outside = ~F.col("zoneamento_grupo").eqNullSafe(CORRIDOR_GROUP)
+        rules = ["cenario_1", "cenario_2", "cenario_3"]
+        dev = scenario_columns(developments_once(spark, base_dir).filter((F.col("ano") >= SCENARIO_YEAR) & outside)).select("x", "y", *rules)
+        inside = spatial.matches(dev.select("x", "y"), index, "intersects").join(dev, ["x", "y"])
+        known = F.col("cenario_1").isNotNull() & F.col("cenario_2").isNotNull() & F.col("cenario_3").isNotNull()
+        sums = inside.groupBy("feature_id").agg(F.count(F.lit(1)).alias("n_empreendimentos"), F.count(F.when(~known, 1)).alias("n_unknown"),
+                                                *[F.sum(F.when(known, F.col(r))).alias(r) for r in rules])
+        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_empreendimentos", "n_unknown")]
+        return areas.select("feature_id", "nome").join(sums, "feature_id", "left").select("feature_id", "nome", *counts, *[F.coalesce(r, F.lit(0.0)).alias(r) for r in rules])
+    key = ("planned_limits", signature(spark, base_dir, *ALL_INPUTS, "planned_corridors"))
+    return memoised(spark, key, build)
