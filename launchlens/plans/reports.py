@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import broadcast_if_small, checkpoint
+from ..config import broadcast_if_small, checkpoint, memoised
 from ..functions.nulls import larger_of, nan_to_null, ratio, strict_avg, strict_sum
 from ..functions.text import brl_label
 from ..operators.categories import collapse_levels, reorder_by_median, sort_groups
 from ..operators.numbering import exact_quantiles
-from .developments import (DISCOUNT, corridor_distance_of_developments, development_measures, development_rows,
+from .developments import (ALL_INPUTS, DISCOUNT, corridor_distance_of_developments, development_measures, development_rows,
                            corridor_hits, interior_layer)
+from .inputs import signature
 from .launches import launch_table, nearest_zones
 
 CORRIDOR_GROUP = "EETU"
@@ -341,11 +342,15 @@ def spaces_per_unit_by_corridor_distance(spark: SparkSession, base_dir: str) ->
     A buffer view of the corridor reports: it shows whether parking ratios change just outside the
     corridor polygons, where the proposed rules would not apply.
     """
-    dev = _since(development_measures(spark, base_dir), FIRST_YEAR).select("id_empreendimento", "ano", "n_unidades",
-                                                                          "vagas")
-    dist = corridor_distance_of_developments(spark, base_dir).select(
-        "id_empreendimento", corridor_distance_band(F.col("distance")).alias("faixa_distancia"))
-    out = spaces_per_unit(dev.join(dist, "id_empreendimento", "left"), ["faixa_distancia", "ano"], distinct_devs=False)
+    def build():
+        dev = _since(development_measures(spark, base_dir), FIRST_YEAR).select("id_empreendimento", "ano", "n_unidades",
+                                                                              "vagas")
+        dist = corridor_distance_of_developments(spark, base_dir).select(
+            "id_empreendimento", corridor_distance_band(F.col("distance")).alias("faixa_distancia"))
+        return dev.join(dist, "id_empreendimento", "left")
+    # Written, so that the join of all developments gets as many tasks as the input needs.
+    rows = memoised(spark, ("spaces_by_distance", signature(spark, base_dir, *ALL_INPUTS)), build)
+    out = spaces_per_unit(rows, ["faixa_distancia", "ano"], distinct_devs=False)
     return out.select("faixa_distancia", "ano", "n_empreendimentos", "n_unidades", "vagas", "vagas_por_unidade")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from launchlens import config
 from launchlens.operators.dedup import current_launches
-from launchlens.plans import developments, planned, quality
+from launchlens.plans import developments, planned, quality, reports
 from launchlens.sources.readers import read_table
 from .compare import rows_match
 
@@ -66,7 +66,7 @@ def test_prepared_stages_get_more_tasks_for_larger_inputs(spark, tmp_path, monke
     assert seen[0] >= 50 and spark.conf.get(name) == before
 
 
-@pytest.mark.parametrize("query", [quality.unmatched_locations, planned.planned_corridor_limits])
+@pytest.mark.parametrize("query", [quality.unmatched_locations, planned.planned_corridor_limits, reports.spaces_per_unit_by_corridor_distance])
 def test_joins_of_all_locations_run_with_tasks_for_the_input(spark, data_root, query):
     # What the caller still runs takes the session's own number of tasks, so no join may be left to it.
     plan = query(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
