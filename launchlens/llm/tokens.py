@@ -12,8 +12,7 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterator
-from itertools import chain, islice
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -27,13 +26,23 @@ SPACE = "\u0120"
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 #: Words that one worker remembers; about 120 MB.
 REMEMBERED_WORDS = 690_000
-#: Texts whose unknown words are encoded together.
-TEXTS_AT_ONCE = 256
 
-_SPACES_MEET = re.compile(r"\s (?:\s|\Z)")
+# Starts with the space itself, which is the fastest to look for.
+_SPACES_MEET = re.compile(r" (?=\s|\Z)(?<=\s )")
 _encoders: dict[int, TextEncoder] = {}
 
 
+class Remembered(dict):
+    """Ids of words as bytes; ``find`` gives those of a word that is met for the first time."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self._find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._find(word)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian ids of ``dtype``; remembers the words it has met."""
 
@@ -43,86 +52,46 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._merges = self._tokenizer.model
-        size = self._tokenizer.get_vocab_size()
-        self.dtype = np.dtype(id_type(size))
+        self.dtype = np.dtype(id_type(self._tokenizer.get_vocab_size()))
         self._by_word = _cuts_at_words(vocabulary_json)
-        self._opens_word = np.zeros(size, dtype=bool)
-        self._opens_word[[i for t, i in self._tokenizer.get_vocab().items() if t.startswith(SPACE)]] = True
         self._remembered = remembered
-        self._words: dict[str, bytes] = {}
-        self._tails: dict[str, bytes] = {}
+        self._spaced = Remembered(lambda word: self._find(word, " ", SPACE))
+        self._first = Remembered(lambda word: self._find(word, "", ""))
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.dtype) for x in found]
+    def _whole(self, text: str) -> bytes:
+        """The library's ids of a text."""
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype).tobytes()
 
-    def _meet(self, new: set[str]) -> None:
-        """Remember new words.
+    def _find(self, word: str, space: str, written: str) -> bytes:
+        """The ids of a word behind ``space``, a space or nothing, which the vocabulary writes as ``written``.
 
         Byte-level vocabularies cut letters from punctuation behind them, so ``end.`` takes the ids of ``end``, which is
-        often known, and those of the full stop. Letters alone are one piece, which goes straight to the merges.
+        often known, and those of the full stop. Letters alone are one piece, which goes straight to the merges. A line
+        break between two visible characters is a piece as well.
         """
-        others = []
-        for word in new:
-            stem = word.rstrip(string.punctuation)
-            if not stem.isalpha():
-                others.append(word)
-                continue
-            ids = self._words.get(stem)
-            if ids is None:
-                piece = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
-                ids = self._words[stem] = array(self.dtype.char, [t.id for t in self._merges.tokenize(SPACE + piece)]).tobytes()
-            if tail := word[len(stem):]:
-                if tail not in self._tails:
-                    self._tails[tail] = self._ids([tail])[0].tobytes()
-                self._words[word] = ids + self._tails[tail]
-        self._learn(others)
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space, encoding many in one line of text."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        if len(plain) < len(words):
-            odd = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
-            self._words.update(zip(odd, (x.tobytes() for x in self._ids([" " + w for w in odd])), strict=True))
-        for k in range(0, len(plain), 2000):
-            some = plain[k:k + 2000]
-            ids = self._ids([" " + " ".join(some)])[0]
-            ends = [*(np.flatnonzero(self._opens_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
-            line = ids.tobytes()
-            self._words.update(zip(some, [line[a:b] for a, b in zip(ends, ends[1:])], strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        known = self._spaced if space else self._first
+        stem = word.rstrip(string.punctuation)
+        if stem.isalpha():
+            if len(stem) < len(word):
+                return known[stem] + self._first[word[len(stem):]]
+            piece = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return array(self.dtype.char, [t.id for t in self._merges.tokenize(written + piece)]).tobytes()
+        line, end, rest = word.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return known[line] + self._first[end] + self._first[rest]
+        return self._whole(space + word)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as bytes."""
-        for k in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[k:k + TEXTS_AT_ONCE]
-            cut = [None if not self._by_word or _SPACES_MEET.search(t) else t.split(" ") for t in some]
-            words = list(chain.from_iterable(islice(c, 1, None) for c in cut if c))
-            known = list(map(self._words.get, words))
-            unknown = list(_places_of_none(known))
-            if unknown:
-                new = {words[i] for i in unknown}
-                if len(self._words) + len(new) > self._remembered:
-                    self._words.clear()
-                    self._tails.clear()
-                self._meet(new)
-                for i in unknown:
-                    known[i] = self._words[words[i]]
-            heads, at = iter(self._ids([c[0] if c else t for c, t in zip(cut, some, strict=True)])), 0
-            for c in cut:
-                n = len(c) - 1 if c else 0
-                yield next(heads).tobytes() + b"".join(known[at:at + n])
-                at += n
-
-
-def _places_of_none(values: list) -> Iterator[int]:
-    """Where ``values`` are None; faster than a look at each, since few are."""
-    at = -1
-    while True:
-        try:
-            at = values.index(None, at + 1)
-        except ValueError:
-            return
-        yield at
+        for text in texts:
+            if not self._by_word or _SPACES_MEET.search(text):
+                yield self._whole(text)
+                continue
+            if len(self._spaced) + len(self._first) > self._remembered:
+                self._spaced.clear()
+                self._first.clear()
+            first, *others = text.split(" ")
+            yield self._first[first] + b"".join(map(self._spaced.__getitem__, others))
 
 
 def id_type(vocabulary_size: int) -> str:
@@ -136,7 +105,7 @@ def _cuts_at_words(vocabulary_json: str) -> bool:
     spec = json.loads(vocabulary_json)
     split = spec.get("pre_tokenizer") or {}
     plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-    added = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"]) for t in spec.get("added_tokens", []))
+    added = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])) for t in spec.get("added_tokens", []))
     return plain and added and not spec.get("normalizer")
 
 

@@ -43,6 +43,21 @@ def test_words_encode_like_whole_texts(vocabulary):
     assert list(encoder.encode(texts)) == expected
 
 
+def test_words_around_line_breaks_are_known_words(vocabulary):
+    class Counting:
+        sent: list[str] = []
+
+        def encode_batch_fast(self, texts, **options):
+            self.sent += texts
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = tokens.TextEncoder(vocabulary)
+    tokenizer, encoder._tokenizer = encoder._tokenizer, Counting()
+    text = " ".join(f"{a}.\n{b}" for a, b in combinations(["one", "two", "three", "four", "five"], 2))
+    assert next(encoder.encode([text])) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=encoder.dtype).tobytes()
+    assert sorted(Counting.sent) == ["\n", "."]
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.array([5, 9, 12, 13, 16, 45, 0, 3])
     assert (huffman.code_lengths(counts) * counts).sum() == 8 + 17 + 25 + 33 + 58 + 103  # the sums of each merge
